@@ -1,0 +1,20 @@
+-- Daily API availability per URL starting with /api/.
+WITH daily AS (
+    SELECT
+        CAST(CAST(timestamp_utc AS TIMESTAMPTZ) AT TIME ZONE 'Asia/Shanghai' AS DATE) AS log_date,
+        url,
+        COUNT(*) AS req_cnt,
+        SUM(CASE WHEN status >= 500 THEN 1 ELSE 0 END) AS err5xx_cnt
+    FROM access_log
+    WHERE timestamp_utc IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT
+    log_date,
+    url,
+    CAST(req_cnt AS BIGINT) AS req_cnt,
+    CAST(err5xx_cnt AS BIGINT) AS err5xx_cnt,
+    CAST(round(CAST(100.0 * (req_cnt - err5xx_cnt) / NULLIF(req_cnt, 0) AS DECIMAL(38, 10)), 2) AS DOUBLE)
+        AS availability_pct
+FROM daily
+WHERE starts_with(url, '/api/')

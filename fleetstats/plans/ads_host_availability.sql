@@ -1,0 +1,17 @@
+-- Daily host availability: percentage of daily CPU summary rows with a mean below 80.
+WITH daily AS (
+    SELECT
+        CAST(date_trunc('hour', clock_utc + INTERVAL 8 HOUR) AS DATE) AS stat_date,
+        hostid AS host_id,
+        AVG(CAST(round(CAST(value AS DECIMAL(38, 10)), 2) AS DECIMAL(6, 2))) AS avg_value
+    FROM metric_export
+    WHERE value IS NOT NULL AND itemid = 'cpu_pct'
+    GROUP BY 1, 2
+)
+SELECT
+    stat_date,
+    host_id,
+    CAST(round(CAST(100.0 * SUM(CASE WHEN avg_value < 80 THEN 1 ELSE 0 END) / COUNT(*) AS DECIMAL(38, 10)), 2) AS DOUBLE)
+        AS availability_pct
+FROM daily
+GROUP BY stat_date, host_id

@@ -1,0 +1,31 @@
+-- Ten hosts per month with the highest unweighted mean of daily CPU means, ties by host id.
+WITH daily AS (
+    SELECT
+        CAST(date_trunc('hour', clock_utc + INTERVAL 8 HOUR) AS DATE) AS stat_date,
+        hostid AS host_id,
+        AVG(CAST(round(CAST(value AS DECIMAL(38, 10)), 2) AS DECIMAL(6, 2))) AS avg_value,
+        MAX(CAST(round(CAST(value AS DECIMAL(38, 10)), 2) AS DECIMAL(6, 2))) AS max_value
+    FROM metric_export
+    WHERE value IS NOT NULL AND itemid = 'cpu_pct'
+    GROUP BY 1, 2
+),
+monthly AS (
+    SELECT
+        CAST(date_trunc('month', stat_date) AS DATE) AS stat_month,
+        host_id,
+        AVG(avg_value) AS m,
+        MAX(max_value) AS peak
+    FROM daily
+    GROUP BY 1, 2
+),
+ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY stat_month ORDER BY m DESC, host_id ASC) AS rn
+    FROM monthly
+)
+SELECT
+    stat_month,
+    host_id,
+    CAST(round(CAST(m AS DECIMAL(38, 10)), 2) AS DOUBLE) AS avg_cpu_pct,
+    CAST(peak AS DOUBLE) AS peak_cpu_pct
+FROM ranked
+WHERE rn <= 10

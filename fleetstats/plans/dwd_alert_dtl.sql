@@ -1,0 +1,15 @@
+-- Alert detail: ticket rows with an id, UTC+8 local time and day, host attributes from the inventory.
+SELECT
+    t.ticket_id,
+    t.created_at_utc + INTERVAL 8 HOUR AS created_at,
+    CAST(t.created_at_utc + INTERVAL 8 HOUR AS DATE) AS alert_date,
+    t.host_id,
+    h.datacenter,
+    h.biz_line,
+    t.alert_type,
+    t.severity,
+    t.status,
+    t.duration_min
+FROM alert_ticket t
+LEFT JOIN host_meta h ON t.host_id = h.host_id
+WHERE t.ticket_id IS NOT NULL

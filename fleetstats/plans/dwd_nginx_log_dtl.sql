@@ -1,0 +1,12 @@
+-- Request detail: rows with a time, UTC and Shanghai wall clock, integer bytes, local day.
+SELECT
+    remote_addr,
+    CAST(timestamp_utc AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS ts_utc,
+    CAST(timestamp_utc AS TIMESTAMPTZ) AT TIME ZONE 'Asia/Shanghai' AS ts_beijing,
+    method,
+    url,
+    status,
+    COALESCE(CAST(TRY_CAST(bytes AS DECIMAL(38, 0)) AS BIGINT), 0) AS bytes_clean,
+    CAST(CAST(timestamp_utc AS TIMESTAMPTZ) AT TIME ZONE 'Asia/Shanghai' AS DATE) AS log_date
+FROM access_log
+WHERE timestamp_utc IS NOT NULL

@@ -1,0 +1,21 @@
+-- Daily metric summary per local day, host and metric, with an exact interpolated 95th percentile.
+WITH detail AS (
+    SELECT
+        hostid AS host_id,
+        itemid AS metric_name,
+        date_trunc('hour', clock_utc + INTERVAL 8 HOUR) AS ts_hour,
+        CAST(round(CAST(value AS DECIMAL(38, 10)), 2) AS DECIMAL(6, 2)) AS metric_value
+    FROM metric_export
+    WHERE value IS NOT NULL
+)
+SELECT
+    CAST(ts_hour AS DATE) AS stat_date,
+    host_id,
+    metric_name,
+    AVG(metric_value) AS avg_value,
+    MAX(metric_value) AS max_value,
+    MIN(metric_value) AS min_value,
+    CAST(round(CAST(quantile_cont(CAST(metric_value AS DOUBLE), 0.95) AS DECIMAL(38, 10)), 4) AS DOUBLE) AS p95_value,
+    COUNT(*) AS sample_cnt
+FROM detail
+GROUP BY CAST(ts_hour AS DATE), host_id, metric_name

@@ -1,0 +1,31 @@
+"""Each warehouse table, computed from the feeds, against its reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+from conftest import duck_for
+from helpers import assert_matches_sql
+
+from fleetstats.plans.warehouse import derive_from_feeds
+from fleetstats.reference_sql import reference_sql
+
+TABLES = [
+    "dwd_host_metric_dtl",
+    "dwd_alert_dtl",
+    "dwd_nginx_log_dtl",
+    "dws_host_metric_daily",
+    "dws_alert_daily",
+    "dws_nginx_daily",
+    "ads_host_availability",
+    "ads_top_cpu_host_monthly",
+    "ads_alert_monthly_summary",
+    "ads_api_availability",
+]
+
+
+@pytest.mark.parametrize("table", TABLES)
+@pytest.mark.parametrize("which", ["sf_mid", "sf_odd"])
+def test_table_matches_reference(spark, request, which, table):
+    source = request.getfixturevalue(which)
+    df = derive_from_feeds(spark, source, table)
+    assert_matches_sql(df, duck_for(source), reference_sql()[table])
