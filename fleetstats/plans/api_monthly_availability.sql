@@ -1,0 +1,18 @@
+-- Monthly request-weighted API availability per URL.
+WITH request_detail AS (
+    SELECT
+        remote_addr,
+        CAST(timestamp_utc AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS ts_utc,
+        CAST(timestamp_utc AS TIMESTAMPTZ) AT TIME ZONE 'Asia/Shanghai' AS ts_beijing,
+        method,
+        url,
+        status,
+        COALESCE(CAST(TRY_CAST(bytes AS DECIMAL(38, 0)) AS BIGINT), 0) AS bytes_clean,
+        CAST(CAST(timestamp_utc AS TIMESTAMPTZ) AT TIME ZONE 'Asia/Shanghai' AS DATE) AS log_date
+    FROM access_log
+    WHERE timestamp_utc IS NOT NULL
+)
+SELECT CAST(date_trunc('month', log_date) AS DATE) AS stat_month, url, COUNT(*) AS req_cnt,
+    COUNT(*) FILTER (WHERE status >= 500) AS err5xx_cnt,
+    CAST(round(CAST(100.0 * (COUNT(*) - COUNT(*) FILTER (WHERE status >= 500)) / COUNT(*) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS availability_pct
+FROM request_detail WHERE starts_with(url, '/api/') GROUP BY 1, 2

@@ -1,0 +1,29 @@
+-- Runs of at least two consecutive days with daily mean CPU of 80 or more.
+WITH metric_detail AS (
+    SELECT
+        hostid AS host_id,
+        itemid AS metric_name,
+        clock_utc + INTERVAL 8 HOUR AS ts_beijing,
+        date_trunc('hour', clock_utc + INTERVAL 8 HOUR) AS ts_hour,
+        CAST(round(CAST(value AS DECIMAL(38, 10)), 2) AS DECIMAL(6, 2)) AS metric_value,
+        'pct' AS metric_unit
+    FROM metric_export
+    WHERE value IS NOT NULL
+),
+metric_daily AS (
+    SELECT
+        CAST(ts_hour AS DATE) AS stat_date,
+        host_id,
+        metric_name,
+        AVG(metric_value) AS avg_value,
+        MAX(metric_value) AS max_value,
+        MIN(metric_value) AS min_value,
+        COUNT(*) AS sample_cnt
+    FROM metric_detail
+    GROUP BY 1, 2, 3
+),
+busy AS (SELECT host_id, stat_date FROM metric_daily WHERE metric_name = 'cpu_pct' AND avg_value >= 80),
+islands AS (SELECT host_id, stat_date, stat_date - CAST(ROW_NUMBER() OVER (PARTITION BY host_id ORDER BY stat_date) AS INTEGER) AS g FROM busy)
+SELECT host_id, MIN(stat_date) AS start_date, MAX(stat_date) AS end_date, CAST(MAX(stat_date) - MIN(stat_date) + 1 AS BIGINT) AS days
+FROM islands GROUP BY host_id, g
+HAVING MAX(stat_date) - MIN(stat_date) + 1 >= 2

@@ -1,0 +1,34 @@
+-- Least-squares disk trend per host and the day it reaches 95 percent.
+WITH metric_detail AS (
+    SELECT
+        hostid AS host_id,
+        itemid AS metric_name,
+        clock_utc + INTERVAL 8 HOUR AS ts_beijing,
+        date_trunc('hour', clock_utc + INTERVAL 8 HOUR) AS ts_hour,
+        CAST(round(CAST(value AS DECIMAL(38, 10)), 2) AS DECIMAL(6, 2)) AS metric_value,
+        'pct' AS metric_unit
+    FROM metric_export
+    WHERE value IS NOT NULL
+),
+metric_daily AS (
+    SELECT
+        CAST(ts_hour AS DATE) AS stat_date,
+        host_id,
+        metric_name,
+        AVG(metric_value) AS avg_value,
+        MAX(metric_value) AS max_value,
+        MIN(metric_value) AS min_value,
+        COUNT(*) AS sample_cnt
+    FROM metric_detail
+    GROUP BY 1, 2, 3
+),
+pts AS (SELECT host_id, stat_date, CAST(stat_date - DATE '2026-01-01' AS DOUBLE) AS x, avg_value AS y FROM metric_daily WHERE metric_name = 'disk_pct'),
+fit AS (
+    SELECT host_id, COUNT(*) AS day_cnt, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, MAX(stat_date) AS last_date,
+        CAST(MAX(stat_date) - DATE '2026-01-01' AS DOUBLE) AS x_last
+    FROM pts GROUP BY host_id HAVING COUNT(*) >= 7
+),
+d AS (SELECT *, CASE WHEN slope > 0 THEN greatest(0.0, (95 - (intercept + slope * x_last)) / slope) END AS days_to_95 FROM fit)
+SELECT host_id, day_cnt, slope, intercept, days_to_95,
+    CASE WHEN days_to_95 IS NOT NULL THEN CAST(last_date + CAST(ceil(days_to_95) AS INTEGER) AS DATE) END AS forecast_date
+FROM d

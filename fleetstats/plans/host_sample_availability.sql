@@ -1,0 +1,16 @@
+-- Share of CPU samples below 80 per local day and host.
+WITH metric_detail AS (
+    SELECT
+        hostid AS host_id,
+        itemid AS metric_name,
+        clock_utc + INTERVAL 8 HOUR AS ts_beijing,
+        date_trunc('hour', clock_utc + INTERVAL 8 HOUR) AS ts_hour,
+        CAST(round(CAST(value AS DECIMAL(38, 10)), 2) AS DECIMAL(6, 2)) AS metric_value,
+        'pct' AS metric_unit
+    FROM metric_export
+    WHERE value IS NOT NULL
+)
+SELECT CAST(ts_hour AS DATE) AS stat_date, host_id, COUNT(*) AS sample_cnt,
+    SUM(CASE WHEN metric_value < 80 THEN 1 ELSE 0 END) AS ok_cnt,
+    CAST(round(CAST(100.0 * SUM(CASE WHEN metric_value < 80 THEN 1 ELSE 0 END) / COUNT(*) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS availability_pct
+FROM metric_detail WHERE metric_name = 'cpu_pct' GROUP BY 1, 2

@@ -1,0 +1,18 @@
+-- Traffic by local hour of day.
+WITH request_detail AS (
+    SELECT
+        remote_addr,
+        CAST(timestamp_utc AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS ts_utc,
+        CAST(timestamp_utc AS TIMESTAMPTZ) AT TIME ZONE 'Asia/Shanghai' AS ts_beijing,
+        method,
+        url,
+        status,
+        COALESCE(CAST(TRY_CAST(bytes AS DECIMAL(38, 0)) AS BIGINT), 0) AS bytes_clean,
+        CAST(CAST(timestamp_utc AS TIMESTAMPTZ) AT TIME ZONE 'Asia/Shanghai' AS DATE) AS log_date
+    FROM access_log
+    WHERE timestamp_utc IS NOT NULL
+)
+SELECT CAST(hour(ts_beijing) AS INTEGER) AS hour_of_day, COUNT(*) AS req_cnt,
+    COUNT(*) / (SELECT COUNT(DISTINCT log_date) FROM request_detail) AS avg_req_per_day,
+    COUNT(*) FILTER (WHERE status >= 500) / COUNT(*) AS err5xx_share
+FROM request_detail GROUP BY 1

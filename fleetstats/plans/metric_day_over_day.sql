@@ -1,0 +1,28 @@
+-- Daily means against the previous calendar day.
+WITH metric_detail AS (
+    SELECT
+        hostid AS host_id,
+        itemid AS metric_name,
+        clock_utc + INTERVAL 8 HOUR AS ts_beijing,
+        date_trunc('hour', clock_utc + INTERVAL 8 HOUR) AS ts_hour,
+        CAST(round(CAST(value AS DECIMAL(38, 10)), 2) AS DECIMAL(6, 2)) AS metric_value,
+        'pct' AS metric_unit
+    FROM metric_export
+    WHERE value IS NOT NULL
+),
+metric_daily AS (
+    SELECT
+        CAST(ts_hour AS DATE) AS stat_date,
+        host_id,
+        metric_name,
+        AVG(metric_value) AS avg_value,
+        MAX(metric_value) AS max_value,
+        MIN(metric_value) AS min_value,
+        COUNT(*) AS sample_cnt
+    FROM metric_detail
+    GROUP BY 1, 2, 3
+)
+SELECT a.stat_date, a.host_id, a.metric_name, a.avg_value, p.avg_value AS prev_avg_value,
+    CASE WHEN p.avg_value <> 0 THEN CAST(round(CAST(100.0 * (a.avg_value - p.avg_value) / p.avg_value AS DECIMAL(38, 10)), 2) AS DOUBLE) END AS change_pct
+FROM metric_daily a
+LEFT JOIN metric_daily p ON p.host_id = a.host_id AND p.metric_name = a.metric_name AND p.stat_date = a.stat_date - INTERVAL 1 DAY

@@ -1,0 +1,16 @@
+-- One row per local hour, host and metric.
+WITH metric_detail AS (
+    SELECT
+        hostid AS host_id,
+        itemid AS metric_name,
+        clock_utc + INTERVAL 8 HOUR AS ts_beijing,
+        date_trunc('hour', clock_utc + INTERVAL 8 HOUR) AS ts_hour,
+        CAST(round(CAST(value AS DECIMAL(38, 10)), 2) AS DECIMAL(6, 2)) AS metric_value,
+        'pct' AS metric_unit
+    FROM metric_export
+    WHERE value IS NOT NULL
+)
+SELECT ts_hour, host_id, metric_name, COUNT(*) AS sample_cnt, AVG(metric_value) AS avg_value,
+    CAST(MAX(metric_value) AS DOUBLE) AS max_value, CAST(MIN(metric_value) AS DOUBLE) AS min_value
+FROM metric_detail
+GROUP BY 1, 2, 3

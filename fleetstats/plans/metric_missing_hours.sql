@@ -1,0 +1,19 @@
+-- Local days with unsampled hours per host and standard metric.
+WITH metric_detail AS (
+    SELECT
+        hostid AS host_id,
+        itemid AS metric_name,
+        clock_utc + INTERVAL 8 HOUR AS ts_beijing,
+        date_trunc('hour', clock_utc + INTERVAL 8 HOUR) AS ts_hour,
+        CAST(round(CAST(value AS DECIMAL(38, 10)), 2) AS DECIMAL(6, 2)) AS metric_value,
+        'pct' AS metric_unit
+    FROM metric_export
+    WHERE value IS NOT NULL
+),
+std AS (SELECT * FROM metric_detail WHERE metric_name IN ('cpu_pct', 'mem_pct', 'disk_pct', 'net_in_kbps')),
+span AS (SELECT host_id, metric_name, MIN(CAST(ts_hour AS DATE)) AS d0, MAX(CAST(ts_hour AS DATE)) AS d1 FROM std GROUP BY 1, 2),
+days AS (SELECT host_id, metric_name, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS stat_date FROM span),
+present AS (SELECT CAST(ts_hour AS DATE) AS stat_date, host_id, metric_name, COUNT(DISTINCT ts_hour) AS n FROM std GROUP BY 1, 2, 3)
+SELECT d.stat_date, d.host_id, d.metric_name, COALESCE(p.n, 0) AS present_hours, 24 - COALESCE(p.n, 0) AS missing_hours
+FROM days d LEFT JOIN present p USING (stat_date, host_id, metric_name)
+WHERE 24 - COALESCE(p.n, 0) > 0

@@ -1,0 +1,16 @@
+-- Exact monthly 95th percentile per host and metric.
+WITH metric_detail AS (
+    SELECT
+        hostid AS host_id,
+        itemid AS metric_name,
+        clock_utc + INTERVAL 8 HOUR AS ts_beijing,
+        date_trunc('hour', clock_utc + INTERVAL 8 HOUR) AS ts_hour,
+        CAST(round(CAST(value AS DECIMAL(38, 10)), 2) AS DECIMAL(6, 2)) AS metric_value,
+        'pct' AS metric_unit
+    FROM metric_export
+    WHERE value IS NOT NULL
+)
+SELECT CAST(date_trunc('month', ts_hour) AS DATE) AS stat_month, host_id, metric_name, COUNT(*) AS sample_cnt,
+    quantile_cont(CAST(metric_value AS DOUBLE), 0.95) AS p95_value
+FROM metric_detail
+GROUP BY 1, 2, 3

@@ -1,0 +1,18 @@
+-- Samples more than three standard deviations from their day's mean.
+WITH metric_detail AS (
+    SELECT
+        hostid AS host_id,
+        itemid AS metric_name,
+        clock_utc + INTERVAL 8 HOUR AS ts_beijing,
+        date_trunc('hour', clock_utc + INTERVAL 8 HOUR) AS ts_hour,
+        CAST(round(CAST(value AS DECIMAL(38, 10)), 2) AS DECIMAL(6, 2)) AS metric_value,
+        'pct' AS metric_unit
+    FROM metric_export
+    WHERE value IS NOT NULL
+),
+keyed AS (SELECT *, CAST(ts_hour AS DATE) AS d FROM metric_detail),
+stats AS (SELECT d, host_id, metric_name, AVG(metric_value) AS day_mean, stddev_pop(CAST(metric_value AS DOUBLE)) AS day_std FROM keyed GROUP BY 1, 2, 3)
+SELECT k.host_id, k.metric_name, k.ts_beijing, CAST(k.metric_value AS DOUBLE) AS metric_value, s.day_mean, s.day_std,
+    (CAST(k.metric_value AS DOUBLE) - s.day_mean) / s.day_std AS z_score
+FROM keyed k JOIN stats s USING (d, host_id, metric_name)
+WHERE s.day_std > 0 AND abs(CAST(k.metric_value AS DOUBLE) - s.day_mean) > 3 * s.day_std

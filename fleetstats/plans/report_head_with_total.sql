@@ -1,0 +1,35 @@
+-- First fifteen rows of the H0000007 trend report with the report's total row count.
+WITH metric_detail AS (
+    SELECT
+        hostid AS host_id,
+        itemid AS metric_name,
+        clock_utc + INTERVAL 8 HOUR AS ts_beijing,
+        date_trunc('hour', clock_utc + INTERVAL 8 HOUR) AS ts_hour,
+        CAST(round(CAST(value AS DECIMAL(38, 10)), 2) AS DECIMAL(6, 2)) AS metric_value,
+        'pct' AS metric_unit
+    FROM metric_export
+    WHERE value IS NOT NULL
+),
+metric_daily AS (
+    SELECT
+        CAST(ts_hour AS DATE) AS stat_date,
+        host_id,
+        metric_name,
+        AVG(metric_value) AS avg_value,
+        MAX(metric_value) AS max_value,
+        MIN(metric_value) AS min_value,
+        COUNT(*) AS sample_cnt
+    FROM metric_detail
+    GROUP BY 1, 2, 3
+),
+host_availability AS (
+    SELECT stat_date, host_id,
+        CAST(round(CAST(100.0 * SUM(CASE WHEN avg_value < 80 THEN 1 ELSE 0 END) / COUNT(*) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS availability_pct
+    FROM metric_daily
+    WHERE metric_name = 'cpu_pct'
+    GROUP BY 1, 2
+),
+trend AS (SELECT stat_date, availability_pct FROM host_availability WHERE host_id = 'H0000007')
+SELECT stat_date, availability_pct, (SELECT COUNT(*) FROM trend) AS total_rows FROM trend
+ORDER BY stat_date
+LIMIT 15

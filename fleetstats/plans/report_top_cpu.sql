@@ -1,0 +1,39 @@
+-- Top CPU hosts of January 2026, highest mean first.
+WITH metric_detail AS (
+    SELECT
+        hostid AS host_id,
+        itemid AS metric_name,
+        clock_utc + INTERVAL 8 HOUR AS ts_beijing,
+        date_trunc('hour', clock_utc + INTERVAL 8 HOUR) AS ts_hour,
+        CAST(round(CAST(value AS DECIMAL(38, 10)), 2) AS DECIMAL(6, 2)) AS metric_value,
+        'pct' AS metric_unit
+    FROM metric_export
+    WHERE value IS NOT NULL
+),
+metric_daily AS (
+    SELECT
+        CAST(ts_hour AS DATE) AS stat_date,
+        host_id,
+        metric_name,
+        AVG(metric_value) AS avg_value,
+        MAX(metric_value) AS max_value,
+        MIN(metric_value) AS min_value,
+        COUNT(*) AS sample_cnt
+    FROM metric_detail
+    GROUP BY 1, 2, 3
+),
+monthly AS (
+    SELECT CAST(date_trunc('month', stat_date) AS DATE) AS stat_month, host_id, AVG(avg_value) AS m, MAX(max_value) AS peak
+    FROM metric_daily
+    WHERE metric_name = 'cpu_pct'
+    GROUP BY 1, 2
+),
+top_cpu AS (
+    SELECT stat_month, host_id, CAST(round(CAST(m AS DECIMAL(38, 10)), 2) AS DOUBLE) AS avg_cpu_pct, CAST(peak AS DOUBLE) AS peak_cpu_pct
+    FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY stat_month ORDER BY m DESC, host_id) AS rn FROM monthly)
+    WHERE rn <= 10
+)
+SELECT host_id, avg_cpu_pct, peak_cpu_pct FROM top_cpu
+WHERE stat_month = DATE '2026-01-01'
+ORDER BY avg_cpu_pct DESC, host_id ASC
+LIMIT 10

@@ -1,0 +1,30 @@
+-- Seven-day rolling mean of daily CPU means.
+WITH metric_detail AS (
+    SELECT
+        hostid AS host_id,
+        itemid AS metric_name,
+        clock_utc + INTERVAL 8 HOUR AS ts_beijing,
+        date_trunc('hour', clock_utc + INTERVAL 8 HOUR) AS ts_hour,
+        CAST(round(CAST(value AS DECIMAL(38, 10)), 2) AS DECIMAL(6, 2)) AS metric_value,
+        'pct' AS metric_unit
+    FROM metric_export
+    WHERE value IS NOT NULL
+),
+metric_daily AS (
+    SELECT
+        CAST(ts_hour AS DATE) AS stat_date,
+        host_id,
+        metric_name,
+        AVG(metric_value) AS avg_value,
+        MAX(metric_value) AS max_value,
+        MIN(metric_value) AS min_value,
+        COUNT(*) AS sample_cnt
+    FROM metric_detail
+    GROUP BY 1, 2, 3
+)
+SELECT host_id, stat_date,
+    COUNT(*) OVER w AS days_in_window,
+    AVG(avg_value) OVER w AS rolling_avg
+FROM metric_daily
+WHERE metric_name = 'cpu_pct'
+WINDOW w AS (PARTITION BY host_id ORDER BY stat_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)

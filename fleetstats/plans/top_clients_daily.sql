@@ -1,0 +1,18 @@
+-- Ten busiest client addresses per local day.
+WITH request_detail AS (
+    SELECT
+        remote_addr,
+        CAST(timestamp_utc AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS ts_utc,
+        CAST(timestamp_utc AS TIMESTAMPTZ) AT TIME ZONE 'Asia/Shanghai' AS ts_beijing,
+        method,
+        url,
+        status,
+        COALESCE(CAST(TRY_CAST(bytes AS DECIMAL(38, 0)) AS BIGINT), 0) AS bytes_clean,
+        CAST(CAST(timestamp_utc AS TIMESTAMPTZ) AT TIME ZONE 'Asia/Shanghai' AS DATE) AS log_date
+    FROM access_log
+    WHERE timestamp_utc IS NOT NULL
+),
+per_client AS (SELECT log_date, remote_addr, COUNT(*) AS req_cnt, SUM(bytes_clean) AS total_bytes FROM request_detail GROUP BY 1, 2)
+SELECT log_date, remote_addr, client_rank, req_cnt, total_bytes FROM (
+    SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY log_date ORDER BY req_cnt DESC, remote_addr) AS INTEGER) AS client_rank FROM per_client
+) WHERE client_rank <= 10
