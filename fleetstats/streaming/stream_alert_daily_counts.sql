@@ -1,0 +1,24 @@
+-- Final result of the stream: the same rows as the batch job over the whole table.
+WITH detail AS (
+    SELECT
+        CAST(t.created_at_utc + INTERVAL 8 HOUR AS DATE) AS alert_date,
+        t.host_id,
+        h.datacenter,
+        h.biz_line,
+        t.severity,
+        t.duration_min
+    FROM alert_ticket t
+    LEFT JOIN host_meta h ON t.host_id = h.host_id
+    WHERE t.ticket_id IS NOT NULL
+)
+SELECT
+    alert_date,
+    datacenter,
+    biz_line,
+    severity,
+    COUNT(*) AS alert_cnt,
+    CAST(SUM(duration_min) AS BIGINT) AS total_duration_min,
+    AVG(duration_min) AS avg_duration_min,
+    COUNT(DISTINCT host_id) AS affected_host_cnt
+FROM detail
+GROUP BY alert_date, datacenter, biz_line, severity

@@ -1,0 +1,19 @@
+-- Final result of the stream: the same rows as the batch job over the whole table.
+WITH detail AS (
+    SELECT
+        url,
+        status,
+        COALESCE(CAST(TRY_CAST(bytes AS DECIMAL(38, 0)) AS BIGINT), 0) AS bytes_clean,
+        CAST(CAST(timestamp_utc AS TIMESTAMPTZ) AT TIME ZONE 'Asia/Shanghai' AS DATE) AS log_date
+    FROM access_log
+    WHERE timestamp_utc IS NOT NULL
+)
+SELECT
+    log_date,
+    url,
+    COUNT(*) AS req_cnt,
+    CAST(SUM(bytes_clean) AS BIGINT) AS total_bytes,
+    CAST(SUM(CASE WHEN status >= 500 THEN 1 ELSE 0 END) AS BIGINT) AS err5xx_cnt,
+    CAST(SUM(CASE WHEN status = 404 THEN 1 ELSE 0 END) AS BIGINT) AS err404_cnt
+FROM detail
+GROUP BY log_date, url

@@ -1,0 +1,10 @@
+-- Final result of the stream: the same rows as the batch job over the whole table.
+SELECT
+    hostid AS host_id,
+    itemid AS metric_name,
+    clock_utc + INTERVAL 8 HOUR AS ts_beijing,
+    date_trunc('hour', clock_utc + INTERVAL 8 HOUR) AS ts_hour,
+    CAST(round(CAST(value AS DECIMAL(38, 10)), 2) AS DECIMAL(6, 2)) AS metric_value,
+    'pct' AS metric_unit
+FROM metric_export
+WHERE value IS NOT NULL
