@@ -9,6 +9,8 @@ stand-alone table store of that source folder and return the stored rows.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from fleetstats.operators.summary import metric_daily, request_daily
 from fleetstats.sinks.versioned import VersionedTable
 from fleetstats.sinks.warehouse import Warehouse
 from fleetstats.sources import history, shipped
-from fleetstats.sources.feeds import read_feed
+from fleetstats.sources.feeds import inferred_schema_report, land_inferred, read_feed
 
 # Largest number of rows written to one exported Parquet file.
 EXPORT_MAX_ROWS = 1_000_000
@@ -123,6 +125,19 @@ def land_shipped_access_lines(spark: SparkSession, source_dir: str) -> DataFrame
     return store.replace(good, "ods_shipped_requests")
 
 
+def land_feeds_inferred(spark: SparkSession, csv_paths: Mapping[str, str], store_source: str) -> DataFrame:
+    """Land headered CSV deliveries with inferred column types and report the inferred schema.
+
+    Each feed is stored as ``ods_inferred_<feed>`` in the table store of
+    ``store_source``; the result has one row per (feed, column).
+    """
+    frames = {feed: land_inferred(spark, path) for feed, path in csv_paths.items()}
+    store = _store(spark, store_source)
+    for feed, df in frames.items():
+        store.replace(df, f"ods_inferred_{feed}")
+    return inferred_schema_report(spark, frames)
+
+
 # ---- data quality -------------------------------------------------------------------------
 
 

@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 from fleetstats.schemas import FEED_SCHEMAS
 
+# Date-time text without a zone suffix, with optional fractional seconds.
+ZONELESS_TIMESTAMP = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+
 
 def feed_path(source_dir: str, name: str) -> str:
     """Location of a Parquet feed inside a source folder."""
@@ -55,14 +58,16 @@ def read_csv_inferred(spark: SparkSession, path: str, *, delimiter: str = ",") -
     """Read a headered CSV file letting Spark infer column types from the values.
 
     Inference scans the data an extra time; use it to explore a new feed, not
-    in scheduled jobs. Times without a zone come back as ``timestamp_ntz``.
+    in scheduled jobs. Only zone-less date-times are taken as timestamps;
+    text with an offset suffix stays a string.
     """
     return (
         spark.read.option("header", True)
         .option("sep", delimiter)
         .option("inferSchema", True)
         .option("preferDate", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        .option("timestampFormat", ZONELESS_TIMESTAMP)
+        .option("timestampNTZFormat", ZONELESS_TIMESTAMP)
         .option("encoding", "UTF-8")
         .csv(path)
     )
@@ -130,3 +135,54 @@ def load_jdbc(
 def select_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Project a frame onto the given columns, in that order."""
     return df.select(*[F.col(n) for n in names])
+
+
+def inferred_type_name(dtype) -> str:
+    """Coarse name of an inferred column type: bigint, double, timestamp or string."""
+    from pyspark.sql import types as T
+
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return "bigint"
+    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
+        return "double"
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return "timestamp"
+    return "string"
+
+
+def inferred_schema_report(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """One row (feed, column_name, position, inferred_type) per column of each inferred frame.
+
+    Only the schemas travel to the Spark driver: a handful of rows per feed.
+    """
+    rows = [
+        (feed, field.name, position, inferred_type_name(field.dataType))
+        for feed, df in frames.items()
+        for position, field in enumerate(df.schema.fields, start=1)
+    ]
+    return spark.createDataFrame(rows, "feed string, column_name string, position int, inferred_type string")
+
+
+def land_inferred(spark: SparkSession, path: str, *, delimiter: str = ",") -> DataFrame:
+    """Read a headered CSV file with inferred types, timestamps kept as zone-less wall clock.
+
+    Inference is run once to fix the column types; the file is then read with
+    that schema, timestamp columns as ``timestamp_ntz`` so that values are not
+    shifted by the session time zone.
+    """
+    from pyspark.sql import types as T
+
+    inferred = read_csv_inferred(spark, path, delimiter=delimiter).schema
+    fields = [
+        T.StructField(f.name, T.TimestampNTZType() if isinstance(f.dataType, T.TimestampType) else f.dataType, True)
+        for f in inferred.fields
+    ]
+    return (
+        spark.read.schema(T.StructType(fields))
+        .option("header", True)
+        .option("sep", delimiter)
+        .option("mode", "FAILFAST")
+        .option("timestampNTZFormat", ZONELESS_TIMESTAMP)
+        .option("encoding", "UTF-8")
+        .csv(path)
+    )

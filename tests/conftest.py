@@ -10,6 +10,10 @@ import pytest
 
 from fleetstats.session import build_session
 
+# Python workers of pandas-backed operators import the library as well.
+_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join([_ROOT, os.environ.get("PYTHONPATH", "")]).rstrip(os.pathsep)
+
 FEEDS = [
     "host_meta",
     "metric_export",
