@@ -11,6 +11,7 @@ from the feeds and store it, for callers that need a single table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,10 +69,11 @@ DERIVATIONS: dict[str, Callable[[Callable[[str], DataFrame]], DataFrame]] = {
 }
 
 
-def land_raw(wh: Warehouse, feeds: dict[str, DataFrame]) -> None:
-    """Land each feed as its raw table, only where the table does not exist yet."""
-    for feed, table in RAW_TABLES.items():
-        wh.land_once(feeds[feed], table)
+def land_raw(wh: Warehouse, feeds: dict[str, DataFrame]) -> dict[str, int]:
+    """Land each feed as its raw table, only where the table does not exist yet; returns stored row counts."""
+    return _run_layer(
+        {table: (lambda f=feed, t=table: wh.land_once_counted(feeds[f], t)) for feed, table in RAW_TABLES.items()}
+    )
 
 
 def refresh_raw(wh: Warehouse, feeds: dict[str, DataFrame]) -> DataFrame:
@@ -80,10 +82,18 @@ def refresh_raw(wh: Warehouse, feeds: dict[str, DataFrame]) -> DataFrame:
     The feeds are read, never the tables being replaced. Later layers are
     stale afterwards and must be rebuilt.
     """
-    for feed, table in RAW_TABLES.items():
-        wh.replace(feeds[feed], table)
-    counts = wh.row_counts([("ods", t) for t in RAW_TABLES.values()])
-    return counts.select("table_name", "row_cnt")
+    counts = _run_layer(
+        {table: (lambda f=feed, t=table: wh.replace_counted(feeds[f], t)) for feed, table in RAW_TABLES.items()}
+    )
+    rows = [(table, counts[table]) for table in RAW_TABLES.values()]
+    return wh.spark.createDataFrame(rows, "table_name string, row_cnt bigint")
+
+
+def _run_layer(steps: dict[str, Callable[[], int]]) -> dict[str, int]:
+    """Run the independent table writes of one layer as concurrent Spark jobs; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def build(wh: Warehouse, feeds: dict[str, DataFrame] | None = None, from_layer: str = "ods") -> DataFrame:
@@ -92,21 +102,32 @@ def build(wh: Warehouse, feeds: dict[str, DataFrame] | None = None, from_layer:
     Starting at ``ods`` lands the feeds (only where absent). Starting later
     reuses the stored tables of the earlier layers and never reads the feeds.
     Each layer's tables are replaced in full, reading only the layer below,
-    so no table is overwritten while it is being read; the first failure
-    stops the build.
+    so no table is overwritten while it is being read. Tables of one layer
+    are independent and are written as concurrent jobs, each counting its
+    stored rows from the Parquet footers. A failing table stops the build
+    before the next layer starts.
     """
     if from_layer not in LAYERS:
         raise ValueError(f"unknown layer {from_layer!r}; expected one of {LAYERS}")
     start = LAYERS.index(from_layer)
+    counts: dict[str, int] = {}
     if start == 0:
         if feeds is None:
             raise ValueError("a build from the raw layer needs the feeds")
-        land_raw(wh, feeds)
+        counts.update(land_raw(wh, feeds))
     for layer in LAYERS[max(start, 1) :]:
-        for table_layer, table in TABLES:
-            if table_layer == layer:
-                wh.replace(DERIVATIONS[table](wh.read), table)
-    return wh.row_counts(TABLES)
+        steps = {
+            table: (lambda t=table: wh.replace_counted(DERIVATIONS[t](wh.read), t))
+            for table_layer, table in TABLES
+            if table_layer == layer
+        }
+        counts.update(_run_layer(steps))
+    missing = [(layer, table) for layer, table in TABLES if table not in counts]
+    if missing:
+        stored = {r["table_name"]: r["row_cnt"] for r in wh.row_counts(missing).collect()}
+        counts.update(stored)
+    rows = [(layer, table, counts[table]) for layer, table in TABLES]
+    return wh.spark.createDataFrame(rows, "layer string, table_name string, row_cnt bigint")
 
 
 def read_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

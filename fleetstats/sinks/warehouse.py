@@ -90,6 +90,14 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(table))
         return self.read(table)
 
+    def land_once_counted(self, df: DataFrame, table: str) -> int:
+        """``land_once`` returning the stored row count (Parquet footers only, no data pages)."""
+        return self.land_once(df, table).count()
+
+    def replace_counted(self, df: DataFrame, table: str) -> int:
+        """``replace`` returning the stored row count (Parquet footers only, no data pages)."""
+        return self.replace(df, table).count()
+
     def write_partitioned(self, df: DataFrame, table: str, by: Sequence[str]) -> DataFrame:
         """Store ``df`` split into one folder per value of ``by``.
 
