@@ -84,7 +84,7 @@ def rewrite_metric_date(spark: SparkSession, source_dir: str, new_samples: DataF
     """Replace one local date of the partitioned metric detail with the detail of ``new_samples`` on that date."""
     detail = metric_detail(new_samples).withColumn("stat_date", F.col("ts_hour").cast("date"))
     day = detail.where(F.col("stat_date") == F.lit(stat_date).cast("date"))
-    return _store(spark, source_dir).write_partitioned(day, "dwd_host_metric_dtl_by_date", ["stat_date"])
+    return _store(spark, source_dir).write_partitioned(day, "dwd_host_metric_dtl_by_date", ["stat_date"], only_present=True)
 
 
 def export_parquet_files(spark: SparkSession, source_dir: str, max_rows: int = EXPORT_MAX_ROWS) -> DataFrame:

@@ -98,11 +98,12 @@ class Warehouse:
         """``replace`` returning the stored row count (Parquet footers only, no data pages)."""
         return self.replace(df, table).count()
 
-    def write_partitioned(self, df: DataFrame, table: str, by: Sequence[str]) -> DataFrame:
+    def write_partitioned(self, df: DataFrame, table: str, by: Sequence[str], only_present: bool = False) -> DataFrame:
         """Store ``df`` split into one folder per value of ``by``.
 
-        Only the partitions present in ``df`` are replaced; every other
-        partition keeps its files, so one date can be rewritten alone.
+        By default the whole table is replaced. With ``only_present`` only the
+        partitions that occur in ``df`` are replaced and every other partition
+        keeps its files, so one date can be rewritten alone.
         """
         # Sorting inside each task (no shuffle) makes every task write one file
         # per date it holds; a hash repartition on the date alone would send a
@@ -110,7 +111,7 @@ class Warehouse:
         (
             df.sortWithinPartitions(*[F.col(c) for c in by])
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "dynamic" if only_present else "static")
             .partitionBy(*by)
             .parquet(self.path(table))
         )

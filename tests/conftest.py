@@ -52,6 +52,11 @@ def spark(scratch):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def data_root_dir() -> str:
+    return data_root()
+
+
 @pytest.fixture(scope="session")
 def sf_small() -> str:
     return f"{data_root()}/sf0.001"
