@@ -31,6 +31,10 @@ STREAM_JOBS = {
 }
 
 
+def test_every_stream_reference_statement_has_a_job():
+    assert {name for name in reference_sql() if name.startswith("stream_")} == set(STREAM_JOBS)
+
+
 @pytest.mark.parametrize("name", sorted(STREAM_JOBS))
 def test_stream_matches_reference(spark, sf_odd, name):
     df = STREAM_JOBS[name](spark, sf_odd)
