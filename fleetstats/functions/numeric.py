@@ -34,10 +34,11 @@ def count_if(predicate: Column) -> Column:
 def ratio_pct(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
     """``100 * numerator / denominator`` rounded half away from zero; NULL when the denominator is 0 or NULL.
 
-    The quotient is taken in decimal arithmetic, exact to 14 places before rounding.
+    The quotient is taken in decimal arithmetic, exact to 16 places before rounding
+    (counts up to 18 digits).
     """
-    num = _col(numerator).cast("decimal(20,0)") * F.lit(100)
-    den = _col(denominator).cast("decimal(20,0)")
+    num = _col(numerator).cast("decimal(18,0)") * F.lit(100).cast("decimal(3,0)")
+    den = _col(denominator).cast("decimal(18,0)")
     return F.round(F.try_divide(num, den), places).cast("double")
 
 
