@@ -221,3 +221,50 @@ def approx_monthly_quantiles(detail: DataFrame, accuracy: int = 10_000) -> DataF
         F.col("_q")[1].alias("p95"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+def host_health_daily(daily: DataFrame, hot: float = 90.0) -> DataFrame:
+    """CPU, memory and disk daily means side by side per local day and host, flagging days where any reached ``hot``."""
+    metrics = ["cpu_pct", "mem_pct", "disk_pct"]
+    wide = (
+        daily.where(F.col("metric_name").isin(metrics))
+        .groupBy("stat_date", "host_id")
+        .pivot("metric_name", metrics)
+        .agg(F.first("avg_value"))
+    )
+    hottest = F.greatest(*[F.coalesce(F.col(m), F.lit(float("-inf"))) for m in metrics])
+    return wide.select(
+        "stat_date",
+        "host_id",
+        F.col("cpu_pct").alias("cpu_avg"),
+        F.col("mem_pct").alias("mem_avg"),
+        F.col("disk_pct").alias("disk_avg"),
+        (hottest >= hot).alias("hot"),
+    )
+
+
+def rule_violations_daily(normalized: DataFrame) -> DataFrame:
+    """Per local day, host and standard metric: samples checked against a unit rule and those outside its range."""
+    ruled = normalized.where(F.col("in_range").isNotNull())
+    local_day = F.timestamp_add("HOUR", F.lit(8), F.col("clock_utc")).cast("date")
+    return ruled.groupBy(local_day.alias("stat_date"), "host_id", "metric_name").agg(
+        F.count(F.lit(1)).alias("sample_cnt"),
+        F.coalesce(F.count_if(~F.col("in_range")), F.lit(0)).cast("bigint").alias("violation_cnt"),
+    )
+
+
+def source_reconciliation(export_hourly: DataFrame, history_hourly: DataFrame) -> DataFrame:
+    """Per host and metric, how the hourly means of two sources of the same metric agree over the hours both cover.
+
+    Both inputs are hourly rollups (one row per hour, host and metric), so the
+    join combines summaries, never raw samples.
+    """
+    e = export_hourly.select("ts_hour", "host_id", "metric_name", F.col("avg_value").alias("_export"))
+    h = history_hourly.select("ts_hour", "host_id", "metric_name", F.col("avg_value").alias("_history"))
+    both = e.join(h, ["ts_hour", "host_id", "metric_name"], "inner")
+    gap = F.abs(F.col("_export") - F.col("_history"))
+    return both.groupBy("host_id", "metric_name").agg(
+        F.count(F.lit(1)).alias("shared_hours"),
+        F.avg(gap).alias("mean_abs_diff"),
+        F.max(gap).alias("max_abs_diff"),
+    )

@@ -225,6 +225,23 @@ def approx_metric_quantiles_monthly(spark: SparkSession, source_dir: str) -> Dat
     return metric_analysis.approx_monthly_quantiles(_metric_detail(spark, source_dir))
 
 
+def host_health_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metric_analysis.host_health_daily(_metric_daily(spark, source_dir))
+
+
+def rule_violations_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    normalized = governance.normalize_units(
+        _feed(spark, source_dir, "metric_export"), _feed(spark, source_dir, "metric_rules")
+    )
+    return metric_analysis.rule_violations_daily(normalized)
+
+
+def source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly means of the metric export against those of the monitoring-database history, per host and metric."""
+    export_hourly = metric_analysis.hourly_rollup(_metric_detail(spark, source_dir))
+    return metric_analysis.source_reconciliation(export_hourly, history_hourly_rollup(spark, source_dir))
+
+
 # ---- traffic analyses ---------------------------------------------------------------------
 
 
