@@ -13,6 +13,7 @@ adds a partial to its group, however late it arrives.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -57,13 +58,40 @@ class StreamLocations:
         return self.store.path(f"{self.job}__{name}")
 
 
-class BatchLog:
-    """A Parquet folder partitioned by micro-batch id; batch ``b`` is rewritten as a whole on replay."""
+def _partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    """Committed values of an integer partition column, from the file listing only (no data is read)."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return []
+    pattern = re.compile(rf"/{column}=(\d+)/")
+    return sorted({int(m.group(1)) for f in files for m in [pattern.search(f)] if m})
+
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+class BatchLog:
+    """A Parquet folder partitioned by micro-batch id; batch ``b`` is rewritten as a whole on replay.
+
+    With a ``merge`` function (partials in, partials of the same schema out)
+    the log can be compacted: ``compact(b)`` writes the merge of everything up
+    to batch ``b`` as a base snapshot ``upto=b`` beside the log, and reads
+    then take the newest base plus only the batches after it, so reading
+    stays proportional to recent batches however long the stream has run.
+    A base becomes visible only when its write commits, and rewriting it on
+    replay gives the same rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.base_path = self.path + "__base"
         self.schema = schema
+        self.merge = merge
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         (
@@ -74,17 +102,54 @@ class BatchLog:
             .parquet(self.path)
         )
 
+    def _base(self, before: int | None) -> tuple[int | None, DataFrame | None]:
+        bases = [b for b in _partition_values(self.spark, self.base_path, "upto") if before is None or b < before]
+        if not bases:
+            return None, None
+        upto = bases[-1]
+        rows = self.spark.read.parquet(self.base_path).where(F.col("upto") == F.lit(upto)).drop("upto")
+        return upto, rows
+
     def read(self, before: int | None = None) -> DataFrame | None:
         """Logged rows (of batches before ``before`` if given), without the batch id; None if nothing is logged."""
+        upto, base = self._base(before)
         try:
             df = self.spark.read.parquet(self.path)
         except AnalysisException:
-            if self.schema is None:
-                return None
+            df = None
+        if df is not None:
+            if upto is not None:
+                df = df.where(F.col("batch_id") > F.lit(int(upto)))
+            if before is not None:
+                df = df.where(F.col("batch_id") < F.lit(int(before)))
+            df = df.drop("batch_id")
+        if base is not None:
+            df = base if df is None else base.unionByName(df)
+        if df is None and self.schema is not None:
             return self.spark.createDataFrame([], self.schema)
-        if before is not None:
-            df = df.where(F.col("batch_id") < F.lit(int(before)))
-        return df.drop("batch_id")
+        return df
+
+    def compact(self, upto: int) -> None:
+        """Write the merge of all batches up to ``upto`` as the base snapshot ``upto``."""
+        if self.merge is None:
+            raise ValueError("this log has no merge function")
+        rows = self.read(before=upto + 1)
+        if rows is None:
+            return
+        (
+            self.merge(rows)
+            .withColumn("upto", F.lit(int(upto)).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("upto")
+            .parquet(self.base_path)
+        )
+
+    def write_and_maybe_compact(self, df: DataFrame, batch_id: int, every: int) -> None:
+        """Log a batch; every ``every`` batches, fold the log into a new base snapshot."""
+        self.write(df, batch_id)
+        if self.merge is not None and every > 0 and (batch_id + 1) % every == 0:
+            self.compact(batch_id)
 
 
 def batch_writer(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:

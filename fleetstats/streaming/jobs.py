@@ -34,6 +34,10 @@ from fleetstats.streaming.common import (
 )
 
 
+# Micro-batches between compactions of a batch log into a base snapshot.
+COMPACT_EVERY = 20
+
+
 def _stream(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
     # An exact-name glob reads the feed whether it is one Parquet file or a folder of files.
     return read_feed_stream(spark, f"{source_dir.rstrip('/')}/{{{feed}.parquet}}", feed)
@@ -79,6 +83,16 @@ def _hourly_partials(detail: DataFrame) -> DataFrame:
     )
 
 
+def merge_hourly_partials(partials: DataFrame) -> DataFrame:
+    """Partials of many batches folded into one partial per hour, host and metric (same schema)."""
+    return partials.groupBy("ts_hour", "host_id", "metric_name").agg(
+        F.sum("sample_cnt").cast("bigint").alias("sample_cnt"),
+        F.sum("value_sum").cast("decimal(16,2)").alias("value_sum"),
+        F.max("max_value").alias("max_value"),
+        F.min("min_value").alias("min_value"),
+    )
+
+
 def merge_hourly(partials: DataFrame) -> DataFrame:
     """Combine hourly partials of any number of batches into the hourly summary."""
     merged = partials.groupBy("ts_hour", "host_id", "metric_name").agg(
@@ -98,11 +112,13 @@ def merge_hourly(partials: DataFrame) -> DataFrame:
     )
 
 
-def metric_hourly_stream(spark: SparkSession, source: DataFrame, where: StreamLocations) -> DataFrame:
-    log = BatchLog(spark, where.table("partials"), HOURLY_PARTIAL)
+def metric_hourly_stream(
+    spark: SparkSession, source: DataFrame, where: StreamLocations, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
+    log = BatchLog(spark, where.table("partials"), HOURLY_PARTIAL, merge_hourly_partials)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(_hourly_partials(metric_detail(batch)), batch_id)
+        log.write_and_maybe_compact(_hourly_partials(metric_detail(batch)), batch_id, compact_every)
 
     writer = source.writeStream.foreachBatch(batch_writer(handle))
     run_until_caught_up(writer, where.checkpoint)
@@ -132,11 +148,13 @@ def merge_request_daily(partials: DataFrame) -> DataFrame:
     )
 
 
-def api_daily_stream(spark: SparkSession, source: DataFrame, where: StreamLocations) -> DataFrame:
-    log = BatchLog(spark, where.table("partials"))
+def api_daily_stream(
+    spark: SparkSession, source: DataFrame, where: StreamLocations, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
+    log = BatchLog(spark, where.table("partials"), merge=merge_request_daily)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(_request_partials(request_detail(batch)), batch_id)
+        log.write_and_maybe_compact(_request_partials(request_detail(batch)), batch_id, compact_every)
 
     run_until_caught_up(source.writeStream.foreachBatch(batch_writer(handle)), where.checkpoint)
     partials = log.read()
@@ -157,7 +175,16 @@ def _alert_partials(detail: DataFrame) -> DataFrame:
     return detail.groupBy("alert_date", "datacenter", "biz_line", "severity", "host_id").agg(
         F.count(F.lit(1)).alias("alert_cnt"),
         F.sum("duration_min").cast("bigint").alias("duration_sum"),
-        F.count("duration_min").alias("duration_cnt"),
+        F.count("duration_min").cast("bigint").alias("duration_cnt"),
+    )
+
+
+def merge_alert_partials(partials: DataFrame) -> DataFrame:
+    """Partials of many batches folded into one partial per day, datacenter, business line, severity and host."""
+    return partials.groupBy("alert_date", "datacenter", "biz_line", "severity", "host_id").agg(
+        F.sum("alert_cnt").cast("bigint").alias("alert_cnt"),
+        F.sum("duration_sum").cast("bigint").alias("duration_sum"),
+        F.sum("duration_cnt").cast("bigint").alias("duration_cnt"),
     )
 
 
@@ -182,11 +209,17 @@ def merge_alert_daily(partials: DataFrame) -> DataFrame:
     )
 
 
-def alert_daily_stream(spark: SparkSession, source: DataFrame, hosts: DataFrame, where: StreamLocations) -> DataFrame:
-    log = BatchLog(spark, where.table("partials"))
+def alert_daily_stream(
+    spark: SparkSession,
+    source: DataFrame,
+    hosts: DataFrame,
+    where: StreamLocations,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
+    log = BatchLog(spark, where.table("partials"), merge=merge_alert_partials)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(_alert_partials(alert_detail(batch, hosts)), batch_id)
+        log.write_and_maybe_compact(_alert_partials(alert_detail(batch, hosts)), batch_id, compact_every)
 
     run_until_caught_up(source.writeStream.foreachBatch(batch_writer(handle)), where.checkpoint)
     partials = log.read()
@@ -211,6 +244,13 @@ def _cpu_partials(samples: DataFrame, metric: str) -> DataFrame:
     )
 
 
+def merge_cpu_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("host_id", "ts_hour").agg(
+        F.sum("sample_cnt").cast("bigint").alias("sample_cnt"),
+        F.sum("value_sum").cast("decimal(16,2)").alias("value_sum"),
+    )
+
+
 def merge_cpu_hours(partials: DataFrame, threshold: float) -> DataFrame:
     merged = partials.groupBy("host_id", "ts_hour").agg(
         F.sum("sample_cnt").cast("bigint").alias("sample_cnt"), F.sum("value_sum").alias("_sum")
@@ -222,17 +262,22 @@ def merge_cpu_hours(partials: DataFrame, threshold: float) -> DataFrame:
 
 
 def cpu_hot_hours_stream(
-    spark: SparkSession, source: DataFrame, where: StreamLocations, metric: str = "cpu_pct", threshold: float = 90.0
+    spark: SparkSession,
+    source: DataFrame,
+    where: StreamLocations,
+    metric: str = "cpu_pct",
+    threshold: float = 90.0,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Hours whose mean CPU reaches ``threshold``; each batch also appends the hours it made qualify to an alert log."""
-    log = BatchLog(spark, where.table("partials"))
+    log = BatchLog(spark, where.table("partials"), merge=merge_cpu_partials)
     alerts = BatchLog(spark, where.table("alerts"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         partial = _cpu_partials(batch, metric)
-        log.write(partial, batch_id)
+        log.write_and_maybe_compact(partial, batch_id, compact_every)
         touched = partial.select("host_id", "ts_hour").distinct()
-        current = log.read().join(touched, ["host_id", "ts_hour"], "left_semi")
+        current = log.read(before=batch_id + 1).join(touched, ["host_id", "ts_hour"], "left_semi")
         alerts.write(merge_cpu_hours(current, threshold), batch_id)
 
     run_until_caught_up(source.writeStream.foreachBatch(batch_writer(handle)), where.checkpoint)
@@ -250,21 +295,25 @@ def stream_cpu_hot_hours(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- shipped lines landed exactly once ------------------------------------------------------
 
 
-def land_lines_stream(spark: SparkSession, source: DataFrame, where: StreamLocations) -> DataFrame:
+def land_lines_stream(
+    spark: SparkSession, source: DataFrame, where: StreamLocations, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Land each named line once, whenever it is redelivered; unparsed lines go to a quarantine log.
 
     Redeliveries are dropped by Structured Streaming's state store keyed by
     the line's name, which is checkpointed with the query, so a redelivery
     after a restart is recognised too.
     """
-    landed = BatchLog(spark, where.table("requests"))
-    quarantine = BatchLog(spark, where.table("quarantine"))
+    landed = BatchLog(spark, where.table("requests"), merge=lambda rows: rows)
+    quarantine = BatchLog(spark, where.table("quarantine"), merge=lambda rows: rows)
     lines = shipped.with_identity(source).dropDuplicates(shipped.IDENTITY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = shipped.parse_lines(batch)
-        landed.write(parsed.where(F.col("_parsed")).select(*shipped.PARSED_COLUMNS), batch_id)
-        quarantine.write(parsed.where(~F.col("_parsed")).select(*shipped.IDENTITY, "shipped_at", "message"), batch_id)
+        good = parsed.where(F.col("_parsed")).select(*shipped.PARSED_COLUMNS)
+        bad = parsed.where(~F.col("_parsed")).select(*shipped.IDENTITY, "shipped_at", "message")
+        landed.write_and_maybe_compact(good, batch_id, compact_every)
+        quarantine.write_and_maybe_compact(bad, batch_id, compact_every)
 
     run_until_caught_up(lines.writeStream.outputMode("append").foreachBatch(batch_writer(handle)), where.checkpoint)
     rows = landed.read()

@@ -18,7 +18,7 @@ from fleetstats.reference_sql import reference_sql
 from fleetstats.sources import shipped
 from fleetstats.sources.feeds import read_feed
 from fleetstats.streaming import jobs
-from fleetstats.streaming.common import StreamLocations, read_feed_stream
+from fleetstats.streaming.common import BatchLog, StreamLocations, read_feed_stream
 
 STREAM_JOBS = {
     "stream_metric_detail": jobs.stream_metric_detail,
@@ -96,14 +96,14 @@ def test_metric_detail_survives_restart(spark, scratch, sf_odd):
 
 def test_metric_hourly_updates_late_hours_across_restart(spark, scratch, sf_odd):
     def run(spark, source, where):
-        return jobs.metric_hourly_stream(spark, source, where)
+        return jobs.metric_hourly_stream(spark, source, where, compact_every=2)
 
     _restart_case(spark, scratch, sf_odd, "metric_export", run, lambda df: hourly_rollup(metric_detail(df)))
 
 
 def test_api_daily_survives_restart(spark, scratch, sf_odd):
     def run(spark, source, where):
-        return jobs.api_daily_stream(spark, source, where)
+        return jobs.api_daily_stream(spark, source, where, compact_every=2)
 
     _restart_case(spark, scratch, sf_odd, "access_log", run, lambda df: request_daily(request_detail(df)))
 
@@ -112,7 +112,7 @@ def test_alert_daily_survives_restart(spark, scratch, sf_odd):
     hosts = read_feed(spark, sf_odd, "host_meta")
 
     def run(spark, source, where):
-        return jobs.alert_daily_stream(spark, source, hosts, where)
+        return jobs.alert_daily_stream(spark, source, hosts, where, compact_every=2)
 
     _restart_case(spark, scratch, sf_odd, "alert_ticket", run, lambda df: alert_daily(alert_detail(df, hosts)))
 
@@ -134,10 +134,42 @@ def test_shipped_lines_redelivered_after_restart_land_once(spark, scratch, sf_od
         return table.slice(0, max(1, table.num_rows // 3))
 
     def run(spark, source, where):
-        return jobs.land_lines_stream(spark, source, where)
+        return jobs.land_lines_stream(spark, source, where, compact_every=2)
 
     def expected(df):
         good, _ = shipped.land_lines(df)
         return good
 
     _restart_case(spark, scratch, sf_odd, "shipped_logs", run, expected, redeliver)
+
+
+def test_cpu_hot_hours_survive_restart_with_compaction(spark, scratch, sf_odd):
+    def run(spark, source, where):
+        return jobs.cpu_hot_hours_stream(spark, source, where, compact_every=2)
+
+    def expected(df):
+        return jobs.merge_cpu_hours(jobs._cpu_partials(df, "cpu_pct"), 90.0)
+
+    _restart_case(spark, scratch, sf_odd, "metric_export", run, expected, parts=4)
+
+
+def test_batch_log_reads_the_same_after_compaction(spark, scratch):
+    log = BatchLog(spark, os.path.join(scratch, "log-compaction", "partials"), merge=jobs.merge_request_daily)
+    rows = [
+        [("2026-01-01", "/a", 1, 10, 0, 0), ("2026-01-01", "/b", 2, 20, 1, 0)],
+        [("2026-01-01", "/a", 3, 30, 1, 1)],
+        [("2026-01-02", "/a", 1, 5, 0, 0)],
+    ]
+    schema = "log_date string, url string, req_cnt bigint, total_bytes bigint, err5xx_cnt bigint, err404_cnt bigint"
+    for batch_id, batch in enumerate(rows):
+        log.write(spark.createDataFrame(batch, schema), batch_id)
+    before = sorted(tuple(r) for r in jobs.merge_request_daily(log.read()).collect())
+    log.compact(1)
+    log.compact(1)  # a replayed compaction rewrites the same snapshot
+    assert sorted(tuple(r) for r in jobs.merge_request_daily(log.read()).collect()) == before
+    assert sorted(tuple(r) for r in log.read().collect()) == sorted(
+        [("2026-01-01", "/a", 4, 40, 1, 1), ("2026-01-01", "/b", 2, 20, 1, 0), ("2026-01-02", "/a", 1, 5, 0, 0)]
+    )
+    assert sorted(tuple(r) for r in jobs.merge_request_daily(log.read(before=1)).collect()) == sorted(
+        [("2026-01-01", "/a", 1, 10, 0, 0), ("2026-01-01", "/b", 2, 20, 1, 0)]
+    )
