@@ -278,9 +278,9 @@ def approx_heavy_urls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ticket_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert all ticket versions into the ``ticket_current_state`` table and return the new state."""
-    table = VersionedTable(spark, _store(spark, source_dir).path("ticket_current_state"))
-    versions = _feed(spark, source_dir, "alert_ticket").select(*tickets.TICKET_COLUMNS)
-    return table.upsert(versions, tickets.current_state)
+    table = VersionedTable(spark, _store(spark, source_dir).path("ticket_current_state"), tickets.STATE_PARTITION)
+    versions = tickets.with_state_partition(_feed(spark, source_dir, "alert_ticket").where(F.col("ticket_id").isNotNull()))
+    return table.upsert(versions, tickets.merge_state).select(*tickets.TICKET_COLUMNS)
 
 
 def ticket_mttr_by_type(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,57 +1,89 @@
 """Current-state tables kept as a series of versions.
 
 Parquet files cannot be updated in place, and a job must not overwrite the
-table it reads. A versioned table stores every state as a partition
-``v=<n>`` of one Parquet folder. An upsert reads the newest version, merges
-the new rows into it and writes the result as the next version; the new
-version becomes visible only when its write commits, so a failed upsert
-leaves the previous state readable. Writing version ``n`` again (a replayed
-micro-batch) replaces exactly that version, which makes replays idempotent.
+table it reads. A versioned table stores states as partitions ``v=<n>`` of
+one Parquet folder. An upsert reads the newest state, merges the new rows
+into it and writes the result as the next version; the new version becomes
+visible only when its write commits, so a failed upsert leaves the previous
+state readable. Writing version ``n`` again (a replayed micro-batch) replaces
+exactly that version, which makes replays idempotent.
+
+With a ``partition_column`` (a column that never changes for a key, such as
+a ticket's creation date), a version holds only the partitions its upsert
+touched: the current state of each partition is its newest version, so an
+upsert rewrites the partitions of its own rows instead of the whole table.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION_DIR = re.compile(r"/v=(\d+)/")
-
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_column: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.partition_column = partition_column
 
-    def versions(self) -> list[int]:
-        """Committed versions, from the file listing only (no data is read)."""
+    def _listing(self) -> list[tuple[int, str | None]]:
+        """(version, partition value) of every committed file, from the file listing only."""
         try:
             files = self.spark.read.parquet(self.path).inputFiles()
         except AnalysisException:
             return []
-        found = {int(m.group(1)) for f in files for m in [_VERSION_DIR.search(f)] if m}
-        return sorted(found)
+        if self.partition_column is None:
+            pattern = re.compile(r"/v=(\d+)/")
+            return sorted({(int(m.group(1)), None) for f in files for m in [pattern.search(f)] if m})
+        pattern = re.compile(rf"/v=(\d+)/{re.escape(self.partition_column)}=([^/]+)/")
+        return sorted({(int(m.group(1)), m.group(2)) for f in files for m in [pattern.search(f)] if m})
+
+    def versions(self) -> list[int]:
+        return sorted({v for v, _ in self._listing()})
 
     def latest_version(self, before: int | None = None) -> int | None:
         candidates = [v for v in self.versions() if before is None or v < before]
         return candidates[-1] if candidates else None
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """Rows of one version (the newest by default), without the version column; None if there is none."""
-        v = self.latest_version() if version is None else version
-        if v is None:
+    def _state_filter(self, upto: int | None, values: set[str] | None = None) -> Column | None:
+        """Filter selecting, per partition, its newest version not above ``upto``."""
+        newest: dict[str | None, int] = {}
+        for v, part in self._listing():
+            if upto is not None and v > upto:
+                continue
+            if values is not None and part not in values:
+                continue
+            newest[part] = max(v, newest.get(part, v))
+        if not newest:
+            return None
+        if self.partition_column is None:
+            return F.col("v") == F.lit(max(newest.values()))
+        by_version: dict[int, list[str]] = {}
+        for part, v in newest.items():
+            by_version.setdefault(v, []).append(part)
+        p = F.col(self.partition_column).cast("string")
+        terms = [(F.col("v") == F.lit(v)) & p.isin(sorted(parts)) for v, parts in sorted(by_version.items())]
+        return reduce(lambda a, b: a | b, terms)
+
+    def read(self, version: int | None = None, values: set[str] | None = None) -> DataFrame | None:
+        """The state as of ``version`` (the newest by default), without the version column; None if empty."""
+        condition = self._state_filter(version, values)
+        if condition is None:
             return None
-        return self.spark.read.parquet(self.path).where(F.col("v") == F.lit(v)).drop("v")
+        return self.spark.read.parquet(self.path).where(condition).drop("v")
 
     def write_version(self, df: DataFrame, version: int) -> None:
+        parts = ["v"] if self.partition_column is None else ["v", self.partition_column]
         (
             df.withColumn("v", F.lit(int(version)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("v")
+            .partitionBy(*parts)
             .parquet(self.path)
         )
 
@@ -61,19 +93,25 @@ class VersionedTable:
         merge: Callable[[DataFrame], DataFrame],
         version: int | None = None,
     ) -> DataFrame:
-        """Write ``merge(previous state ∪ updates)`` as a new version and return it.
+        """Write ``merge(previous state ∪ updates)`` as a new version and return the new state.
 
         ``version`` pins the version number (for replayable micro-batches);
-        the previous state is then the newest version below it.
+        the previous state is then the state as of the version below it.
+        With a partition column, only the partitions present in ``updates``
+        are merged and written; their values (one per day, say) are
+        collected to the Spark driver to prune the read of the old state.
         """
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
-            previous = self.latest_version(before=version)
-        else:
-            previous = self.latest_version(before=version)
+        touched: set[str] | None = None
+        if self.partition_column is not None:
+            touched = {
+                str(r[0]) for r in updates.select(F.col(self.partition_column).cast("string")).distinct().collect()
+            }
+        previous = self.read(version - 1, touched) if version > 0 else None
         combined = updates
         if previous is not None:
-            combined = self.read(previous).select(*updates.columns).unionByName(updates)
+            combined = previous.select(*updates.columns).unionByName(updates)
         self.write_version(merge(combined), version)
         return self.read(version)

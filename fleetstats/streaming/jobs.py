@@ -21,7 +21,13 @@ from pyspark.sql.types import (
 
 from fleetstats.functions import count_if
 from fleetstats.operators.detail import METRIC_DETAIL_COLUMNS, alert_detail, metric_detail, request_detail
-from fleetstats.operators.tickets import TICKET_COLUMNS, current_state
+from fleetstats.operators.tickets import (
+    STATE_PARTITION,
+    TICKET_COLUMNS,
+    current_state,
+    merge_state,
+    with_state_partition,
+)
 from fleetstats.sinks.versioned import VersionedTable
 from fleetstats.sources import shipped
 from fleetstats.sources.feeds import read_feed
@@ -334,10 +340,11 @@ def stream_land_shipped_lines(spark: SparkSession, source_dir: str) -> DataFrame
 
 def ticket_state_stream(spark: SparkSession, source: DataFrame, where: StreamLocations) -> DataFrame:
     """Upsert each batch of ticket versions into a versioned current-state table (version = batch id)."""
-    table = VersionedTable(spark, where.table("current_state"))
+    table = VersionedTable(spark, where.table("current_state"), STATE_PARTITION)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select(*TICKET_COLUMNS), current_state, version=batch_id)
+        versions = with_state_partition(batch.where(F.col("ticket_id").isNotNull()))
+        table.upsert(versions, merge_state, version=batch_id)
 
     run_until_caught_up(source.writeStream.foreachBatch(batch_writer(handle)), where.checkpoint)
     state = table.read()
