@@ -75,29 +75,27 @@ def iso_to_utc(text: Column | str) -> Column:
     return F.when(valid_suffix, shifted)
 
 
+# Combined-log-format time: dd/Mon/yyyy:HH:mm:ss +hhmm (fixed width once it matches).
+CLF_TIME_PATTERN = r"^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}$"
+
+
 def clf_time_to_utc(text: Column | str) -> Column:
     """Parse a combined-log-format time ``dd/Mon/yyyy:HH:mm:ss +hhmm`` into UTC wall clock.
 
-    Returns NULL when the text is not in that form or names an impossible date.
+    One pattern match validates the text; the fields are then read by
+    position. Returns NULL when the text is not in that form or names an
+    impossible date.
     """
     s = _col(text)
-    pattern = r"^(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})$"
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, pattern, i)
-
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), part(2)).cast("int")
-    written = F.try_make_timestamp_ntz(
-        part(3).try_cast("int"),
-        month,
-        part(1).try_cast("int"),
-        part(4).try_cast("int"),
-        part(5).try_cast("int"),
-        part(6).try_cast("int"),
-    )
-    sign = F.when(part(7) == "-", F.lit(-1)).otherwise(F.lit(1))
-    minutes = part(8).try_cast("int") * 60 + part(9).try_cast("int")
-    ok = s.rlike(pattern) & (month > 0)
+
+    def field(pos: int, length: int) -> Column:
+        return F.substring(s, pos, length).try_cast("int")
+
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.substring(s, 4, 3)).cast("int")
+    written = F.try_make_timestamp_ntz(field(8, 4), month, field(1, 2), field(13, 2), field(16, 2), field(19, 2))
+    sign = F.when(F.substring(s, 22, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    minutes = field(23, 2) * 60 + field(25, 2)
+    ok = s.rlike(CLF_TIME_PATTERN) & (month > 0)
     return F.when(ok, F.timestamp_add("MINUTE", -sign * minutes, written))
 
 

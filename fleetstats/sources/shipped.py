@@ -19,6 +19,9 @@ COMBINED_LOG_PATTERN = (
     r'"(\S+) (\S+) (\S+)" (\d{3}) (\d+|-)'
 )
 
+# The pattern's seven groups, one per line: address, time, method, url, protocol, status, bytes.
+FIELD_TEMPLATE = "$1\n$2\n$3\n$4\n$5\n$6\n$7"
+
 IDENTITY = ["agent_hostname", "log_path", "log_offset"]
 PARSED_COLUMNS = [*IDENTITY, "remote_addr", "timestamp_utc", "method", "url", "bytes", "status"]
 
@@ -41,24 +44,31 @@ def first_deliveries(shipped: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse each line's message; adds the request columns and ``_parsed`` (false when the line does not parse)."""
+    """Parse each line's message; adds the request columns and ``_parsed`` (false when the line does not parse).
+
+    The pattern is matched once to validate the line and once to rewrite it
+    into its seven fields separated by newlines, which no field can contain;
+    one split then yields every field.
+    """
     msg = F.col("message")
+    matches = F.coalesce(msg.rlike(COMBINED_LOG_PATTERN), F.lit(False))
+    fields = F.split(F.regexp_replace(msg, "(?s)" + COMBINED_LOG_PATTERN + ".*$", FIELD_TEMPLATE), "\n")
+    with_fields = lines.withColumn("_ok", matches).withColumn("_f", F.when(F.col("_ok"), fields))
 
     def part(i: int) -> F.Column:
-        return F.regexp_extract(msg, COMBINED_LOG_PATTERN, i)
+        return F.col("_f").getItem(i)
 
-    matches = F.coalesce(msg.rlike(COMBINED_LOG_PATTERN), F.lit(False))
-    ts = clf_time_to_utc(part(2))
-    parsed = lines.select(
+    parsed = with_fields.select(
         *lines.columns,
-        F.when(matches, part(1)).alias("remote_addr"),
-        F.when(matches, utc_iso_text(ts)).alias("timestamp_utc"),
-        F.when(matches, part(3)).alias("method"),
-        F.when(matches, part(4)).alias("url"),
-        F.when(matches, part(7)).alias("bytes"),
-        F.when(matches, part(6).cast("bigint")).alias("status"),
+        "_ok",
+        part(0).alias("remote_addr"),
+        utc_iso_text(clf_time_to_utc(part(1))).alias("timestamp_utc"),
+        part(2).alias("method"),
+        part(3).alias("url"),
+        part(6).alias("bytes"),
+        part(5).cast("bigint").alias("status"),
     )
-    return parsed.withColumn("_parsed", matches & F.col("timestamp_utc").isNotNull())
+    return parsed.withColumn("_parsed", F.col("_ok") & F.col("timestamp_utc").isNotNull()).drop("_ok")
 
 
 def land_lines(shipped: DataFrame) -> tuple[DataFrame, DataFrame]:
