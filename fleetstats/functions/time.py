@@ -59,20 +59,18 @@ def iso_to_utc(text: Column | str) -> Column:
     """Parse ``yyyy-MM-ddTHH:mm:ss`` followed by ``Z`` or ``+hh:mm``/``-hh:mm`` into UTC wall clock.
 
     The written time minus its offset is the UTC time. Text without an offset
-    suffix is taken as UTC. Text that does not parse gives NULL.
+    suffix is taken as UTC. Text that does not parse gives NULL. The offset is
+    validated with one short match and then read by position.
     """
     s = _col(text)
     wall = F.substring(s, 1, 19).try_cast("timestamp_ntz")
-    suffix = F.substring(s, 20, 6)
-    offset = F.regexp_extract(suffix, r"^([+-])(\d{2}):?(\d{2})$", 0)
-    sign = F.when(F.regexp_extract(suffix, r"^([+-])", 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    minutes = (
-        F.regexp_extract(suffix, r"^[+-](\d{2})", 1).try_cast("int") * 60
-        + F.regexp_extract(suffix, r"^[+-]\d{2}:?(\d{2})", 1).try_cast("int")
-    )
-    valid_suffix = (suffix == "") | (suffix == "Z") | (offset != "")
-    shifted = F.when(offset != "", F.timestamp_add("MINUTE", -sign * minutes, wall)).otherwise(wall)
-    return F.when(valid_suffix, shifted)
+    suffix = F.substring(s, 20, 7)
+    has_offset = suffix.rlike(r"^[+-]\d{2}:?\d{2}$")
+    sign = F.when(F.substring(suffix, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    hours = F.substring(suffix, 2, 2).try_cast("int")
+    mins = F.when(F.length(suffix) == 6, F.substring(suffix, 5, 2)).otherwise(F.substring(suffix, 4, 2)).try_cast("int")
+    shifted = F.when(has_offset, F.timestamp_add("MINUTE", -sign * (hours * 60 + mins), wall)).otherwise(wall)
+    return F.when((suffix == "") | (suffix == "Z") | has_offset, shifted)
 
 
 # Combined-log-format time: dd/Mon/yyyy:HH:mm:ss +hhmm (fixed width once it matches).
