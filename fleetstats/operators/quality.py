@@ -23,7 +23,7 @@ def _known_hosts(hosts: DataFrame) -> DataFrame:
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
-    """Single row (total_rows, repeated): rows minus distinct rows, NULLs equal to each other."""
+    """Single row (total_rows, repeated_row): rows minus distinct rows, NULLs equal to each other."""
     per_row = df.groupBy(*[F.col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
@@ -31,15 +31,6 @@ def repeated_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def _with_known_flag(df: DataFrame, host_col: str, hosts: DataFrame) -> DataFrame:
-    """Flag rows whose host equals an inventory host id, aggregating per host before the join."""
-    per_host = df.groupBy(F.col(host_col).alias("_host")).agg(F.count(F.lit(1)).alias("_rows"))
-    known = _known_hosts(hosts)
-    return per_host.join(known, F.col("_host") == F.col("_known_id"), "left").select(
-        "_host", "_rows", F.col("_known_id").isNotNull().alias("_known")
-    )
-
-
 def _unpivot(feed: str, wide: DataFrame, names: list[str]) -> DataFrame:
     return wide.unpivot(["total_rows"], names, "check_name", "bad_rows").select(
         F.lit(feed).alias("feed"), "check_name", F.col("bad_rows").cast("bigint"), "total_rows"
@@ -53,25 +44,34 @@ def _feed_report(
     host_col: str | None,
     hosts: DataFrame,
 ) -> DataFrame:
-    """Row checks, the unknown-host check (a NULL host counts as unknown) and repeated rows of one feed."""
-    parts = []
-    totals = df.agg(
-        F.count(F.lit(1)).cast("bigint").alias("total_rows"),
-        *[count_if(expr).alias(name) for name, expr in row_checks.items()],
+    """Row checks, the unknown-host check (a NULL host counts as unknown) and repeated rows of one feed.
+
+    One scan and one shuffle: rows are grouped by all their columns (which
+    also finds repeats); each check is a function of the row, so it is
+    evaluated once per distinct row and weighted by the row's count. The
+    per-host rollup of that result is small and is the only part joined to
+    the inventory.
+    """
+    per_row = df.groupBy(*[F.col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    weighted = [F.when(expr, F.col("_n")).otherwise(F.lit(0)).alias(name) for name, expr in row_checks.items()]
+    host = F.col(host_col) if host_col is not None else F.lit(None).cast("string")
+    per_host = per_row.select(host.alias("_host"), F.col("_n"), *weighted).groupBy("_host").agg(
+        F.sum("_n").alias("_rows"),
+        F.sum(F.col("_n") - 1).alias("repeated_row"),
+        *[F.sum(name).alias(name) for name in row_checks],
     )
-    parts.append(_unpivot(feed, totals, list(row_checks)))
+    checks = list(row_checks) + ["repeated_row"]
     if host_col is not None:
-        flagged = _with_known_flag(df, host_col, hosts)
-        unknown = ~F.col("_known")
-        host_totals = flagged.agg(
-            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
-            F.coalesce(F.sum(F.when(unknown, F.col("_rows")).otherwise(F.lit(0))), F.lit(0))
-            .cast("bigint")
-            .alias("unknown_host"),
+        known = _known_hosts(hosts)
+        per_host = per_host.join(known, F.col("_host") == F.col("_known_id"), "left").withColumn(
+            "unknown_host", F.when(F.col("_known_id").isNull(), F.col("_rows")).otherwise(F.lit(0))
         )
-        parts.append(_unpivot(feed, host_totals, ["unknown_host"]))
-    parts.append(_unpivot(feed, repeated_rows(df), ["repeated_row"]))
-    return reduce(DataFrame.unionByName, parts)
+        checks.append("unknown_host")
+    totals = per_host.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in checks],
+    )
+    return _unpivot(feed, totals, checks)
 
 
 def feed_quality(hosts: DataFrame, metrics: DataFrame, requests: DataFrame, tickets: DataFrame) -> DataFrame:
