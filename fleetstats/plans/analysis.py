@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,8 +99,13 @@ def land_zabbix_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monitoring history landed in the raw metric layout as ``ods_zabbix_history``, with rejects counted beside it."""
     hist, items, rules = (_feed(spark, source_dir, n) for n in ("zbx_history", "zbx_items", "metric_rules"))
     store = _store(spark, source_dir)
-    store.replace(history.history_rejects(hist, items, rules), "ods_zabbix_history_rejects")
-    return store.replace(history.history_as_metrics(hist, items, rules), "ods_zabbix_history")
+    # Both outputs come from one mapping; keep it (memory, then disk) for the second write.
+    mapped = history.map_history(hist, items, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.replace(history.rejects_of(mapped), "ods_zabbix_history_rejects")
+        return store.replace(history.landed_of(mapped), "ods_zabbix_history")
+    finally:
+        mapped.unpersist()
 
 
 def history_hourly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,10 +125,16 @@ def history_hourly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def land_shipped_access_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shipped log lines landed once each as ``ods_shipped_requests``; unparsed lines go to ``ods_shipped_quarantine``."""
-    good, bad = shipped.land_lines(_feed(spark, source_dir, "shipped_logs"))
-    store = _store(spark, source_dir)
-    store.replace(bad, "ods_shipped_quarantine")
-    return store.replace(good, "ods_shipped_requests")
+    # Both outputs come from one parse; keep it (memory, then disk) for the second write.
+    parsed = shipped.parse_lines(shipped.first_deliveries(_feed(spark, source_dir, "shipped_logs")))
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = shipped.split_parsed(parsed)
+        store = _store(spark, source_dir)
+        store.replace(bad, "ods_shipped_quarantine")
+        return store.replace(good, "ods_shipped_requests")
+    finally:
+        parsed.unpersist()
 
 
 def land_feeds_inferred(spark: SparkSession, csv_paths: Mapping[str, str], store_source: str) -> DataFrame:

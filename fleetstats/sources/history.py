@@ -41,16 +41,23 @@ def map_history(history: DataFrame, items: DataFrame, rules: DataFrame) -> DataF
     )
 
 
+def landed_of(mapped: DataFrame) -> DataFrame:
+    """The landing rows of ``map_history`` output, in the raw metric layout; repeats kept."""
+    return mapped.where(F.col("_landed")).select("hostid", "itemid", "clock_utc", "value")
+
+
+def rejects_of(mapped: DataFrame) -> DataFrame:
+    """Number of rows of ``map_history`` output not landed, per reason (unknown item, unmapped key)."""
+    return mapped.where(~F.col("_landed")).groupBy(F.col("_reason").alias("reason")).agg(
+        F.count(F.lit(1)).alias("row_cnt")
+    )
+
+
 def history_as_metrics(history: DataFrame, items: DataFrame, rules: DataFrame) -> DataFrame:
     """History rows that land, in the raw metric layout (hostid, itemid, clock_utc, value); repeats kept."""
-    return map_history(history, items, rules).where(F.col("_landed")).select("hostid", "itemid", "clock_utc", "value")
+    return landed_of(map_history(history, items, rules))
 
 
 def history_rejects(history: DataFrame, items: DataFrame, rules: DataFrame) -> DataFrame:
     """Number of history rows not landed, per reason (unknown item, unmapped key)."""
-    return (
-        map_history(history, items, rules)
-        .where(~F.col("_landed"))
-        .groupBy(F.col("_reason").alias("reason"))
-        .agg(F.count(F.lit(1)).alias("row_cnt"))
-    )
+    return rejects_of(map_history(history, items, rules))

@@ -71,9 +71,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("_parsed", F.col("_ok") & F.col("timestamp_utc").isNotNull()).drop("_ok")
 
 
-def land_lines(shipped: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsed requests, quarantine) from shipped lines, each named line counted once."""
-    parsed = parse_lines(first_deliveries(shipped))
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(request rows, quarantine rows with name and text) from the output of ``parse_lines``."""
     good = parsed.where(F.col("_parsed")).select(*PARSED_COLUMNS)
     bad = parsed.where(~F.col("_parsed")).select(*IDENTITY, "shipped_at", "message")
     return good, bad
+
+
+def land_lines(shipped: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(parsed requests, quarantine) from shipped lines, each named line counted once."""
+    return split_parsed(parse_lines(first_deliveries(shipped)))
