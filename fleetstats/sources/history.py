@@ -16,7 +16,7 @@ from fleetstats.operators.governance import bounded_broadcast
 
 
 def map_history(history: DataFrame, items: DataFrame, rules: DataFrame) -> DataFrame:
-    """History rows with their landing verdict: hostid, itemid (metric name), clock_utc, value and ``_landed``.
+    """History rows with their landing decision: hostid, itemid (metric name), clock_utc, value and ``_landed``.
 
     The item catalogue is a dimension joined by item id (Spark picks the
     join by its size); the rule table has a fixed handful of rows and is
