@@ -122,6 +122,18 @@ class Warehouse:
         df.write.mode("overwrite").option("maxRecordsPerFile", int(max_rows)).parquet(self.path(table))
         return self.read(table)
 
+    def register_views(self, tables: Iterable[str]) -> list[str]:
+        """Expose stored tables to SQL under their own names (session views); returns the names registered.
+
+        Tables that do not exist yet are skipped.
+        """
+        registered = []
+        for name in tables:
+            if self.exists(name):
+                self.read(name).createOrReplaceTempView(name)
+                registered.append(name)
+        return registered
+
     def row_counts(self, tables: Iterable[tuple[str, str]]) -> DataFrame:
         """One row (layer, table_name, row_cnt) per listed table, counted in one Spark job."""
         parts = [

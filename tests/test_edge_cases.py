@@ -229,3 +229,12 @@ def test_resume_replaces_half_written_tables(spark, scratch, sf_small):
     wh.replace(wh.read("ods_zabbix_metric").limit(3).transform(metric_detail), "dwd_host_metric_dtl")
     resumed = {r.table_name: r.row_cnt for r in warehouse.build(wh, None, "dwd").collect()}
     assert resumed == full
+
+
+def test_stored_tables_can_be_queried_with_sql(spark, sf_small):
+    warehouse.build_warehouse(spark, sf_small)
+    wh = Warehouse.for_source(spark, sf_small, "build")
+    names = wh.register_views([name for _, name in warehouse.TABLES])
+    assert len(names) == 14
+    top = spark.sql("SELECT COUNT(*) AS n FROM ads_top_cpu_host_monthly").first().n
+    assert top == wh.read("ads_top_cpu_host_monthly").count() > 0
