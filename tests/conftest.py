@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from fleetstats.session import build_session
@@ -14,18 +13,6 @@ from fleetstats.session import build_session
 _ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 os.environ["PYTHONPATH"] = os.pathsep.join([_ROOT, os.environ.get("PYTHONPATH", "")]).rstrip(os.pathsep)
 
-FEEDS = [
-    "host_meta",
-    "metric_export",
-    "access_log",
-    "alert_ticket",
-    "zbx_items",
-    "zbx_history",
-    "metric_rules",
-    "shipped_logs",
-]
-
-
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -70,13 +57,3 @@ def sf_mid() -> str:
 @pytest.fixture(scope="session")
 def sf_odd() -> str:
     return f"{data_root()}/odd"
-
-
-def duck_for(source_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for feed in FEEDS:
-        path = f"{source_dir}/{feed}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{path}')")
-    return con

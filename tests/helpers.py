@@ -5,9 +5,32 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
+import duckdb
 import pandas as pd
 
+FEEDS = [
+    "host_meta",
+    "metric_export",
+    "access_log",
+    "alert_ticket",
+    "zbx_items",
+    "zbx_history",
+    "metric_rules",
+    "shipped_logs",
+]
+
+
+def duck_for(source_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for feed in FEEDS:
+        path = f"{source_dir}/{feed}.parquet"
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
 
 def _norm(v):
     if v is None:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import duck_for
-from helpers import assert_same_rows, rows_of_duck, rows_of_spark
+from helpers import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
 
 from fleetstats.plans import analysis, reports, warehouse
 from fleetstats.reference_sql import reference_sql

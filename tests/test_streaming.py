@@ -7,8 +7,7 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import duck_for
-from helpers import assert_matches_sql, assert_same_rows, rows_of_spark
+from helpers import assert_matches_sql, assert_same_rows, duck_for, rows_of_spark
 
 from fleetstats.operators.detail import alert_detail, metric_detail, request_detail
 from fleetstats.operators.metric_analysis import hourly_rollup
