@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetstats.schemas import FEED_SCHEMAS
@@ -34,6 +34,27 @@ def read_feed_stream(spark: SparkSession, path: str, name: str, max_files_per_tr
     return reader.parquet(path)
 
 
+class StreamJob:
+    """A streaming query ready to start, and how to read its current result.
+
+    ``run_until_caught_up`` processes everything available and stops (for
+    scheduled runs); ``start`` keeps the query running with a processing-time
+    trigger (for continuous operation). Both resume from the same checkpoint.
+    """
+
+    def __init__(self, writer: DataStreamWriter, checkpoint: str, result: Callable[[], DataFrame]):
+        self.writer = writer
+        self.checkpoint = checkpoint
+        self.result = result
+
+    def run_until_caught_up(self) -> DataFrame:
+        run_until_caught_up(self.writer, self.checkpoint)
+        return self.result()
+
+    def start(self, processing_time: str = "1 minute") -> StreamingQuery:
+        return self.writer.option("checkpointLocation", self.checkpoint).trigger(processingTime=processing_time).start()
+
+
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Run a streaming query over everything available now, then stop; progress is kept in ``checkpoint``."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -1,9 +1,11 @@
 """Streaming jobs: detail cleaning, hourly and daily summaries, hot-hour alerts, line landing, ticket state.
 
-Every job reads a feed as a stream, processes what is available, stops, and
-returns its current result as a DataFrame. Run again on the same source it
-resumes from its checkpoint: rows already processed are neither lost nor
-counted twice, and new files are picked up.
+Each ``*_job`` function builds a ``StreamJob``: ``start()`` keeps it running
+with a processing-time trigger, ``run_until_caught_up()`` processes what is
+available, stops and returns the current result. The ``stream_*`` functions
+do the latter for a source folder. Run again on the same source a job resumes
+from its checkpoint: rows already processed are neither lost nor counted
+twice, and new files are picked up.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from fleetstats.sources import shipped
 from fleetstats.sources.feeds import read_feed
 from fleetstats.streaming.common import (
     BatchLog,
+    StreamJob,
     StreamLocations,
     batch_writer,
     read_feed_stream,
@@ -52,12 +55,20 @@ def _stream(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
 # ---- metric detail: append-only, exactly once through the file sink ----------------------
 
 
-def metric_detail_stream(spark: SparkSession, source: DataFrame, where: StreamLocations) -> DataFrame:
-    """Clean arriving samples into an append-only detail table; returns the table."""
+def metric_detail_job(spark: SparkSession, source: DataFrame, where: StreamLocations) -> StreamJob:
+    """Clean arriving samples into an append-only detail table (Parquet file sink, exactly once)."""
     out = where.table("detail")
     writer = metric_detail(source).writeStream.format("parquet").option("path", out).outputMode("append")
-    run_until_caught_up(writer, where.checkpoint)
-    return spark.read.parquet(out).select(*METRIC_DETAIL_COLUMNS)
+
+    def result() -> DataFrame:
+        return spark.read.parquet(out).select(*METRIC_DETAIL_COLUMNS)
+
+    return StreamJob(writer, where.checkpoint, result)
+
+
+def metric_detail_stream(spark: SparkSession, source: DataFrame, where: StreamLocations) -> DataFrame:
+    """Run ``metric_detail_job`` over everything available, stop, and return its result."""
+    return metric_detail_job(spark, source, where).run_until_caught_up()
 
 
 def stream_metric_detail(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,17 +129,27 @@ def merge_hourly(partials: DataFrame) -> DataFrame:
     )
 
 
-def metric_hourly_stream(
+def metric_hourly_job(
     spark: SparkSession, source: DataFrame, where: StreamLocations, compact_every: int = COMPACT_EVERY
-) -> DataFrame:
+) -> StreamJob:
     log = BatchLog(spark, where.table("partials"), HOURLY_PARTIAL, merge_hourly_partials)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write_and_maybe_compact(_hourly_partials(metric_detail(batch)), batch_id, compact_every)
 
     writer = source.writeStream.foreachBatch(batch_writer(handle))
-    run_until_caught_up(writer, where.checkpoint)
-    return merge_hourly(log.read())
+
+    def result() -> DataFrame:
+        return merge_hourly(log.read())
+
+    return StreamJob(writer, where.checkpoint, result)
+
+
+def metric_hourly_stream(
+    spark: SparkSession, source: DataFrame, where: StreamLocations, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
+    """Run ``metric_hourly_job`` over everything available, stop, and return its result."""
+    return metric_hourly_job(spark, source, where, compact_every=compact_every).run_until_caught_up()
 
 
 def stream_metric_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,19 +175,30 @@ def merge_request_daily(partials: DataFrame) -> DataFrame:
     )
 
 
-def api_daily_stream(
+def api_daily_job(
     spark: SparkSession, source: DataFrame, where: StreamLocations, compact_every: int = COMPACT_EVERY
-) -> DataFrame:
+) -> StreamJob:
     log = BatchLog(spark, where.table("partials"), merge=merge_request_daily)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write_and_maybe_compact(_request_partials(request_detail(batch)), batch_id, compact_every)
 
-    run_until_caught_up(source.writeStream.foreachBatch(batch_writer(handle)), where.checkpoint)
-    partials = log.read()
-    if partials is None:
-        return request_detail(spark.createDataFrame([], source.schema)).transform(_request_partials)
-    return merge_request_daily(partials)
+    writer = source.writeStream.foreachBatch(batch_writer(handle))
+
+    def result() -> DataFrame:
+        partials = log.read()
+        if partials is None:
+            return request_detail(spark.createDataFrame([], source.schema)).transform(_request_partials)
+        return merge_request_daily(partials)
+
+    return StreamJob(writer, where.checkpoint, result)
+
+
+def api_daily_stream(
+    spark: SparkSession, source: DataFrame, where: StreamLocations, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
+    """Run ``api_daily_job`` over everything available, stop, and return its result."""
+    return api_daily_job(spark, source, where, compact_every=compact_every).run_until_caught_up()
 
 
 def stream_api_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,23 +247,38 @@ def merge_alert_daily(partials: DataFrame) -> DataFrame:
     )
 
 
-def alert_daily_stream(
+def alert_daily_job(
     spark: SparkSession,
     source: DataFrame,
     hosts: DataFrame,
     where: StreamLocations,
     compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
+) -> StreamJob:
     log = BatchLog(spark, where.table("partials"), merge=merge_alert_partials)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write_and_maybe_compact(_alert_partials(alert_detail(batch, hosts)), batch_id, compact_every)
 
-    run_until_caught_up(source.writeStream.foreachBatch(batch_writer(handle)), where.checkpoint)
-    partials = log.read()
-    if partials is None:
-        partials = _alert_partials(alert_detail(spark.createDataFrame([], source.schema), hosts))
-    return merge_alert_daily(partials)
+    writer = source.writeStream.foreachBatch(batch_writer(handle))
+
+    def result() -> DataFrame:
+        partials = log.read()
+        if partials is None:
+            partials = _alert_partials(alert_detail(spark.createDataFrame([], source.schema), hosts))
+        return merge_alert_daily(partials)
+
+    return StreamJob(writer, where.checkpoint, result)
+
+
+def alert_daily_stream(
+    spark: SparkSession,
+    source: DataFrame,
+    hosts: DataFrame,
+    where: StreamLocations,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
+    """Run ``alert_daily_job`` over everything available, stop, and return its result."""
+    return alert_daily_job(spark, source, hosts, where, compact_every=compact_every).run_until_caught_up()
 
 
 def stream_alert_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -267,14 +314,14 @@ def merge_cpu_hours(partials: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def cpu_hot_hours_stream(
+def cpu_hot_hours_job(
     spark: SparkSession,
     source: DataFrame,
     where: StreamLocations,
     metric: str = "cpu_pct",
     threshold: float = 90.0,
     compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
+) -> StreamJob:
     """Hours whose mean CPU reaches ``threshold``; each batch also appends the hours it made qualify to an alert log."""
     log = BatchLog(spark, where.table("partials"), merge=merge_cpu_partials)
     alerts = BatchLog(spark, where.table("alerts"))
@@ -286,11 +333,28 @@ def cpu_hot_hours_stream(
         current = log.read(before=batch_id + 1).join(touched, ["host_id", "ts_hour"], "left_semi")
         alerts.write(merge_cpu_hours(current, threshold), batch_id)
 
-    run_until_caught_up(source.writeStream.foreachBatch(batch_writer(handle)), where.checkpoint)
-    partials = log.read()
-    if partials is None:
-        partials = _cpu_partials(spark.createDataFrame([], source.schema), metric)
-    return merge_cpu_hours(partials, threshold)
+    writer = source.writeStream.foreachBatch(batch_writer(handle))
+
+    def result() -> DataFrame:
+        partials = log.read()
+        if partials is None:
+            partials = _cpu_partials(spark.createDataFrame([], source.schema), metric)
+        return merge_cpu_hours(partials, threshold)
+
+    return StreamJob(writer, where.checkpoint, result)
+
+
+def cpu_hot_hours_stream(
+    spark: SparkSession,
+    source: DataFrame,
+    where: StreamLocations,
+    metric: str = "cpu_pct",
+    threshold: float = 90.0,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
+    """Run ``cpu_hot_hours_job`` over everything available, stop, and return its result."""
+    job = cpu_hot_hours_job(spark, source, where, metric=metric, threshold=threshold, compact_every=compact_every)
+    return job.run_until_caught_up()
 
 
 def stream_cpu_hot_hours(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -301,9 +365,9 @@ def stream_cpu_hot_hours(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- shipped lines landed exactly once ------------------------------------------------------
 
 
-def land_lines_stream(
+def land_lines_job(
     spark: SparkSession, source: DataFrame, where: StreamLocations, compact_every: int = COMPACT_EVERY
-) -> DataFrame:
+) -> StreamJob:
     """Land each named line once, whenever it is redelivered; unparsed lines go to a quarantine log.
 
     Redeliveries are dropped by Structured Streaming's state store keyed by
@@ -321,13 +385,24 @@ def land_lines_stream(
         landed.write_and_maybe_compact(good, batch_id, compact_every)
         quarantine.write_and_maybe_compact(bad, batch_id, compact_every)
 
-    run_until_caught_up(lines.writeStream.outputMode("append").foreachBatch(batch_writer(handle)), where.checkpoint)
-    rows = landed.read()
-    if rows is None:
-        return shipped.parse_lines(shipped.with_identity(spark.createDataFrame([], source.schema))).select(
-            *shipped.PARSED_COLUMNS
-        )
-    return rows.select(*shipped.PARSED_COLUMNS)
+    writer = lines.writeStream.outputMode("append").foreachBatch(batch_writer(handle))
+
+    def result() -> DataFrame:
+        rows = landed.read()
+        if rows is None:
+            return shipped.parse_lines(shipped.with_identity(spark.createDataFrame([], source.schema))).select(
+                *shipped.PARSED_COLUMNS
+            )
+        return rows.select(*shipped.PARSED_COLUMNS)
+
+    return StreamJob(writer, where.checkpoint, result)
+
+
+def land_lines_stream(
+    spark: SparkSession, source: DataFrame, where: StreamLocations, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
+    """Run ``land_lines_job`` over everything available, stop, and return its result."""
+    return land_lines_job(spark, source, where, compact_every=compact_every).run_until_caught_up()
 
 
 def stream_land_shipped_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -338,7 +413,7 @@ def stream_land_shipped_lines(spark: SparkSession, source_dir: str) -> DataFrame
 # ---- ticket current state: one version of the state table per batch ----------------------
 
 
-def ticket_state_stream(spark: SparkSession, source: DataFrame, where: StreamLocations) -> DataFrame:
+def ticket_state_job(spark: SparkSession, source: DataFrame, where: StreamLocations) -> StreamJob:
     """Upsert each batch of ticket versions into a versioned current-state table (version = batch id)."""
     table = VersionedTable(spark, where.table("current_state"), STATE_PARTITION)
 
@@ -346,11 +421,20 @@ def ticket_state_stream(spark: SparkSession, source: DataFrame, where: StreamLoc
         versions = with_state_partition(batch.where(F.col("ticket_id").isNotNull()))
         table.upsert(versions, merge_state, version=batch_id)
 
-    run_until_caught_up(source.writeStream.foreachBatch(batch_writer(handle)), where.checkpoint)
-    state = table.read()
-    if state is None:
-        return current_state(spark.createDataFrame([], source.schema))
-    return state.select(*TICKET_COLUMNS)
+    writer = source.writeStream.foreachBatch(batch_writer(handle))
+
+    def result() -> DataFrame:
+        state = table.read()
+        if state is None:
+            return current_state(spark.createDataFrame([], source.schema))
+        return state.select(*TICKET_COLUMNS)
+
+    return StreamJob(writer, where.checkpoint, result)
+
+
+def ticket_state_stream(spark: SparkSession, source: DataFrame, where: StreamLocations) -> DataFrame:
+    """Run ``ticket_state_job`` over everything available, stop, and return its result."""
+    return ticket_state_job(spark, source, where).run_until_caught_up()
 
 
 def stream_ticket_current_state(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -172,3 +172,20 @@ def test_batch_log_reads_the_same_after_compaction(spark, scratch):
     assert sorted(tuple(r) for r in jobs.merge_request_daily(log.read(before=1)).collect()) == sorted(
         [("2026-01-01", "/a", 1, 10, 0, 0), ("2026-01-01", "/b", 2, 20, 1, 0)]
     )
+
+
+def test_a_running_job_picks_up_new_files(spark, scratch, sf_odd):
+    folder = os.path.join(scratch, "pieces-continuous")
+    paths = _pieces(f"{sf_odd}/metric_export.parquet", folder, 2)
+    where = StreamLocations(spark, folder, "continuous")
+    _release(paths, 1)
+    job = jobs.metric_hourly_job(spark, read_feed_stream(spark, folder, "metric_export", max_files_per_trigger=1), where)
+    query = job.start(processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        _release(paths, 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = rows_of_spark(hourly_rollup(metric_detail(spark.read.parquet(*paths))))
+    assert_same_rows(rows_of_spark(job.result()), want)
