@@ -3,6 +3,7 @@
 from fleetstats.functions.numeric import (
     count_if,
     exact_mean,
+    exact_mean_of_double,
     lenient_bigint,
     ratio_pct,
     round_half_up,
@@ -33,6 +34,7 @@ __all__ = [
     "day_of",
     "epoch_to_utc",
     "exact_mean",
+    "exact_mean_of_double",
     "hour_bucket",
     "iso_to_utc",
     "lenient_bigint",

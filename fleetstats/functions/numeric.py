@@ -52,6 +52,12 @@ def exact_mean(x: Column | str) -> Column:
     return F.try_divide(F.sum(c), F.count(c).cast("decimal(20,0)")).cast("double")
 
 
+def exact_mean_of_double(x: Column | str) -> Column:
+    """Mean of a double column of decimal readings, summed in decimal (10 places) so the order of rows does not matter."""
+    c = _col(x).cast("decimal(38,10)")
+    return F.try_divide(F.sum(c), F.count(c).cast("decimal(20,0)")).cast("double")
+
+
 def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """``numerator / denominator`` as a double; NULL when the denominator is 0 or NULL."""
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))

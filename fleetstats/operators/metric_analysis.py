@@ -71,37 +71,55 @@ def monthly_percentile(detail: DataFrame, quantile: float = 0.95) -> DataFrame:
     merges those counts before the shuffle; readings have two decimals, so the
     state per group stays small however many samples a host sends.
     """
+    # Readings have 2 places and the interpolation fraction has 2 places, so the
+    # exact percentile has at most 4; rounding at 6 only removes float noise.
     return detail.groupBy(
         month_of(F.col("ts_hour")).alias("stat_month"), F.col("host_id"), F.col("metric_name")
     ).agg(
         F.count(F.lit(1)).alias("sample_cnt"),
-        F.percentile(F.col("metric_value").cast("double"), F.lit(quantile)).cast("double").alias("p95_value"),
+        F.round(F.percentile(F.col("metric_value").cast("double"), F.lit(quantile)), 6).alias("p95_value"),
     )
 
 
-def outlier_samples(detail: DataFrame, sigmas: float = 3.0) -> DataFrame:
+def outlier_samples(detail: DataFrame, sigmas: int = 3) -> DataFrame:
     """Samples more than ``sigmas`` population standard deviations from their local-day group mean.
 
-    Group statistics are aggregated first (one row per day, host and metric)
-    and joined back on the group key; a busy host's day is never gathered into
-    one window partition.
+    Group sums are aggregated first (one row per day, host and metric) and
+    joined back on the group key; a busy host's day is never gathered into
+    one window partition. The test ``|x - mean| > k * std`` is decided exactly
+    in decimal arithmetic as ``(n*x - sum)^2 > k^2 * (n*sumsq - sum^2)``, so a
+    sample lying exactly ``k`` deviations out is never misjudged by rounding.
     """
     keyed = detail.withColumn("_date", F.col("ts_hour").cast("date"))
+    v = F.col("metric_value")
     stats = keyed.groupBy("_date", "host_id", "metric_name").agg(
-        exact_mean("metric_value").alias("day_mean"),
-        F.stddev_pop(F.col("metric_value").cast("double")).alias("day_std"),
+        F.count(F.lit(1)).cast("decimal(20,0)").alias("_n"),
+        F.sum(v).alias("_sum"),
+        F.sum(v * v).alias("_sumsq"),
     )
-    joined = keyed.join(stats.where(F.col("day_std") > 0), ["_date", "host_id", "metric_name"], "inner")
-    value = F.col("metric_value").cast("double")
-    deviation = value - F.col("day_mean")
-    return joined.where(F.abs(deviation) > F.lit(sigmas) * F.col("day_std")).select(
+    spread = F.col("_n") * F.col("_sumsq") - F.col("_sum") * F.col("_sum")
+    stats = stats.select(
+        "_date",
+        "host_id",
+        "metric_name",
+        "_n",
+        "_sum",
+        spread.alias("_spread"),
+        F.try_divide(F.col("_sum"), F.col("_n")).cast("double").alias("day_mean"),
+        F.sqrt(F.try_divide(spread.cast("double"), (F.col("_n") * F.col("_n")).cast("double"))).alias("day_std"),
+    ).where(F.col("_spread") > 0)
+    joined = keyed.join(stats, ["_date", "host_id", "metric_name"], "inner")
+    scaled_dev = F.col("_n") * v - F.col("_sum")
+    outlier = scaled_dev * scaled_dev > F.lit(sigmas * sigmas).cast("decimal(10,0)") * F.col("_spread")
+    value = v.cast("double")
+    return joined.where(outlier).select(
         "host_id",
         "metric_name",
         "ts_beijing",
         value.alias("metric_value"),
         "day_mean",
         "day_std",
-        (deviation / F.col("day_std")).alias("z_score"),
+        ((value - F.col("day_mean")) / F.col("day_std")).alias("z_score"),
     )
 
 

@@ -64,14 +64,14 @@ def datacenter_daily_overview(
     per_host_day = (
         samples.where((F.col("itemid") == metric) & F.col("value").isNotNull())
         .groupBy(local_time("clock_utc", offset_hours).cast("date").alias("stat_date"), F.col("hostid").alias("_h"))
-        .agg(F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum(F.col("value").cast("decimal(38,10)")).alias("_sum"), F.count(F.lit(1)).alias("_n"))
     )
     cpu = (
         per_host_day.join(placement, F.col("_h") == F.col("host_id"), "left")
         .groupBy("stat_date", "datacenter")
         .agg(
             F.count_distinct("_h").cast("bigint").alias("host_cnt"),
-            (F.sum("_sum") / F.sum("_n")).alias("avg_cpu"),
+            F.try_divide(F.sum("_sum"), F.sum("_n").cast("decimal(20,0)")).cast("double").alias("avg_cpu"),
         )
     )
     per_ticket = (

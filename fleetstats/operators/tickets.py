@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetstats.functions import LOCAL_OFFSET_HOURS, hour_bucket, local_time, round_half_up
+from fleetstats.functions import LOCAL_OFFSET_HOURS, exact_mean_of_double, hour_bucket, local_time, round_half_up
 
 TICKET_COLUMNS = [
     "ticket_id",
@@ -235,6 +235,6 @@ def metric_context(versions: DataFrame, samples: DataFrame, metric: str = "cpu_p
     matched = probes.join(s, cond, "left")
     return matched.groupBy("ticket_id", "host_id", "created_at_utc").agg(
         F.count("_value").alias("cpu_sample_cnt"),
-        F.avg("_value").alias("cpu_avg"),
+        exact_mean_of_double("_value").alias("cpu_avg"),
         F.max("_value").alias("cpu_max"),
     )

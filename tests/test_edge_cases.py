@@ -238,3 +238,16 @@ def test_stored_tables_can_be_queried_with_sql(spark, sf_small):
     assert len(names) == 14
     top = spark.sql("SELECT COUNT(*) AS n FROM ads_top_cpu_host_monthly").first().n
     assert top == wh.read("ads_top_cpu_host_monthly").count() > 0
+
+
+def test_outliers_at_exactly_three_deviations_are_not_flagged(spark):
+    from fleetstats.operators.metric_analysis import outlier_samples
+
+    def day(values, host):
+        return [(host, "cpu_pct", T(2026, 1, 1, 1, i), v) for i, v in enumerate(values)]
+
+    # 0 nine times and 11: mean 1.1, deviation 9.9 = 3 * 3.3 exactly -> not an outlier.
+    # 0 nineteen times and 10: mean 0.5, deviation 9.5 > 3 * 2.18 -> an outlier.
+    rows = day([0.0] * 9 + [11.0], "H1") + day([0.0] * 19 + [10.0], "H2")
+    out = outlier_samples(metric_detail(metrics(spark, rows))).collect()
+    assert [(r.host_id, r.metric_value) for r in out] == [("H2", 10.0)]
