@@ -53,15 +53,17 @@ def top_n_per_group(df: DataFrame, group: list[str], order: list, n: int) -> Dat
 def top_hosts_monthly(daily: DataFrame, metric: str = "cpu_pct", n: int = 10) -> DataFrame:
     """The ``n`` hosts of each month with the highest unweighted mean of daily means, with their peak.
 
-    Ranking uses the exact mean; ties go to the lower host id. The mean is
-    reported rounded to 2 places and the peak as a double.
+    Ranking uses the mean; ties go to the lower host id. The mean is taken
+    to 9 places for ranking, so hosts whose means are equal are not split by
+    floating-point noise in the order rows were summed. It is reported
+    rounded to 2 places and the peak as a double.
     """
     monthly = (
         daily.where(F.col("metric_name") == metric)
         .groupBy(month_of(F.col("stat_date")).alias("stat_month"), F.col("host_id"))
         .agg(F.avg("avg_value").alias("_mean"), F.max("max_value").alias("_peak"))
     )
-    top = top_n_per_group(monthly, ["stat_month"], [F.desc("_mean"), F.asc("host_id")], n)
+    top = top_n_per_group(monthly, ["stat_month"], [F.round("_mean", 9).desc(), F.asc("host_id")], n)
     return top.select(
         "stat_month",
         "host_id",
