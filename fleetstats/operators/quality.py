@@ -158,8 +158,9 @@ def orphan_hosts(hosts: DataFrame, metrics: DataFrame, tickets: DataFrame) -> Da
 
 def stale_hosts(hosts: DataFrame, metrics: DataFrame, quiet_days: int = 3) -> DataFrame:
     """Inventory hosts with no samples, or whose last sample is more than ``quiet_days`` before the feed's end."""
-    feed_end = metrics.agg(F.max("clock_utc")).scalar()
     last_seen = metrics.groupBy(F.col("hostid").alias("_host")).agg(F.max("clock_utc").alias("last_seen"))
+    # The feed's end is the latest of the per-host maxima: no second scan of the samples.
+    feed_end = last_seen.agg(F.max("last_seen")).scalar()
     inventory = hosts.where(F.col("host_id").isNotNull()).select("host_id").distinct()
     joined = inventory.join(last_seen, F.col("host_id") == F.col("_host"), "left")
     cutoff = F.timestamp_add("DAY", F.lit(-quiet_days), feed_end)

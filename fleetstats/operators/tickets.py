@@ -116,8 +116,9 @@ def backlog_daily(versions: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -
         F.min(
             F.when(F.col("status") == "resolved", local_time("updated_at_utc", offset_hours).cast("date"))
         ).alias("close_date"),
+        F.max(local_time("updated_at_utc", offset_hours).cast("date")).alias("_last_update"),
     )
-    last_day = with_id.agg(F.max(local_time("updated_at_utc", offset_hours).cast("date"))).scalar()
+    last_day = per_ticket.agg(F.max("_last_update")).scalar()
     tickets = per_ticket.join(current, "ticket_id")
     changes = tickets.select("severity", F.col("open_date").alias("day"), F.lit(1).alias("delta")).unionByName(
         tickets.where(F.col("close_date").isNotNull()).select(

@@ -43,10 +43,18 @@ def status_breakdown(raw: DataFrame) -> DataFrame:
 
 
 def hourly_profile(detail: DataFrame) -> DataFrame:
-    """Traffic by local hour of day: requests, mean per day over all days of the log, and server-error share."""
-    days = detail.agg(F.count_distinct("log_date")).scalar()
-    per_hour = detail.groupBy(F.hour("ts_beijing").alias("hour_of_day")).agg(
-        F.count(F.lit(1)).alias("req_cnt"), count_if(F.col("status") >= 500).alias("_err")
+    """Traffic by local hour of day: requests, mean per day over all days of the log, and server-error share.
+
+    Requests are first counted per (hour of day, day), a table of at most 24
+    rows per day; the number of days and the hourly totals both come from it,
+    so the log is scanned once.
+    """
+    per_hour_day = detail.groupBy(F.hour("ts_beijing").alias("hour_of_day"), F.col("log_date")).agg(
+        F.count(F.lit(1)).alias("_req"), count_if(F.col("status") >= 500).alias("_err")
+    )
+    days = per_hour_day.agg(F.count_distinct("log_date")).scalar()
+    per_hour = per_hour_day.groupBy("hour_of_day").agg(
+        F.sum("_req").cast("bigint").alias("req_cnt"), F.sum("_err").alias("_err")
     )
     return per_hour.select(
         F.col("hour_of_day").cast("int").alias("hour_of_day"),
