@@ -239,3 +239,52 @@ def metric_context(versions: DataFrame, samples: DataFrame, metric: str = "cpu_p
         exact_mean_of_double("_value").alias("cpu_avg"),
         F.max("_value").alias("cpu_max"),
     )
+
+
+def flapping_alerts(versions: DataFrame, window_minutes: int = 60) -> DataFrame:
+    """Per host and alert type: tickets, and tickets raised again soon after an earlier one was resolved.
+
+    A ticket is resolved at the earliest ``updated_at_utc`` of its resolved
+    versions. Ticket B "flaps" when an earlier-resolved ticket A of the same
+    host and alert type was resolved in ``[B.created - window, B.created]``.
+    The range condition is joined on (host, type, hour bucket): each resolution
+    is offered to the hour buckets its window reaches, so work per key is one
+    host-hour of tickets.
+    """
+    with_id = versions.where(F.col("ticket_id").isNotNull() & F.col("host_id").isNotNull())
+    per_ticket = with_id.groupBy("ticket_id", "host_id", "alert_type").agg(
+        F.min("created_at_utc").alias("created"),
+        F.min(F.when(F.col("status") == "resolved", F.col("updated_at_utc"))).alias("resolved"),
+    )
+    resolved = per_ticket.where(F.col("resolved").isNotNull()).select(
+        F.col("ticket_id").alias("_prev_id"),
+        F.col("host_id").alias("_host"),
+        F.col("alert_type").alias("_type"),
+        F.col("resolved").alias("_resolved"),
+        F.explode(
+            F.sequence(
+                hour_bucket(F.col("resolved")),
+                hour_bucket(F.timestamp_add("MINUTE", F.lit(window_minutes), F.col("resolved"))),
+                F.expr("INTERVAL 1 HOUR"),
+            )
+        ).alias("_hour"),
+    )
+    probes = per_ticket.withColumn("_hour", hour_bucket(F.col("created")))
+    cond = (
+        (F.col("host_id") == F.col("_host"))
+        & F.col("alert_type").eqNullSafe(F.col("_type"))
+        & (F.col("_hour") == F.col("_hour_r"))
+        & (F.col("_prev_id") != F.col("ticket_id"))
+        & (F.col("_resolved") <= F.col("created"))
+        & (F.col("_resolved") >= F.timestamp_add("MINUTE", F.lit(-window_minutes), F.col("created")))
+    )
+    flaps = (
+        probes.join(resolved.withColumnRenamed("_hour", "_hour_r"), cond, "left_semi")
+        .select("ticket_id", "host_id", "alert_type")
+        .withColumn("_flap", F.lit(1))
+    )
+    marked = per_ticket.join(flaps, ["ticket_id", "host_id", "alert_type"], "left")
+    return marked.groupBy("host_id", "alert_type").agg(
+        F.count(F.lit(1)).alias("ticket_cnt"),
+        F.coalesce(F.sum("_flap"), F.lit(0)).cast("bigint").alias("flap_cnt"),
+    )

@@ -311,6 +311,10 @@ def alert_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
     return tickets.incidents(_feed(spark, source_dir, "alert_ticket"))
 
 
+def alert_flapping_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tickets.flapping_alerts(_feed(spark, source_dir, "alert_ticket"))
+
+
 def ticket_metric_context(spark: SparkSession, source_dir: str) -> DataFrame:
     return tickets.metric_context(_feed(spark, source_dir, "alert_ticket"), _feed(spark, source_dir, "metric_export"))
 
