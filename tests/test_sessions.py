@@ -65,3 +65,22 @@ def test_random_tickets(spark):
         minutes = rng.choice([rng.randint(0, 3000), rng.randint(0, 60) * 15, 30 * rng.randint(0, 100)])
         tickets.append((f"T{i:04d}", host, start + dt.timedelta(minutes=minutes, seconds=rng.choice([0, 0, 1]))))
     assert run(spark, tickets) == loop_incidents(tickets)
+
+
+def test_flapping_alerts_window_edges(spark):
+    from fleetstats.operators.tickets import flapping_alerts
+
+    def v(tid, host, kind, created, updated, status):
+        return (tid, created, updated, host, kind, "P1", status, None)
+
+    rows = [
+        v("A", "H1", "cpu_high", T(2026, 1, 1, 9, 0), T(2026, 1, 1, 9, 0), "pending"),
+        v("A", "H1", "cpu_high", T(2026, 1, 1, 9, 0), T(2026, 1, 1, 10, 50), "resolved"),
+        v("B", "H1", "cpu_high", T(2026, 1, 1, 11, 40), T(2026, 1, 1, 11, 40), "pending"),  # 50 min later, next hour
+        v("C", "H1", "cpu_high", T(2026, 1, 1, 11, 51), T(2026, 1, 1, 11, 51), "pending"),  # 61 min later
+        v("D", "H1", "disk_full", T(2026, 1, 1, 11, 0), T(2026, 1, 1, 11, 0), "pending"),  # other type
+        v("E", "H2", "cpu_high", T(2026, 1, 1, 11, 0), T(2026, 1, 1, 11, 0), "pending"),  # other host
+    ]
+    df = spark.createDataFrame(rows, ALERT_TICKET)
+    got = sorted(tuple(r) for r in flapping_alerts(df).collect())
+    assert got == [("H1", "cpu_high", 3, 1), ("H1", "disk_full", 1, 0), ("H2", "cpu_high", 1, 0)]
