@@ -14,6 +14,7 @@ adds a partial to its group, however late it arrives.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -70,10 +71,23 @@ class StreamLocations:
     def __init__(self, spark: SparkSession, source: str, job: str):
         self.store = Warehouse.for_source(spark, source, "streams")
         self.job = job
-        # The checkpoint records what has been written to the outputs, so it is
-        # named after the output folder: new outputs always start a new checkpoint.
+        # The checkpoint records what has been written to the outputs, so it
+        # belongs to one generation of them: a token stored beside the outputs
+        # names the checkpoint, and outputs that were removed (no token) start
+        # a new generation with a fresh checkpoint instead of resuming one
+        # whose writes are gone.
         owner = source_slug(self.store.root)
-        self.checkpoint = f"{checkpoint_base(spark).rstrip('/')}/fleetstats/{owner}/{job}"
+        token = self._generation(spark)
+        self.checkpoint = f"{checkpoint_base(spark).rstrip('/')}/fleetstats/{owner}/{job}/{token}"
+
+    def _generation(self, spark: SparkSession) -> str:
+        marker = self.store.path(f"{self.job}__generation")
+        try:
+            return spark.read.text(marker).first()[0]
+        except AnalysisException:
+            token = uuid.uuid4().hex
+            spark.createDataFrame([(token,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+            return spark.read.text(marker).first()[0]
 
     def table(self, name: str) -> str:
         return self.store.path(f"{self.job}__{name}")

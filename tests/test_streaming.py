@@ -189,3 +189,20 @@ def test_a_running_job_picks_up_new_files(spark, scratch, sf_odd):
         query.stop()
     want = rows_of_spark(hourly_rollup(metric_detail(spark.read.parquet(*paths))))
     assert_same_rows(rows_of_spark(job.result()), want)
+
+
+def test_removed_outputs_start_a_fresh_checkpoint(spark, scratch, sf_odd):
+    import shutil
+
+    folder = os.path.join(scratch, "pieces-generation")
+    paths = _pieces(f"{sf_odd}/access_log.parquet", folder, 2)
+    _release(paths, 2)
+    first = StreamLocations(spark, folder, "generation")
+    jobs.api_daily_stream(spark, read_feed_stream(spark, folder, "access_log"), first)
+    # The outputs are removed (as an operator might) while the checkpoint folder stays.
+    shutil.rmtree(first.store.root.removeprefix("file:"))
+    second = StreamLocations(spark, folder, "generation")
+    assert second.checkpoint != first.checkpoint
+    got = jobs.api_daily_stream(spark, read_feed_stream(spark, folder, "access_log"), second)
+    want = request_daily(request_detail(spark.read.parquet(*paths)))
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
