@@ -64,14 +64,17 @@ def masked_metric_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dedupe_metric_samples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One sample per host, metric and time; a value beats NULL and the largest value wins."""
     return governance.deduplicate_samples(_feed(spark, source_dir, "metric_export"))
 
 
 def normalize_metric_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Samples renamed, unit-labelled and scaled by the rule table, with a valid-range flag."""
     return governance.normalize_units(_feed(spark, source_dir, "metric_export"), _feed(spark, source_dir, "metric_rules"))
 
 
 def access_log_to_utc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Access-log rows with their mixed-offset times normalised to one UTC column; every row kept."""
     return governance.requests_to_utc(_feed(spark, source_dir, "access_log"))
 
 
@@ -89,6 +92,7 @@ def rewrite_metric_date(spark: SparkSession, source_dir: str, new_samples: DataF
 
 
 def export_parquet_files(spark: SparkSession, source_dir: str, max_rows: int = EXPORT_MAX_ROWS) -> DataFrame:
+    """Metric detail exported as a Parquet folder whose files hold at most ``max_rows`` rows each."""
     return _store(spark, source_dir).export_files(_metric_detail(spark, source_dir), "export_host_metric_dtl", max_rows)
 
 
@@ -154,15 +158,18 @@ def land_feeds_inferred(spark: SparkSession, csv_paths: Mapping[str, str], store
 
 
 def feed_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data-quality problems per feed and check (NULLs, ranges, unknown hosts, repeats), with row totals."""
     feeds = [_feed(spark, source_dir, n) for n in ("host_meta", "metric_export", "access_log", "alert_ticket")]
     return quality.feed_quality(*feeds)
 
 
 def host_inventory_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hosts listed more than once in the inventory with differing rows, and their datacenters."""
     return quality.inventory_conflicts(_feed(spark, source_dir, "host_meta"))
 
 
 def orphan_feed_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Host ids used by metric samples or tickets but missing from the inventory, with counts and first/last time."""
     return quality.orphan_hosts(
         _feed(spark, source_dir, "host_meta"),
         _feed(spark, source_dir, "metric_export"),
@@ -171,6 +178,7 @@ def orphan_feed_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stale_inventory_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inventory hosts that never reported or went silent more than three days before the feed's end."""
     return quality.stale_hosts(_feed(spark, source_dir, "host_meta"), _feed(spark, source_dir, "metric_export"))
 
 
@@ -202,46 +210,57 @@ def shipping_lag_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def metric_hourly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Metric detail downsampled to one row per local hour, host and metric."""
     return metric_analysis.hourly_rollup(_metric_detail(spark, source_dir))
 
 
 def metric_missing_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Local days with unsampled hours per host and standard metric, between each series' first and last day."""
     return metric_analysis.missing_hours(_metric_detail(spark, source_dir))
 
 
 def metric_monthly_p95(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact monthly 95th percentile per host and metric over all samples."""
     return metric_analysis.monthly_percentile(_metric_detail(spark, source_dir))
 
 
 def metric_outlier_samples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Samples more than three standard deviations from their host, metric and local-day mean."""
     return metric_analysis.outlier_samples(_metric_detail(spark, source_dir))
 
 
 def metric_day_over_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each daily metric mean beside the previous calendar day's, with the change in percent."""
     return metric_analysis.day_over_day(_metric_daily(spark, source_dir))
 
 
 def rolling_7d_cpu(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven-day rolling mean of each host's daily CPU mean (missing days skipped)."""
     return metric_analysis.rolling_mean(_metric_daily(spark, source_dir))
 
 
 def cpu_busy_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of at least two consecutive local days with a host's mean CPU at 80 or more."""
     return metric_analysis.busy_streaks(_metric_daily(spark, source_dir))
 
 
 def cpu_ewma_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly CPU per host against an exponentially weighted baseline, flagging sharp deviations."""
     return metric_analysis.ewma_baseline(metric_analysis.hourly_rollup(_metric_detail(spark, source_dir)))
 
 
 def approx_metric_quantiles_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate monthly median, 95th and 99th percentiles per host and metric."""
     return metric_analysis.approx_monthly_quantiles(_metric_detail(spark, source_dir))
 
 
 def host_health_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CPU, memory and disk daily means side by side per local day and host, flagging hot days."""
     return metric_analysis.host_health_daily(_metric_daily(spark, source_dir))
 
 
 def rule_violations_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per local day, host and metric: samples checked against a unit rule and those outside its range."""
     normalized = governance.normalize_units(
         _feed(spark, source_dir, "metric_export"), _feed(spark, source_dir, "metric_rules")
     )
@@ -258,30 +277,37 @@ def source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_clients_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten client addresses with the most requests on each local day, with their bytes."""
     return traffic.top_clients_daily(_request_detail(spark, source_dir))
 
 
 def url_status_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests per URL by status class over the whole log."""
     return traffic.status_breakdown(_feed(spark, source_dir, "access_log"))
 
 
 def hourly_traffic_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Traffic by local hour of day: requests, mean per day and server-error share."""
     return traffic.hourly_profile(_request_detail(spark, source_dir))
 
 
 def api_error_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """API days whose server-error rate jumps well above the URL's own rate over the previous week."""
     return traffic.error_spikes(request_daily(_request_detail(spark, source_dir)))
 
 
 def api_monthly_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly availability per API URL, weighted by requests."""
     return traffic.monthly_api_availability(_request_detail(spark, source_dir))
 
 
 def approx_daily_distinct_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact requests and approximate distinct clients per local day and URL."""
     return traffic.approx_distinct_clients(_request_detail(spark, source_dir))
 
 
 def approx_heavy_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per local day, the URLs carrying at least one percent of requests, found with bounded error."""
     return traffic.heavy_urls(_request_detail(spark, source_dir))
 
 
@@ -296,26 +322,32 @@ def ticket_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ticket_mttr_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recovery time of resolved tickets per alert type and severity, each ticket once."""
     return tickets.mttr_by_type(tickets.current_state(_feed(spark, source_dir, "alert_ticket")))
 
 
 def ticket_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often tickets move between statuses from one version to the next."""
     return tickets.status_transitions(_feed(spark, source_dir, "alert_ticket"))
 
 
 def ticket_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open tickets at the end of each local day, per severity."""
     return tickets.backlog_daily(_feed(spark, source_dir, "alert_ticket"))
 
 
 def alert_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each host's tickets grouped into incidents separated by gaps of more than 30 minutes."""
     return tickets.incidents(_feed(spark, source_dir, "alert_ticket"))
 
 
 def alert_flapping_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per host and alert type, tickets raised within an hour after another one was resolved."""
     return tickets.flapping_alerts(_feed(spark, source_dir, "alert_ticket"))
 
 
 def ticket_metric_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each ticket, the host's CPU samples in the hour before it was raised."""
     return tickets.metric_context(_feed(spark, source_dir, "alert_ticket"), _feed(spark, source_dir, "metric_export"))
 
 
@@ -323,11 +355,13 @@ def ticket_metric_context(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def host_monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per host and month: CPU load, fully available days and alert counts in one row."""
     alerts = alert_detail(_feed(spark, source_dir, "alert_ticket"), _feed(spark, source_dir, "host_meta"))
     return scorecards.host_monthly_scorecard(_metric_daily(spark, source_dir), alerts)
 
 
 def datacenter_daily_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per local day and datacenter: hosts reporting CPU, their mean sample and tickets raised."""
     return scorecards.datacenter_daily_overview(
         _feed(spark, source_dir, "host_meta"),
         _feed(spark, source_dir, "metric_export"),
@@ -339,17 +373,21 @@ def datacenter_daily_overview(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def host_load_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hosts clustered into four load profiles from their mean CPU, memory and disk use."""
     return models.kmeans_fixed_seeds(models.host_load_features(_metric_daily(spark, source_dir)))
 
 
 def disk_fill_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per host, a straight-line fit of daily disk use and the day it reaches 95 percent."""
     return models.disk_fill_forecast(_metric_daily(spark, source_dir))
 
 
 def ticket_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recovery minutes predicted for open tickets by a model trained on resolved ones."""
     current = tickets.current_state(_feed(spark, source_dir, "alert_ticket"))
     return models.predict_open_durations(current, _feed(spark, source_dir, "host_meta"))
 
 
 def cpu_load_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each host's hourly CPU forecast for the day after its last observed day."""
     return models.cpu_profile_forecast(metric_analysis.hourly_rollup(_metric_detail(spark, source_dir)))

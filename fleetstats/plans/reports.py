@@ -20,20 +20,24 @@ DEFAULT_TREND_HOST = "H0000007"
 
 
 def report_alert_overview(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The ten newest monthly datacenter alert rows, busiest first within a month."""
     return alert_overview(derive_from_feeds(spark, source_dir, "ads_alert_monthly_summary"), n)
 
 
 def report_top_cpu(
     spark: SparkSession, source_dir: str, month: str = DEFAULT_REPORT_MONTH, n: int = 10
 ) -> DataFrame:
+    """The top CPU hosts of one month, highest mean first."""
     return top_hosts(derive_from_feeds(spark, source_dir, "ads_top_cpu_host_monthly"), month, n)
 
 
 def report_host_trend(spark: SparkSession, source_dir: str, host_id: str = DEFAULT_TREND_HOST) -> DataFrame:
+    """One host's daily availability over the whole period, oldest day first."""
     return host_trend(derive_from_feeds(spark, source_dir, "ads_host_availability"), host_id)
 
 
 def report_api_availability(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The ten busiest daily API rows with server errors and availability (the date is not shown)."""
     return busiest_apis(derive_from_feeds(spark, source_dir, "ads_api_availability"), n)
 
 
@@ -56,6 +60,7 @@ def top_cpu_hosts_from_raw(spark: SparkSession, source_dir: str, n: int = 10) ->
 
 
 def host_sample_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily host availability as the share of CPU samples below 80."""
     detail = metric_detail(read_feed(spark, source_dir, "metric_export"))
     return sample_availability(detail)
 

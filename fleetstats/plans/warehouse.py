@@ -131,6 +131,7 @@ def build(wh: Warehouse, feeds: dict[str, DataFrame] | None = None, from_layer:
 
 
 def read_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The four warehouse feeds of a source folder, read with their declared schemas."""
     return {feed: read_feed(spark, source_dir, feed) for feed in RAW_TABLES}
 
 
@@ -170,18 +171,22 @@ def land_table(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
 
 
 def land_host_meta(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The host inventory landed unchanged as ``ods_host_meta``, created only when absent."""
     return land_table(spark, source_dir, "host_meta")
 
 
 def land_metric_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Metric samples landed unchanged as ``ods_zabbix_metric``, created only when absent."""
     return land_table(spark, source_dir, "metric_export")
 
 
 def land_access_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Access-log fields landed unchanged (time and bytes as text) as ``ods_nginx_log``, created only when absent."""
     return land_table(spark, source_dir, "access_log")
 
 
 def land_alert_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ticket versions landed unchanged as ``ods_alert_ticket``, created only when absent."""
     return land_table(spark, source_dir, "alert_ticket")
 
 
@@ -192,42 +197,52 @@ def refresh_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def metric_detail_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The metric detail table ``dwd_host_metric_dtl``, rebuilt from the feed."""
     return store_table(spark, source_dir, "dwd_host_metric_dtl")
 
 
 def alert_detail_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The alert detail table ``dwd_alert_dtl``, rebuilt from the feeds."""
     return store_table(spark, source_dir, "dwd_alert_dtl")
 
 
 def request_detail_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The request detail table ``dwd_nginx_log_dtl``, rebuilt from the feed."""
     return store_table(spark, source_dir, "dwd_nginx_log_dtl")
 
 
 def metric_daily_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily metric summary ``dws_host_metric_daily``, rebuilt from the feed."""
     return store_table(spark, source_dir, "dws_host_metric_daily")
 
 
 def alert_daily_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily alert summary ``dws_alert_daily``, rebuilt from the feeds."""
     return store_table(spark, source_dir, "dws_alert_daily")
 
 
 def request_daily_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily request summary ``dws_nginx_daily``, rebuilt from the feed."""
     return store_table(spark, source_dir, "dws_nginx_daily")
 
 
 def host_availability_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily host availability ``ads_host_availability``, rebuilt from the feed."""
     return store_table(spark, source_dir, "ads_host_availability")
 
 
 def top_cpu_hosts_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten busiest CPU hosts per month ``ads_top_cpu_host_monthly``, rebuilt from the feed."""
     return store_table(spark, source_dir, "ads_top_cpu_host_monthly")
 
 
 def alert_monthly_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly alert overview ``ads_alert_monthly_summary``, rebuilt from the feeds."""
     return store_table(spark, source_dir, "ads_alert_monthly_summary")
 
 
 def api_availability_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily API availability ``ads_api_availability``, rebuilt from the feed."""
     return store_table(spark, source_dir, "ads_api_availability")
 
 

@@ -72,6 +72,7 @@ def metric_detail_stream(spark: SparkSession, source: DataFrame, where: StreamLo
 
 
 def stream_metric_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arriving metric samples cleaned into an append-only detail table."""
     where = StreamLocations(spark, source_dir, "metric_detail")
     return metric_detail_stream(spark, _stream(spark, source_dir, "metric_export"), where)
 
@@ -132,6 +133,7 @@ def merge_hourly(partials: DataFrame) -> DataFrame:
 def metric_hourly_job(
     spark: SparkSession, source: DataFrame, where: StreamLocations, compact_every: int = COMPACT_EVERY
 ) -> StreamJob:
+    """Hourly summaries from arriving samples: each batch logs mergeable partials per hour, host and metric."""
     log = BatchLog(spark, where.table("partials"), HOURLY_PARTIAL, merge_hourly_partials)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -153,6 +155,7 @@ def metric_hourly_stream(
 
 
 def stream_metric_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly host metric summaries kept up to date from arriving samples, late ones included."""
     where = StreamLocations(spark, source_dir, "metric_hourly")
     return metric_hourly_stream(spark, _stream(spark, source_dir, "metric_export"), where)
 
@@ -170,6 +173,7 @@ def _request_partials(detail: DataFrame) -> DataFrame:
 
 
 def merge_request_daily(partials: DataFrame) -> DataFrame:
+    """Request partials of any number of batches folded into one row per day and URL (same schema)."""
     return partials.groupBy("log_date", "url").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("req_cnt", "total_bytes", "err5xx_cnt", "err404_cnt")]
     )
@@ -178,6 +182,7 @@ def merge_request_daily(partials: DataFrame) -> DataFrame:
 def api_daily_job(
     spark: SparkSession, source: DataFrame, where: StreamLocations, compact_every: int = COMPACT_EVERY
 ) -> StreamJob:
+    """Daily request counts per URL from arriving rows: each batch logs partial counts per day and URL."""
     log = BatchLog(spark, where.table("partials"), merge=merge_request_daily)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -202,6 +207,7 @@ def api_daily_stream(
 
 
 def stream_api_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily request, byte and error counts per URL kept up to date from arriving access-log rows."""
     where = StreamLocations(spark, source_dir, "api_daily")
     return api_daily_stream(spark, _stream(spark, source_dir, "access_log"), where)
 
@@ -227,6 +233,7 @@ def merge_alert_partials(partials: DataFrame) -> DataFrame:
 
 
 def merge_alert_daily(partials: DataFrame) -> DataFrame:
+    """Alert partials combined into the daily alert summary (counts, durations, distinct hosts)."""
     merged = partials.groupBy("alert_date", "datacenter", "biz_line", "severity").agg(
         F.sum("alert_cnt").cast("bigint").alias("alert_cnt"),
         F.sum("duration_sum").cast("bigint").alias("total_duration_min"),
@@ -254,6 +261,7 @@ def alert_daily_job(
     where: StreamLocations,
     compact_every: int = COMPACT_EVERY,
 ) -> StreamJob:
+    """Daily alert counts from arriving tickets joined to the inventory: each batch logs partials."""
     log = BatchLog(spark, where.table("partials"), merge=merge_alert_partials)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -282,6 +290,7 @@ def alert_daily_stream(
 
 
 def stream_alert_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily alert counts per datacenter, business line and severity from arriving tickets."""
     where = StreamLocations(spark, source_dir, "alert_daily_counts")
     hosts = read_feed(spark, source_dir, "host_meta")
     return alert_daily_stream(spark, _stream(spark, source_dir, "alert_ticket"), hosts, where)
@@ -298,6 +307,7 @@ def _cpu_partials(samples: DataFrame, metric: str) -> DataFrame:
 
 
 def merge_cpu_partials(partials: DataFrame) -> DataFrame:
+    """CPU partials of many batches folded into one partial per host and hour (same schema)."""
     return partials.groupBy("host_id", "ts_hour").agg(
         F.sum("sample_cnt").cast("bigint").alias("sample_cnt"),
         F.sum("value_sum").cast("decimal(16,2)").alias("value_sum"),
@@ -305,6 +315,7 @@ def merge_cpu_partials(partials: DataFrame) -> DataFrame:
 
 
 def merge_cpu_hours(partials: DataFrame, threshold: float) -> DataFrame:
+    """Hours whose exact mean CPU over all partials reaches ``threshold``."""
     merged = partials.groupBy("host_id", "ts_hour").agg(
         F.sum("sample_cnt").cast("bigint").alias("sample_cnt"), F.sum("value_sum").alias("_sum")
     )
@@ -358,6 +369,7 @@ def cpu_hot_hours_stream(
 
 
 def stream_cpu_hot_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Local hours in which a host's mean CPU reached 90 or more, from arriving samples."""
     where = StreamLocations(spark, source_dir, "cpu_hot_hours")
     return cpu_hot_hours_stream(spark, _stream(spark, source_dir, "metric_export"), where)
 
@@ -406,6 +418,7 @@ def land_lines_stream(
 
 
 def stream_land_shipped_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Collector-shipped log lines landed as request rows exactly once, unparsed ones quarantined."""
     where = StreamLocations(spark, source_dir, "land_shipped_lines")
     return land_lines_stream(spark, _stream(spark, source_dir, "shipped_logs"), where)
 
@@ -438,6 +451,7 @@ def ticket_state_stream(spark: SparkSession, source: DataFrame, where: StreamLoc
 
 
 def stream_ticket_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A current-state ticket table kept up to date from arriving ticket versions."""
     where = StreamLocations(spark, source_dir, "ticket_current_state")
     return ticket_state_stream(spark, _stream(spark, source_dir, "alert_ticket"), where)
 
