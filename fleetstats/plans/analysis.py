@@ -127,6 +127,11 @@ def history_hourly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def history_item_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monitoring items whose history has gaps longer than twice their usual sampling interval."""
+    return history.history_gaps(_feed(spark, source_dir, "zbx_history"), _feed(spark, source_dir, "zbx_items"))
+
+
 def land_shipped_access_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shipped log lines landed once each as ``ods_shipped_requests``; unparsed lines go to ``ods_shipped_quarantine``."""
     # Both outputs come from one parse; keep it (memory, then disk) for the second write.

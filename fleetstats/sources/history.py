@@ -8,7 +8,7 @@ items or of keys without a rule are counted, not landed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstats.functions import epoch_to_utc
@@ -61,3 +61,31 @@ def history_as_metrics(history: DataFrame, items: DataFrame, rules: DataFrame) -
 def history_rejects(history: DataFrame, items: DataFrame, rules: DataFrame) -> DataFrame:
     """Number of history rows not landed, per reason (unknown item, unmapped key)."""
     return rejects_of(map_history(history, items, rules))
+
+
+def history_gaps(history: DataFrame, items: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Gaps in each monitoring item's history longer than ``factor`` times the item's usual sampling interval.
+
+    Repeated (item, clock) rows count once. The usual interval is the exact
+    median of the item's gaps. The window runs per item over the retained
+    history only, so its size is bounded by retention and sampling rate.
+    """
+    points = history.select("itemid", "clock").distinct()
+    w = Window.partitionBy("itemid").orderBy("clock")
+    gaps = (
+        points.select("itemid", F.lag("clock").over(w).alias("_prev"), "clock")
+        .where(F.col("_prev").isNotNull())
+        .withColumn("gap_s", F.col("clock") - F.col("_prev"))
+    )
+    usual = gaps.groupBy("itemid").agg(F.percentile(F.col("gap_s").cast("double"), F.lit(0.5)).alias("usual_s"))
+    catalogue = items.select(F.col("itemid").alias("_item"), "host_id", "key_")
+    long_gaps = gaps.join(usual, "itemid").where(F.col("gap_s") > F.lit(factor) * F.col("usual_s"))
+    return long_gaps.join(catalogue, F.col("itemid") == F.col("_item"), "left").select(
+        "itemid",
+        "host_id",
+        "key_",
+        epoch_to_utc(F.col("_prev")).alias("gap_start"),
+        epoch_to_utc(F.col("clock")).alias("gap_end"),
+        "gap_s",
+        "usual_s",
+    )
