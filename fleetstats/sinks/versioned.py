@@ -8,8 +8,8 @@ visible only when its write commits, so a failed upsert leaves the previous
 state readable. Writing version ``n`` again (a replayed micro-batch) replaces
 exactly that version, which makes replays idempotent.
 
-With a ``partition_column`` (a column that never changes for a key, such as
-a ticket's creation date), a version holds only the partitions its upsert
+With a ``partition_column`` (a column derived from the key alone, such as a
+range of ticket ids), a version holds only the partitions its upsert
 touched: the current state of each partition is its newest version, so an
 upsert rewrites the partitions of its own rows instead of the whole table.
 """
@@ -24,6 +24,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Most partition values an upsert collects to prune its read of the old state.
+MAX_TOUCHED_PARTITIONS = 10_000
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, partition_column: str | None = None):
@@ -98,17 +101,24 @@ class VersionedTable:
         ``version`` pins the version number (for replayable micro-batches);
         the previous state is then the state as of the version below it.
         With a partition column, only the partitions present in ``updates``
-        are merged and written; their values (one per day, say) are
-        collected to the Spark driver to prune the read of the old state.
+        are merged and written; their values are collected to the Spark
+        driver to prune the read of the old state. When a batch touches more
+        than ``MAX_TOUCHED_PARTITIONS`` partitions, no values are collected and
+        the whole state is merged instead.
         """
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
         touched: set[str] | None = None
         if self.partition_column is not None:
-            touched = {
-                str(r[0]) for r in updates.select(F.col(self.partition_column).cast("string")).distinct().collect()
-            }
+            values = (
+                updates.select(F.col(self.partition_column).cast("string"))
+                .distinct()
+                .limit(MAX_TOUCHED_PARTITIONS + 1)
+                .collect()
+            )
+            if len(values) <= MAX_TOUCHED_PARTITIONS:
+                touched = {str(r[0]) for r in values}
         previous = self.read(version - 1, touched) if version > 0 else None
         combined = updates
         if previous is not None:
