@@ -1,4 +1,4 @@
-"""Jobs give the same rows whatever the session time zone is."""
+"""Jobs give the same rows whatever the session time zone or ANSI setting is."""
 
 from __future__ import annotations
 
@@ -40,3 +40,25 @@ def test_job_ignores_session_zone(spark, sf_odd, name, zone):
         spark.conf.set("spark.sql.session.timeZone", before)
     _, want = rows_of_duck(duck_for(sf_odd), reference_sql()[name])
     assert_same_rows(got, want, ordered=name.startswith("report_"))
+
+
+CAST_HEAVY = {
+    "dwd_host_metric_dtl": warehouse.metric_detail_table,
+    "dwd_nginx_log_dtl": warehouse.request_detail_table,
+    "ads_api_availability": warehouse.api_availability_table,
+    "access_log_to_utc": analysis.access_log_to_utc,
+    "land_shipped_access_lines": analysis.land_shipped_access_lines,
+    "feed_quality_report": analysis.feed_quality_report,
+}
+
+
+@pytest.mark.parametrize("name", sorted(CAST_HEAVY))
+def test_job_gives_the_same_rows_without_ansi_mode(spark, sf_odd, name):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        got = rows_of_spark(CAST_HEAVY[name](spark, sf_odd))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    _, want = rows_of_duck(duck_for(sf_odd), reference_sql()[name])
+    assert_same_rows(got, want)
