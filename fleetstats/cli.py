@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the job modules called as (spark, source_dir), other parameters defaulted."""
+    """Every public function of the job modules called as (spark, source_dir) that returns a DataFrame."""
     from fleetstats.plans import analysis, reports, warehouse
     from fleetstats.streaming import jobs as streams
 
@@ -30,7 +30,8 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
             params = list(inspect.signature(fn).parameters.values())
             names = [p.name for p in params]
             rest_have_defaults = all(p.default is not inspect.Parameter.empty for p in params[2:])
-            if names[:2] == ["spark", "source_dir"] and rest_have_defaults:
+            returns_frame = str(inspect.signature(fn).return_annotation) in ("DataFrame", str(DataFrame))
+            if names[:2] == ["spark", "source_dir"] and rest_have_defaults and returns_frame:
                 found[name] = fn
     return dict(sorted(found.items()))
 
