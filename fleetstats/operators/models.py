@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetstats.functions import LOCAL_OFFSET_HOURS, local_time
+from fleetstats.sinks.warehouse import ensure_checkpoint_dir
 
 
 # ---- host load clusters (k-means with fixed seeds) -----------------------------------------
@@ -57,6 +58,7 @@ def kmeans_fixed_seeds(features: DataFrame, k: int = 4, max_rounds: int = 100) -
     driver between rounds.
     """
     dims = len([c for c in features.columns if c.startswith("f")])
+    ensure_checkpoint_dir(features.sparkSession)
     points = features.checkpoint()
     seeds = points.orderBy("host_id").limit(k).collect()
     centres = [[float(r[f"f{j}"]) for j in range(dims)] for r in seeds]

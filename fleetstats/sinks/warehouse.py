@@ -46,6 +46,16 @@ def checkpoint_base(spark: SparkSession) -> str:
     return configured or _join(storage_base(spark), "_checkpoints")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The Spark context's checkpoint folder, set from ``checkpoint_base`` only when the context has none."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    sc.setCheckpointDir(checkpoint_base(spark))
+    return sc.getCheckpointDir()
+
+
 def source_slug(source_dir: str) -> str:
     """Stable short name for a source folder: its last path part plus a hash of the full path."""
     tail = source_dir.rstrip("/").rsplit("/", 1)[-1] or "root"
