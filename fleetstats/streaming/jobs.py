@@ -10,6 +10,7 @@ twice, and new files are picked up.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -333,7 +334,12 @@ def cpu_hot_hours_job(
     threshold: float = 90.0,
     compact_every: int = COMPACT_EVERY,
 ) -> StreamJob:
-    """Hours whose mean CPU reaches ``threshold``; each batch also appends the hours it made qualify to an alert log."""
+    """Hours whose mean CPU reaches ``threshold``; each batch also logs an alert for every hour it made qualify.
+
+    The alert log (``hot_hour_alerts``) holds one row per hour and batch in
+    which that hour newly reached the threshold; the job's result is the
+    current set of qualifying hours.
+    """
     log = BatchLog(spark, where.table("partials"), merge=merge_cpu_partials)
     alerts = BatchLog(spark, where.table("alerts"))
 
@@ -341,8 +347,14 @@ def cpu_hot_hours_job(
         partial = _cpu_partials(batch, metric)
         log.write_and_maybe_compact(partial, batch_id, compact_every)
         touched = partial.select("host_id", "ts_hour").distinct()
-        current = log.read(before=batch_id + 1).join(touched, ["host_id", "ts_hour"], "left_semi")
-        alerts.write(merge_cpu_hours(current, threshold), batch_id)
+        keys = ["host_id", "ts_hour"]
+        now = merge_cpu_hours(log.read(before=batch_id + 1).join(touched, keys, "left_semi"), threshold)
+        before = log.read(before=batch_id)
+        if before is not None:
+            # Alert only on hours that qualify now and did not before this batch.
+            was = merge_cpu_hours(before.join(touched, keys, "left_semi"), threshold).select(*keys)
+            now = now.join(was, keys, "left_anti")
+        alerts.write(now, batch_id)
 
     writer = source.writeStream.foreachBatch(batch_writer(handle))
 
@@ -368,6 +380,14 @@ def cpu_hot_hours_stream(
     return job.run_until_caught_up()
 
 
+def hot_hour_alerts(spark: SparkSession, where: StreamLocations) -> DataFrame | None:
+    """Alerts logged by the hot-hours job: hour, host, samples and mean, with the batch that raised them."""
+    try:
+        return spark.read.parquet(where.table("alerts"))
+    except AnalysisException:
+        return None
+
+
 def stream_cpu_hot_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Local hours in which a host's mean CPU reached 90 or more, from arriving samples."""
     where = StreamLocations(spark, source_dir, "cpu_hot_hours")

@@ -150,6 +150,12 @@ def test_cpu_hot_hours_survive_restart_with_compaction(spark, scratch, sf_odd):
         return jobs.merge_cpu_hours(jobs._cpu_partials(df, "cpu_pct"), 90.0)
 
     _restart_case(spark, scratch, sf_odd, "metric_export", run, expected, parts=4)
+    folder = os.path.join(scratch, "pieces-test_cpu_hot_hours_survive_restart_with_compaction")
+    alerts = jobs.hot_hour_alerts(spark, StreamLocations(spark, folder, "test_cpu_hot_hours_survive_restart_with_compaction"))
+    final = {(r.host_id, r.ts_hour) for r in expected(spark.read.parquet(folder)).collect()}
+    raised = [(r.host_id, r.ts_hour) for r in alerts.collect()]
+    # Every hour that qualifies in the end was alerted when it (last) began to qualify.
+    assert final <= set(raised)
 
 
 def test_batch_log_reads_the_same_after_compaction(spark, scratch):
