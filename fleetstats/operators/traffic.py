@@ -170,8 +170,9 @@ def heavy_urls(detail: DataFrame, share: float = 0.01, error: float = 0.0025) ->
             merged = pd.concat([summary, counts], ignore_index=True)
             merged = merged.groupby(["log_date", "url"], sort=False)["cnt"].sum().reset_index()
             summary = _misra_gries_reduce(merged, capacity)
-        summary["cnt"] = summary["cnt"].astype("int64")
-        yield summary
+        if len(summary):
+            summary["cnt"] = summary["cnt"].astype("int64")
+            yield summary
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         merged = pdf.groupby(["log_date", "url"], sort=False)["cnt"].sum().reset_index()

@@ -77,3 +77,13 @@ def test_monthly_quantiles_within_rank_error(spark, sf_mid):
             hi = n - vs[::-1].index(v)
             distance = 0 if lo <= q * n <= hi else min(abs(lo - q * n), abs(hi - q * n))
             assert distance <= 0.01 * n + 1
+
+
+def test_heavy_urls_with_empty_tasks(spark):
+    # Made-up requests spread over more tasks than rows, several with no URL at all.
+    rows = [("a", "2026-01-01T00:00:00Z", "GET", u, "1", 200) for u in ["/x", "/x", None, "/y"]]
+    raw = spark.createDataFrame(
+        rows, "remote_addr string, timestamp_utc string, method string, url string, bytes string, status bigint"
+    ).repartition(8)
+    got = sorted((r.url, r.approx_req_cnt, r.day_req_cnt) for r in heavy_urls(request_detail(raw)).collect())
+    assert got == [("/x", 2, 4), ("/y", 1, 4)]
