@@ -1,9 +1,8 @@
 """Numeric expressions: rounding, lenient integers, percentages and exact means.
 
-Rounding is always "halves away from zero" on the decimal value. Spark's
-``round`` on a double rounds the shortest decimal form of the double with
-HALF_UP, which is that rule; ratios are formed in decimal arithmetic so that a
-true half is not lost to binary noise before rounding.
+Rounding is always "halves away from zero" on the decimal value. Computed
+doubles are taken to 10 decimal places before rounding, and ratios are formed
+in decimal arithmetic, so that a true half is not lost to binary noise.
 """
 
 from __future__ import annotations
@@ -17,8 +16,13 @@ def _col(c: Column | str) -> Column:
 
 
 def round_half_up(x: Column | str, places: int) -> Column:
-    """Round to ``places`` decimals, halves away from zero, returned as a double."""
-    return F.round(_col(x), places).cast("double")
+    """Round to ``places`` decimals, halves away from zero, returned as a double.
+
+    The value is first taken to 10 decimal places, so a computed double that
+    stands for an exact half (196.875 computed as 196.87499999999997) is
+    rounded as that half.
+    """
+    return F.round(_col(x).cast("decimal(38,10)"), places).cast("double")
 
 
 def lenient_bigint(text: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetstats.functions import count_if, exact_mean
+from fleetstats.functions import count_if, exact_mean, round_half_up
 
 
 def metric_daily(detail: DataFrame, quantile: float = 0.95, quantile_places: int = 4) -> DataFrame:
@@ -28,7 +28,7 @@ def metric_daily(detail: DataFrame, quantile: float = 0.95, quantile_places: int
         exact_mean("metric_value").alias("avg_value"),
         F.max("metric_value").alias("max_value"),
         F.min("metric_value").alias("min_value"),
-        F.round(F.percentile(F.col("metric_value").cast("double"), F.lit(quantile)), quantile_places).alias(
+        round_half_up(F.percentile(F.col("metric_value").cast("double"), F.lit(quantile)), quantile_places).alias(
             "p95_value"
         ),
         F.count(F.lit(1)).alias("sample_cnt"),

@@ -251,3 +251,15 @@ def test_outliers_at_exactly_three_deviations_are_not_flagged(spark):
     rows = day([0.0] * 9 + [11.0], "H1") + day([0.0] * 19 + [10.0], "H2")
     out = outlier_samples(metric_detail(metrics(spark, rows))).collect()
     assert [(r.host_id, r.metric_value) for r in out] == [("H2", 10.0)]
+
+
+def test_exact_halves_of_computed_values_round_up(spark):
+    from fleetstats.operators.metric_analysis import day_over_day
+
+    daily = spark.createDataFrame(
+        [(dt.date(2026, 2, 16), "H1", "load_1m", 0.32), (dt.date(2026, 2, 17), "H1", "load_1m", 0.95)],
+        "stat_date date, host_id string, metric_name string, avg_value double",
+    )
+    # 100 * (0.95 - 0.32) / 0.32 is exactly 196.875; in doubles it comes out as 196.87499999999997.
+    got = {r.stat_date: r.change_pct for r in day_over_day(daily).collect()}
+    assert got[dt.date(2026, 2, 17)] == 196.88
