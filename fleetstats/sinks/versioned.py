@@ -29,6 +29,8 @@ MAX_TOUCHED_PARTITIONS = 10_000
 
 
 class VersionedTable:
+    """A current-state table at ``path``, stored as committed versions (optionally partitioned)."""
+
     def __init__(self, spark: SparkSession, path: str, partition_column: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
