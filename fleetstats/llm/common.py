@@ -48,6 +48,16 @@ def has_word(text: Column) -> Column:
     return text.rlike(r"[^\x20\x09-\x0D]")
 
 
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """The rows of ``df`` that fit a condition on costly columns.
+
+    The planner would move a plain filter below these columns and compute them again within it,
+    for functions over arrays once per element. It never moves one past a row number.
+    """
+    numbered = df.select("*", F.monotonically_increasing_id().alias("_place"))
+    return numbered.where(condition & (F.col("_place") >= 0)).drop("_place")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Path of a new folder in the storage that the driver and all executors share."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstats.llm.common import has_word, stored
+from fleetstats.llm.common import has_word, stored, where_computed
 
 # Estimates this close to the threshold are counted exactly: over six standard errors of a sketch of 2^12 registers.
 NEAR = 0.1
@@ -95,7 +95,7 @@ def dedup_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     """``docs`` without shared lines; a document that held nothing else is dropped, as others hold all of its text."""
     cleaned = remove_shared_lines(docs, min_sites)
     left = has_word(F.coalesce("row.text", F.lit("")))
-    return cleaned.where((F.col("n_removed") == 0) | left).select("row.*")
+    return where_computed(cleaned, (F.col("n_removed") == 0) | left).select("row.*")
 
 
 def document_lines_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstats.llm.common import bind, count_of, has_word, spaced_words
+from fleetstats.llm.common import bind, count_of, has_word, spaced_words, where_computed
 
 SYMBOLS = "#*$%&|<>"
 # Marks that are rare in prose and frequent in tables, code, shouting and broken markup.
@@ -138,7 +138,7 @@ def judge(
 
 def clean_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that pass, without their failing lines, in the columns of ``docs``."""
-    judged = judge(docs, text_col).where("quality.kept")
+    judged = where_computed(judge(docs, text_col), F.col("quality.kept"))
     return judged.select(F.col("row").withField(text_col, F.col("quality.clean_text")).alias("row")).select("row.*")
 
 
