@@ -67,6 +67,11 @@ def _kind(tag: str, attributes: str) -> tuple[bool, bool]:
     return furniture or bool(re.search(r"\bhidden\b|display:\s*none", attributes)), article and not furniture
 
 
+def _labelled(attributes: str, outer: bool) -> bool:
+    """Whether a training page labels an element as main text; an element without a label has that of the one around it."""
+    return "data-drop" not in attributes and (outer or "data-keep" in attributes)
+
+
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order; elements that are left open end with the page."""
     found: list[Block] = []
@@ -116,7 +121,7 @@ def blocks_of(page: str) -> list[Block]:
                 open_.pop()
         _, furniture, article, keep = open_[-1] if open_ else ("", False, False, False)
         own = _kind(tag, token[4] or "")
-        open_.append((tag, furniture or own[0], article or own[1], keep or "data-keep" in (token[4] or "")))
+        open_.append((tag, furniture or own[0], article or own[1], _labelled(token[4] or "", keep)))
     parts.append(page[at:])
     close()
     return found
@@ -130,7 +135,7 @@ def features(blocks: list[Block]) -> np.ndarray:
     return np.hstack([own, np.vstack([edge, own[:-1]]), np.vstack([own[1:], edge]), kind])
 
 
-# Pages made up for training. Elements marked data-keep hold the main text; W stands for a run of words of the given length.
+# Pages made up for training. Elements marked data-keep hold the main text, except for those marked data-drop; W stands for a run of words of the given length.
 LABELLED_PAGES = [
     "<nav><ul><li><a>W2</a></li><li><a>W1</a></li><li><a>W1</a></li></ul></nav><div class='ad'>W9</div>"
     "<article data-keep><h1>W7</h1><p>W40</p><p>W2</p><p>W90 <a>W3</a> W20</p><p>W1</p></article><footer>W12</footer>",
@@ -145,12 +150,15 @@ LABELLED_PAGES = [
     "<nav><a>W2</a></nav><article data-keep><h1>W3</h1><p>W2</p><p>W3",
     "<div>W6</div><div><a>W3</a></div><article data-keep><h1>W5</h1><p>W9</p><p>W4</p></article><div>W5</div><p>W3</p>",
     "<article data-keep><p>W12</p></article>",
+    "<main data-keep><h1>W5</h1><p>W50</p><form data-drop>W3</form><p>W20</p><aside data-drop><p>W40</p><p>W6</p></aside><p>W1</p>"
+    "<section class='comments' data-drop><p>W30</p><p>W3</p></section></main>",
+    "<article data-keep><header data-drop>W4</header><p>W9</p><p>W35</p><div class='share' data-drop>W2</div><p>W11</p></article><p>W2</p>",
 ]
 
 
-def labelled_blocks() -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of all blocks of the labelled pages."""
-    pages = [blocks_of(re.sub(r"W(\d+)", lambda m: " ".join(["word"] * int(m[1])), p)) for p in LABELLED_PAGES]
+def labelled_blocks(labelled: list[str] = LABELLED_PAGES) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of all blocks of labelled pages."""
+    pages = [blocks_of(re.sub(r"W(\d+)", lambda m: " ".join(["word"] * int(m[1])), p)) for p in labelled]
     return np.vstack([features(p) for p in pages]), np.array([b.keep for p in pages for b in p])
 
 
