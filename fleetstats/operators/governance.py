@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from fleetstats.functions import mask_host_id, null_outside
 from fleetstats.operators.detail import with_utc_time
 
-# Largest rule table broadcast to every task without a size check at plan time.
-RULES_BROADCAST_MAX_ROWS = 100_000
-
 
 def govern_metrics(raw: DataFrame, keep_raw_id: bool = True, low: float = 0.0, high: float = 100.0) -> DataFrame:
     """Drop samples without a value, null out readings outside ``[low, high]`` and mask the host id.
@@ -43,17 +40,6 @@ def deduplicate_samples(raw: DataFrame) -> DataFrame:
     return raw.groupBy("hostid", "itemid", "clock_utc").agg(F.max("value").alias("value"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = RULES_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after checking that it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is
-    returned unmarked and Spark chooses the join strategy by size.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def normalize_units(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """Rename metrics, label units and scale values from the per-metric rule table.
 
@@ -61,7 +47,7 @@ def normalize_units(raw: DataFrame, rules: DataFrame) -> DataFrame:
     unit and a NULL range flag. With a rule, ``in_range`` tells whether the
     scaled value lies within the rule's bounds (no upper bound when it is NULL).
     """
-    r = bounded_broadcast(
+    r = (
         rules.select(
             F.col("source_key").alias("_key"),
             F.col("metric_name").alias("_metric"),

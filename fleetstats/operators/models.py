@@ -105,10 +105,12 @@ def disk_fill_forecast(
 ) -> DataFrame:
     """Per host, an ordinary least-squares line through its daily means and the day it reaches ``target``.
 
-    The fit needs only five sums per host, aggregated in one pass.
+    The fit needs only five sums per host, aggregated in one pass. They are exact
+    decimals, so a level series has a slope of exactly 0 and no forecast. A day
+    beyond the calendar is NULL.
     """
-    x = F.datediff(F.col("stat_date"), F.lit(origin).cast("date")).cast("double")
-    y = F.col("avg_value").cast("double")
+    x = F.datediff(F.col("stat_date"), F.lit(origin).cast("date")).cast("decimal(6,0)")
+    y = F.col("avg_value").cast("decimal(18,12)")
     sums = (
         daily.where(F.col("metric_name") == metric)
         .groupBy("host_id")
@@ -122,10 +124,11 @@ def disk_fill_forecast(
         )
         .where(F.col("day_cnt") >= min_days)
     )
-    n = F.col("day_cnt").cast("double")
-    mean_x = F.col("sx") / n
-    mean_y = F.col("sy") / n
-    slope = (F.col("sxy") - n * mean_x * mean_y) / (F.col("sxx") - n * mean_x * mean_x)
+    n, sx = F.col("day_cnt").cast("decimal(6,0)"), F.col("sx").cast("decimal(11,0)")
+    above = n * F.col("sxy").cast("decimal(28,12)") - sx * F.col("sy").cast("decimal(22,12)")
+    below = n * F.col("sxx").cast("decimal(18,0)") - sx * sx
+    slope = F.try_divide(above.cast("double"), below.cast("double"))
+    mean_x, mean_y = F.col("sx").cast("double") / F.col("day_cnt"), F.col("sy").cast("double") / F.col("day_cnt")
     fitted = sums.select(
         "host_id",
         "day_cnt",
@@ -144,7 +147,7 @@ def disk_fill_forecast(
         "intercept",
         "days_to_95",
         F.when(
-            F.col("days_to_95").isNotNull(),
+            F.col("days_to_95") <= F.datediff(F.lit("9999-12-31").cast("date"), F.col("last_date")),
             F.date_add(F.col("last_date"), F.ceil(F.col("days_to_95")).cast("int")),
         ).alias("forecast_date"),
     )
@@ -176,48 +179,53 @@ def fit_duration_model(training: DataFrame, seed: int = 7):
     from pyspark.ml.regression import GBTRegressor
 
     cats = ["alert_type", "severity", "datacenter"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cats]
+    indexer = StringIndexer(inputCols=cats, outputCols=[f"{c}_idx" for c in cats], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_vec" for c in cats], handleInvalid="keep")
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in cats] + ["hour_of_day", "day_of_week"], outputCol="features"
     )
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=seed)
-    return Pipeline(stages=[*indexers, encoder, assembler, gbt]).fit(training)
+    return Pipeline(stages=[indexer, encoder, assembler, gbt]).fit(training)
 
 
 def predict_open_durations(current: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Train on resolved tickets' final durations and predict recovery minutes for tickets still open."""
-    features = ticket_features(current, hosts)
+    """Train on resolved tickets' final durations and predict recovery minutes for tickets still open.
+
+    Without any resolved ticket there is nothing to learn from, and the predictions are NULL.
+    """
+    ensure_checkpoint_dir(current.sparkSession)
+    features = ticket_features(current, hosts).checkpoint()
     resolved = features.where((F.col("status") == "resolved") & F.col("label").isNotNull())
     open_tickets = features.where(F.col("status") != "resolved")
-    model = fit_duration_model(resolved)
-    return model.transform(open_tickets).select(
+    if resolved.isEmpty():
+        predicted = open_tickets.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        predicted = fit_duration_model(resolved).transform(open_tickets)
+    return predicted.select(
         "ticket_id",
         "alert_type",
         "severity",
         "datacenter",
         "status",
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_duration_min"),
+        F.when(F.col("prediction") < 0, 0.0).otherwise(F.col("prediction")).alias("predicted_duration_min"),
     )
 
 
 # ---- CPU load forecast (daily and weekly profile) ------------------------------------------
 
 
-def cpu_profile_forecast(hourly: DataFrame, metric: str = "cpu_pct", history_days: int = 28) -> DataFrame:
+def cpu_profile_forecast(hourly: DataFrame, metric: str = "cpu_pct") -> DataFrame:
     """Forecast each host's hourly CPU for the day after its last observed day.
 
-    The model is additive: the host's mean level over the last
-    ``history_days`` days, plus its mean deviation at that hour of day, plus
-    its mean deviation on that weekday. All three are per-host aggregates.
+    The model is additive: the host's mean level, plus its mean deviation at
+    that hour of day, plus its mean deviation on that weekday. All three are
+    aggregates over the host's whole history.
     """
     rows = hourly.where(F.col("metric_name") == metric).select(
         "host_id", "ts_hour", F.col("avg_value").alias("x"), F.col("ts_hour").cast("date").alias("_day")
     )
-    last_day = rows.groupBy("host_id").agg(F.max("_day").alias("_last"))
-    recent = rows.join(last_day, "host_id").where(F.col("_day") > F.date_sub(F.col("_last"), history_days))
-    level = recent.groupBy("host_id").agg(F.avg("x").alias("level"), F.max("_last").alias("_last"))
-    with_level = recent.join(level.select("host_id", "level"), "host_id")
+    level = rows.groupBy("host_id").agg(F.avg("x").alias("level"), F.max("_day").alias("_last"))
+    with_level = rows.join(level.select("host_id", "level"), "host_id")
     hour_effect = with_level.groupBy("host_id", F.hour("ts_hour").alias("hour_of_day")).agg(
         F.avg(F.col("x") - F.col("level")).alias("hour_effect")
     )

@@ -46,28 +46,6 @@ def current_state(versions: DataFrame) -> DataFrame:
     )
 
 
-# Partition column of stored ticket state, derived from the ticket id alone.
-STATE_PARTITION = "id_range"
-
-
-def with_state_partition(versions: DataFrame) -> DataFrame:
-    """Ticket columns plus the id range that partitions the stored state.
-
-    The range is a hash of the id without its last four characters: every
-    version of a ticket lands in the same partition whatever its values, and
-    ids issued close together share a partition, so an upsert of recent
-    tickets rewrites few partitions.
-    """
-    tid = F.col("ticket_id")
-    prefix = tid.substr(F.lit(1), F.greatest(F.length(tid) - 4, F.lit(0)))
-    return versions.select(*TICKET_COLUMNS, F.xxhash64(prefix).alias(STATE_PARTITION))
-
-
-def merge_state(rows: DataFrame) -> DataFrame:
-    """``current_state`` over stored state and new versions, keeping the partition column."""
-    return with_state_partition(current_state(rows))
-
-
 def mttr_by_type(current: DataFrame) -> DataFrame:
     """Recovery time of resolved tickets per alert type and severity: count, mean, median and maximum."""
     resolved = current.where((F.col("status") == "resolved") & F.col("duration_min").isNotNull())
@@ -280,10 +258,10 @@ def flapping_alerts(versions: DataFrame, window_minutes: int = 60) -> DataFrame:
     )
     flaps = (
         probes.join(resolved.withColumnRenamed("_hour", "_hour_r"), cond, "left_semi")
-        .select("ticket_id", "host_id", "alert_type")
-        .withColumn("_flap", F.lit(1))
+        .select(F.col("ticket_id").alias("_id"), F.col("host_id").alias("_h"), F.col("alert_type").alias("_t"), F.lit(1).alias("_flap"))
     )
-    marked = per_ticket.join(flaps, ["ticket_id", "host_id", "alert_type"], "left")
+    same = (F.col("ticket_id") == F.col("_id")) & (F.col("host_id") == F.col("_h")) & F.col("alert_type").eqNullSafe(F.col("_t"))
+    marked = per_ticket.join(flaps, same, "left")
     return marked.groupBy("host_id", "alert_type").agg(
         F.count(F.lit(1)).alias("ticket_cnt"),
         F.coalesce(F.sum("_flap"), F.lit(0)).cast("bigint").alias("flap_cnt"),

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from fleetstats.functions import count_if, month_of, ratio_pct, safe_ratio
 
@@ -89,13 +87,18 @@ def error_spikes(
         "err5xx_cnt",
         safe_ratio(F.col("err5xx_cnt"), F.col("req_cnt")).alias("error_rate"),
         safe_ratio(F.sum("err5xx_cnt").over(w), F.sum("req_cnt").over(w)).alias("baseline_rate"),
+        F.sum("err5xx_cnt").over(w).alias("_base_err"),
+        F.sum("req_cnt").over(w).alias("_base_req"),
     )
-    return with_base.where(
+    # Whole numbers decide, so that a rate of exactly ``factor`` times the baseline counts.
+    spiked = F.col("err5xx_cnt") * F.col("_base_req") >= F.lit(factor) * F.col("_base_err") * F.col("req_cnt")
+    flagged = with_base.where(
         (F.col("req_cnt") >= min_requests)
         & F.col("baseline_rate").isNotNull()
         & (F.col("error_rate") >= min_rate)
-        & (F.col("error_rate") >= F.lit(factor) * F.col("baseline_rate"))
+        & spiked
     )
+    return flagged.drop("_base_err", "_base_req")
 
 
 def monthly_api_availability(detail: DataFrame, prefix: str = "/api/") -> DataFrame:
@@ -127,65 +130,22 @@ def approx_distinct_clients(detail: DataFrame, lg_config_k: int = 14) -> DataFra
     )
 
 
-HEAVY_SCHEMA = StructType(
-    [
-        StructField("log_date", DateType()),
-        StructField("url", StringType()),
-        StructField("cnt", LongType()),
-    ]
-)
-
-
-def _misra_gries_reduce(counts: pd.DataFrame, capacity: int) -> pd.DataFrame:
-    """Keep at most ``capacity`` counters per day: subtract the next-largest count and drop the rest."""
-    out = []
-    for day, group in counts.groupby("log_date", sort=False):
-        group = group.sort_values("cnt", ascending=False, kind="mergesort")
-        if len(group) > capacity:
-            cut = int(group["cnt"].iloc[capacity])
-            group = group.iloc[:capacity].copy()
-            group["cnt"] = group["cnt"] - cut
-            group = group[group["cnt"] > 0]
-        out.append(group)
-    if not out:
-        return pd.DataFrame({"log_date": [], "url": [], "cnt": []})
-    return pd.concat(out, ignore_index=True)
-
-
-def heavy_urls(detail: DataFrame, share: float = 0.01, error: float = 0.0025) -> DataFrame:
-    """Per local day, the URLs carrying at least ``share`` of the day's requests, found with Misra-Gries summaries.
-
-    Every task keeps a summary of at most ``1 / error`` counters per day while
-    it streams its rows; summaries are merged per day (a day holds at most one
-    summary per task). An estimate undercounts by at most ``error * N``, so
-    reporting estimates of at least ``(share - error) * N`` returns every URL
-    with ``share * N`` requests and none below ``(share - 2 * error) * N``.
+def heavy_urls(detail: DataFrame, share: float = 0.01, error: float = 0.0025, tracked: int = 10_000) -> DataFrame:
+    """Per local day, the URLs carrying at least ``share`` of the day's requests, found with a frequent-items sketch.
+
+    A sketch counts ``tracked`` URLs per day and merges before and after the shuffle. Its
+    estimates are within a few ``1 / tracked`` of the day's requests N, so reporting
+    estimates of at least ``(share - error) * N`` returns every URL with ``share * N``
+    requests and none below ``(share - 2 * error) * N``.
     """
-    capacity = int(1.0 / error)
-
-    def summarise(batches):
-        summary = pd.DataFrame({"log_date": [], "url": [], "cnt": []})
-        for pdf in batches:
-            counts = pdf.groupby(["log_date", "url"], sort=False).size().rename("cnt").reset_index()
-            merged = pd.concat([summary, counts], ignore_index=True)
-            merged = merged.groupby(["log_date", "url"], sort=False)["cnt"].sum().reset_index()
-            summary = _misra_gries_reduce(merged, capacity)
-        if len(summary):
-            summary["cnt"] = summary["cnt"].astype("int64")
-            yield summary
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        merged = pdf.groupby(["log_date", "url"], sort=False)["cnt"].sum().reset_index()
-        reduced = _misra_gries_reduce(merged, capacity)
-        reduced["cnt"] = reduced["cnt"].astype("int64")
-        return reduced
-
-    rows = detail.where(F.col("url").isNotNull()).select("log_date", "url")
-    partial = rows.mapInPandas(summarise, HEAVY_SCHEMA)
-    merged = partial.groupBy("log_date").applyInPandas(merge, HEAVY_SCHEMA)
+    most = int(1 / (share - 2 * error)) + 1  # no more URLs can carry such a share
+    tops = detail.where(F.col("url").isNotNull()).groupBy("log_date").agg(
+        F.expr(f"approx_top_k(url, {most}, {tracked})").alias("_top")
+    )
+    found = tops.select("log_date", F.inline("_top").alias("url", "cnt"))
     totals = detail.groupBy("log_date").agg(F.count(F.lit(1)).alias("day_req_cnt"))
     return (
-        merged.join(totals, "log_date")
+        found.join(totals, "log_date")
         .where(F.col("cnt") >= F.lit(share - error) * F.col("day_req_cnt"))
         .select("log_date", "url", F.col("cnt").alias("approx_req_cnt"), "day_req_cnt")
     )

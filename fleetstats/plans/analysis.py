@@ -190,7 +190,7 @@ def stale_inventory_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
 def shipping_lag_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per collector and local shipping day: deliveries, distinct lines, redeliveries and shipping lag."""
     lines = shipped.with_identity(_feed(spark, source_dir, "shipped_logs"))
-    event = clf_time_to_utc(F.regexp_extract(F.col("message"), r"\[([^\]]*)\]", 1))
+    event = clf_time_to_utc(F.regexp_extract(F.col("message"), r"\[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]", 1))
     lag = seconds_between(event, F.col("shipped_at"))
     grouped = lines.groupBy(
         "agent_hostname", local_time(F.col("shipped_at")).cast("date").alias("ship_date")
@@ -321,9 +321,8 @@ def approx_heavy_urls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ticket_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert all ticket versions into the ``ticket_current_state`` table and return the new state."""
-    table = VersionedTable(spark, _store(spark, source_dir).path("ticket_current_state"), tickets.STATE_PARTITION)
-    versions = tickets.with_state_partition(_feed(spark, source_dir, "alert_ticket").where(F.col("ticket_id").isNotNull()))
-    return table.upsert(versions, tickets.merge_state).select(*tickets.TICKET_COLUMNS)
+    table = VersionedTable(spark, _store(spark, source_dir).path("ticket_current_state"))
+    return table.upsert(_feed(spark, source_dir, "alert_ticket").select(*tickets.TICKET_COLUMNS), tickets.current_state)
 
 
 def ticket_mttr_by_type(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,129 +1,65 @@
-"""Current-state tables kept as a series of versions.
+"""Current-state tables that are replaced as a whole and keep the state before.
 
 Parquet files cannot be updated in place, and a job must not overwrite the
-table it reads. A versioned table stores states as partitions ``v=<n>`` of
-one Parquet folder. An upsert reads the newest state, merges the new rows
-into it and writes the result as the next version; the new version becomes
-visible only when its write commits, so a failed upsert leaves the previous
-state readable. Writing version ``n`` again (a replayed micro-batch) replaces
-exactly that version, which makes replays idempotent.
-
-With a ``partition_column`` (a column derived from the key alone, such as a
-range of ticket ids), a version holds only the partitions its upsert
-touched: the current state of each partition is its newest version, so an
-upsert rewrites the partitions of its own rows instead of the whole table.
+table it reads. Such a table therefore holds two snapshots in two slots. An
+upsert reads the newest snapshot, merges the new rows into it and writes the
+result over the older one, so a failed upsert leaves the state it started from
+readable, and storage never grows beyond two snapshots. Writing version ``n``
+again (a replayed micro-batch) starts from the version before it.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Most partition values an upsert collects to prune its read of the old state.
-MAX_TOUCHED_PARTITIONS = 10_000
-
 
 class VersionedTable:
-    """A current-state table at ``path``, stored as committed versions (optionally partitioned)."""
+    """A current-state table at ``path``, stored as its last two versions."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_column: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partition_column = partition_column
 
-    def _listing(self) -> list[tuple[int, str | None]]:
-        """(version, partition value) of every committed file, from the file listing only."""
+    def slots(self) -> dict[int, int]:
+        """The stored versions and the slot of each. A snapshot without rows counts as none."""
         try:
-            files = self.spark.read.parquet(self.path).inputFiles()
+            stored = self.spark.read.parquet(self.path)
         except AnalysisException:
-            return []
-        if self.partition_column is None:
-            pattern = re.compile(r"/v=(\d+)/")
-            return sorted({(int(m.group(1)), None) for f in files for m in [pattern.search(f)] if m})
-        pattern = re.compile(rf"/v=(\d+)/{re.escape(self.partition_column)}=([^/]+)/")
-        return sorted({(int(m.group(1)), m.group(2)) for f in files for m in [pattern.search(f)] if m})
-
-    def versions(self) -> list[int]:
-        return sorted({v for v, _ in self._listing()})
-
-    def latest_version(self, before: int | None = None) -> int | None:
-        candidates = [v for v in self.versions() if before is None or v < before]
-        return candidates[-1] if candidates else None
+            return {}
+        return {r["v"]: r["slot"] for r in stored.groupBy("slot").agg(F.max("v").alias("v")).collect()}
 
-    def _state_filter(self, upto: int | None, values: set[str] | None = None) -> Column | None:
-        """Filter selecting, per partition, its newest version not above ``upto``."""
-        newest: dict[str | None, int] = {}
-        for v, part in self._listing():
-            if upto is not None and v > upto:
-                continue
-            if values is not None and part not in values:
-                continue
-            newest[part] = max(v, newest.get(part, v))
-        if not newest:
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The newest state, or the newest below version ``before``; None if there is none."""
+        slots = {v: slot for v, slot in self.slots().items() if before is None or v < before}
+        if not slots:
             return None
-        if self.partition_column is None:
-            return F.col("v") == F.lit(max(newest.values()))
-        by_version: dict[int, list[str]] = {}
-        for part, v in newest.items():
-            by_version.setdefault(v, []).append(part)
-        p = F.col(self.partition_column).cast("string")
-        terms = [(F.col("v") == F.lit(v)) & p.isin(sorted(parts)) for v, parts in sorted(by_version.items())]
-        return reduce(lambda a, b: a | b, terms)
+        return self.spark.read.parquet(self.path).where(F.col("slot") == slots[max(slots)]).drop("slot", "v")
 
-    def read(self, version: int | None = None, values: set[str] | None = None) -> DataFrame | None:
-        """The state as of ``version`` (the newest by default), without the version column; None if empty."""
-        condition = self._state_filter(version, values)
-        if condition is None:
-            return None
-        return self.spark.read.parquet(self.path).where(condition).drop("v")
+    def upsert(
+        self, updates: DataFrame, merge: Callable[[DataFrame], DataFrame], version: int | None = None
+    ) -> DataFrame:
+        """Store ``merge(previous state and updates)`` as a new version and return it.
 
-    def write_version(self, df: DataFrame, version: int) -> None:
-        parts = ["v"] if self.partition_column is None else ["v", self.partition_column]
+        ``version`` names the version (for replayable micro-batches); by default it follows the newest.
+        """
+        slots = self.slots()
+        if version is None:
+            version = max(slots, default=-1) + 1
+        earlier = [v for v in slots if v < version]
+        previous = self.read(before=version)
+        rows = updates if previous is None else previous.select(*updates.columns).unionByName(updates)
+        free = 1 - slots[max(earlier)] if earlier else 0
         (
-            df.withColumn("v", F.lit(int(version)))
+            merge(rows)
+            .withColumns({"v": F.lit(int(version)).cast("bigint"), "slot": F.lit(free)})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*parts)
+            .partitionBy("slot")
             .parquet(self.path)
         )
-
-    def upsert(
-        self,
-        updates: DataFrame,
-        merge: Callable[[DataFrame], DataFrame],
-        version: int | None = None,
-    ) -> DataFrame:
-        """Write ``merge(previous state ∪ updates)`` as a new version and return the new state.
-
-        ``version`` pins the version number (for replayable micro-batches);
-        the previous state is then the state as of the version below it.
-        With a partition column, only the partitions present in ``updates``
-        are merged and written; their values are collected to the Spark
-        driver to prune the read of the old state. When a batch touches more
-        than ``MAX_TOUCHED_PARTITIONS`` partitions, no values are collected and
-        the whole state is merged instead.
-        """
-        if version is None:
-            latest = self.latest_version()
-            version = 0 if latest is None else latest + 1
-        touched: set[str] | None = None
-        if self.partition_column is not None:
-            values = (
-                updates.select(F.col(self.partition_column).cast("string"))
-                .distinct()
-                .limit(MAX_TOUCHED_PARTITIONS + 1)
-                .collect()
-            )
-            if len(values) <= MAX_TOUCHED_PARTITIONS:
-                touched = {str(r[0]) for r in values}
-        previous = self.read(version - 1, touched) if version > 0 else None
-        combined = updates
-        if previous is not None:
-            combined = previous.select(*updates.columns).unionByName(updates)
-        self.write_version(merge(combined), version)
-        return self.read(version)
+        state = self.read()
+        return updates.limit(0) if state is None else state.select(*updates.columns)

@@ -4,7 +4,7 @@ A warehouse is a folder of Parquet tables, one sub-folder per table, on the
 cluster's shared file system. Four write disciplines cover every layer:
 
 * ``land_once``: the raw layer is written only when the table does not exist
-  yet; a rerun keeps the first landing (``mode("ignore")``).
+  yet; a rerun keeps the first landing, and replaces one that failed.
 * ``replace``: detail, summary and report tables are rebuilt in full
   (``mode("overwrite")``). A job never overwrites a table it is reading.
 * ``write_partitioned``: detail tables split by date, so that readers prune by
@@ -87,12 +87,19 @@ class Warehouse:
             return False
         return True
 
+    def committed(self, table: str) -> bool:
+        """True when a write of the table has finished; a failed one leaves a folder without Spark's success marker."""
+        sc = self.spark.sparkContext
+        marker = sc._jvm.org.apache.hadoop.fs.Path(self.path(table), "_SUCCESS")
+        return marker.getFileSystem(sc._jsc.hadoopConfiguration()).exists(marker)
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
     def land_once(self, df: DataFrame, table: str) -> DataFrame:
         """Write ``df`` only if the table is absent; return the stored rows either way."""
-        df.write.mode("ignore").parquet(self.path(table))
+        if not self.committed(table):
+            df.write.mode("overwrite").parquet(self.path(table))
         return self.read(table)
 
     def replace(self, df: DataFrame, table: str) -> DataFrame:
@@ -115,11 +122,10 @@ class Warehouse:
         partitions that occur in ``df`` are replaced and every other partition
         keeps its files, so one date can be rewritten alone.
         """
-        # Sorting inside each task (no shuffle) makes every task write one file
-        # per date it holds; a hash repartition on the date alone would send a
-        # whole day of the largest feed through a single task.
+        # Rows of a value meet in few tasks, which keeps files few; adaptive
+        # execution splits a value too large for one task and joins small ones.
         (
-            df.sortWithinPartitions(*[F.col(c) for c in by])
+            df.hint("rebalance", *by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic" if only_present else "static")
             .partitionBy(*by)

@@ -28,10 +28,14 @@ def feed_path(source_dir: str, name: str) -> str:
 def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one Parquet feed with its declared schema.
 
-    A file whose column types differ from the declaration raises an error
-    when it is scanned, so mismatched deliveries stop the job.
+    A delivery that lacks a declared column is refused at once, and one whose
+    column types differ when it is scanned, so mismatched deliveries stop the job.
     """
-    return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(source_dir, name))
+    path = feed_path(source_dir, name)
+    missing = set(FEED_SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(FEED_SCHEMAS[name]).parquet(path)
 
 
 def read_csv_feed(

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstats.functions import epoch_to_utc
-from fleetstats.operators.governance import bounded_broadcast
 
 
 def map_history(history: DataFrame, items: DataFrame, rules: DataFrame) -> DataFrame:
@@ -23,7 +22,7 @@ def map_history(history: DataFrame, items: DataFrame, rules: DataFrame) -> DataF
     broadcast after a bounded size check.
     """
     catalogue = items.select(F.col("itemid").alias("_item"), F.col("host_id").alias("_host"), F.col("key_").alias("_key"))
-    rule = bounded_broadcast(
+    rule = (
         rules.select(F.col("source_key").alias("_rule_key"), F.col("metric_name").alias("_metric"), F.col("factor").alias("_factor"))
     )
     joined = history.join(catalogue, F.col("itemid") == F.col("_item"), "left").join(
