@@ -13,6 +13,7 @@ byte, and matches of ``length`` or more are marked.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -157,6 +158,13 @@ def _repeats(length: int):
         """The repeated byte ranges of each distinct stretch of a group of anchors."""
         rows = sorted(zip(*(table[c].to_pylist() for c in ("anchor", "digest", "stretch", "copies")), strict=True), key=lambda r: r[0])
         digests, starts, ends = [], [], []
+        met = Counter(r[0] for r in rows)
+        # A stretch alone at its anchor has no other text to match: all of it repeats if it has copies, else nothing.
+        for _, digest, stretch, copies in (r for r in rows if met[r[0]] == 1 and r[3] > 1):
+            digests.append(digest)
+            starts.append(0)
+            ends.append(len(stretch))
+        rows = [r for r in rows if met[r[0]] > 1]
         k = 0
         while k < len(rows):
             stop, size = k, 0
