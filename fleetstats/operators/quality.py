@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstats.functions import count_if
@@ -169,3 +169,22 @@ def stale_hosts(hosts: DataFrame, metrics: DataFrame, quiet_days: int = 3) -> Da
         "last_seen",
         F.timestamp_diff("HOUR", F.col("last_seen"), feed_end).cast("bigint").alias("silent_hours"),
     )
+
+
+def inventory_changes(exports: DataFrame) -> DataFrame:
+    """Hosts whose datacenter or business line differs from their previous listing in the daily inventory exports."""
+    listed = exports.select("export_date", "host_id", "datacenter", "biz_line").dropDuplicates(["export_date", "host_id"])
+    before = Window.partitionBy("host_id").orderBy("export_date")
+    old = F.lag(F.struct("export_date", "datacenter", "biz_line")).over(before)
+    moved = ~(
+        F.col("datacenter").eqNullSafe(F.col("old.datacenter")) & F.col("biz_line").eqNullSafe(F.col("old.biz_line"))
+    )
+    return listed.withColumn("old", old).where(F.col("old").isNotNull() & moved).select(
+        "export_date",
+        "host_id",
+        F.col("old.export_date").alias("prev_export_date"),
+        F.col("old.datacenter").alias("old_datacenter"),
+        F.col("datacenter").alias("new_datacenter"),
+        F.col("old.biz_line").alias("old_biz_line"),
+        F.col("biz_line").alias("new_biz_line"),
+    )

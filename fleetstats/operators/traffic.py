@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetstats.functions import count_if, month_of, ratio_pct, safe_ratio
+from fleetstats.functions import LOCAL_ZONE, count_if, iso_to_utc, month_of, ratio_pct, safe_ratio, zone_wall_clock
 
 
 def top_clients_daily(detail: DataFrame, n: int = 10) -> DataFrame:
@@ -149,3 +149,21 @@ def heavy_urls(detail: DataFrame, share: float = 0.01, error: float = 0.0025, tr
         .where(F.col("cnt") >= F.lit(share - error) * F.col("day_req_cnt"))
         .select("log_date", "url", F.col("cnt").alias("approx_req_cnt"), "day_req_cnt")
     )
+
+
+def api_latency(log: DataFrame, prefix: str = "/api/", zone: str = LOCAL_ZONE) -> DataFrame:
+    """Per local day and API URL: timed requests, exact percentiles of their durations, and the longest.
+
+    The percentiles keep a count per distinct millisecond, so a busy URL costs little state.
+    """
+    timed = log.where(
+        F.col("url").startswith(prefix) & F.col("timestamp_utc").isNotNull() & F.col("request_ms").isNotNull()
+    )
+    day = zone_wall_clock(iso_to_utc(F.col("timestamp_utc")), zone).cast("date")
+    return timed.groupBy(day.alias("log_date"), "url").agg(
+        F.count(F.lit(1)).alias("req_cnt"),
+        F.percentile("request_ms", 0.5).alias("p50_ms"),
+        F.percentile("request_ms", 0.95).alias("p95_ms"),
+        F.percentile("request_ms", 0.99).alias("p99_ms"),
+        F.max("request_ms").alias("max_ms"),
+    )

@@ -395,3 +395,13 @@ def ticket_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def cpu_load_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each host's hourly CPU forecast for the day after its last observed day."""
     return models.cpu_profile_forecast(metric_analysis.hourly_rollup(_metric_detail(spark, source_dir)))
+
+
+def api_latency_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact daily latency percentiles per API URL."""
+    return traffic.api_latency(spark.read.parquet(f"{source_dir}/timed_log.parquet"))
+
+
+def inventory_changes_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hosts that moved datacenter or business line between inventory exports."""
+    return quality.inventory_changes(spark.read.parquet(f"{source_dir}/inventory_exports.parquet"))

@@ -14,7 +14,9 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetstats.operators.governance import govern_metrics
 from fleetstats.operators.detail import alert_detail, metric_detail, request_detail
 from fleetstats.operators.marts import (
     alert_monthly,
@@ -96,7 +98,7 @@ def _run_layer(steps: dict[str, Callable[[], int]]) -> dict[str, int]:
         return {name: future.result() for name, future in futures.items()}
 
 
-def build(wh: Warehouse, feeds: dict[str, DataFrame] | None = None, from_layer: str = "ods") -> DataFrame:
+def build(wh: Warehouse, feeds: dict[str, DataFrame] | None = None, from_layer: str = "ods", governed: bool = False) -> DataFrame:
     """Build the warehouse from ``from_layer`` on and return each table's row count.
 
     Starting at ``ods`` lands the feeds (only where absent). Starting later
@@ -105,7 +107,8 @@ def build(wh: Warehouse, feeds: dict[str, DataFrame] | None = None, from_layer:
     so no table is overwritten while it is being read. Tables of one layer
     are independent and are written as concurrent jobs, each counting its
     stored rows from the Parquet footers. A failing table stops the build
-    before the next layer starts.
+    before the next layer starts. With ``governed`` the metric detail reads the
+    governed samples (``clean_ods_zabbix_metric``) in place of the raw ones.
     """
     if from_layer not in LAYERS:
         raise ValueError(f"unknown layer {from_layer!r}; expected one of {LAYERS}")
@@ -115,9 +118,17 @@ def build(wh: Warehouse, feeds: dict[str, DataFrame] | None = None, from_layer:
         if feeds is None:
             raise ValueError("a build from the raw layer needs the feeds")
         counts.update(land_raw(wh, feeds))
+    if governed and start <= 1:
+        wh.replace(govern_metrics(wh.read("ods_zabbix_metric")), "clean_ods_zabbix_metric")
+
+    def source(name: str) -> DataFrame:
+        if governed and name == "ods_zabbix_metric":
+            return wh.read("clean_ods_zabbix_metric").select("hostid", "itemid", "clock_utc", F.col("value_cleaned").alias("value"))
+        return wh.read(name)
+
     for layer in LAYERS[max(start, 1) :]:
         steps = {
-            table: (lambda t=table: wh.replace_counted(DERIVATIONS[t](wh.read), t))
+            table: (lambda t=table: wh.replace_counted(DERIVATIONS[t](source), t))
             for table_layer, table in TABLES
             if table_layer == layer
         }
@@ -252,6 +263,13 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return build(wh, read_feeds(spark, source_dir), "ods")
 
 
+def build_governed_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full build on governed metric samples; returns its daily metric summary, free of out-of-range readings."""
+    wh = Warehouse.for_source(spark, source_dir, "governed")
+    build(wh, read_feeds(spark, source_dir), "ods", governed=True)
+    return wh.read("dws_host_metric_daily")
+
+
 def resume_warehouse(spark: SparkSession, source_dir: str, from_layer: str = "dwd") -> DataFrame:
     """Resume a build at ``from_layer`` from the stored earlier layers.
 

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from fleetstats import schemas
-from fleetstats.operators import marts, models, reports, summary, tickets, traffic
+from fleetstats.operators import marts, models, quality, reports, summary, tickets, traffic
 from fleetstats.operators.detail import alert_detail
 from fleetstats.plans import analysis, warehouse
 from fleetstats.sinks.warehouse import Warehouse
@@ -129,3 +129,23 @@ def test_the_cpu_forecast_learns_from_the_whole_history(spark):
     rows = [("H1", "cpu_pct", T(2026, 1, 1) + dt.timedelta(hours=h), 80.0 if h < 24 * 30 else 20.0) for h in range(24 * 60)]
     hourly = spark.createDataFrame(rows, "host_id string, metric_name string, ts_hour timestamp_ntz, avg_value double")
     assert all(40 < r.forecast_cpu_pct < 60 for r in models.cpu_profile_forecast(hourly).collect())
+
+
+def test_governed_builds_leave_out_of_range_readings_out(spark, feeds):
+    found = warehouse.build_governed_warehouse(spark, feeds).collect()
+    assert [(r.host_id, r.metric_name, r.sample_cnt) for r in found] == [("H1", "cpu_pct", 2)]
+
+
+def test_latency_percentiles_interpolate(spark):
+    rows = [("2026-01-01T17:00:00Z", "/api/a", ms) for ms in (10, 20, 40, None)] + [(None, "/api/a", 5), ("2026-01-01T17:00:00Z", "/x", 5)]
+    found = traffic.api_latency(spark.createDataFrame(rows, "timestamp_utc string, url string, request_ms bigint")).collect()
+    assert [(r.log_date, r.url, r.req_cnt, r.p50_ms, r.p95_ms, r.max_ms) for r in found] == [(D(2026, 1, 2), "/api/a", 3, 20.0, 38.0, 40)]
+
+
+def test_inventory_changes_skip_exports_without_the_host(spark):
+    rows = [(1, "H1", "a", None), (1, "H1", "a", None), (3, "H1", "b", None), (4, "H1", "b", "x"), (5, "H1", "b", "x"), (2, "H2", "a", "x")]
+    exports = spark.createDataFrame(
+        [(D(2026, 1, d), *r) for d, *r in rows], "export_date date, host_id string, datacenter string, biz_line string"
+    )
+    found = [(r.export_date.day, r.prev_export_date.day, r.old_datacenter, r.new_biz_line) for r in quality.inventory_changes(exports).collect()]
+    assert sorted(found) == [(3, 1, "a", None), (4, 3, "b", "x")]
