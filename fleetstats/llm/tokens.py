@@ -38,8 +38,8 @@ class WordTokenizer:
     vocabularies do. Then a text's ids are those of its words, end to end.
     """
 
-    # Words whose ids are kept, about 150 MB; when full, it starts anew.
-    MOST_KNOWN = 600_000
+    # Words whose ids are kept, about 200 MB; when full, it starts anew.
+    MOST_KNOWN = 1_000_000
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
