@@ -43,11 +43,11 @@ def test_benchmark_windows_mark_words(spark, corpus):
     docs = corpus(
         (1, f"x {item.upper()}, y", "s"), (2, "so: only-three É!", "s"), (3, "only three é", "s"), (4, None, "s"), (5, " ".join(item.split()[:12]), "s"),
         (6, f"{short} " + "w " * 100, "s"),
-    )
+    )
     found = {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.contaminated) for r in decontamination.contamination(docs, items).collect()}
     assert found == {
         1: (17, 15, 1, True), 2: (4, 3, 1, True), 3: (3, 0, 0, False), 4: (0, 0, 0, False), 5: (12, 0, 0, False), 6: (103, 3, 1, False),
-    }
+    }
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()) == [3, 4, 5, 6]
     cut = {r.doc_id: r.text for r in decontamination.remove_spans(docs, items).collect()}
     assert (cut[1], cut[2], cut[3], cut[4]) == ("x y", "so: ", "only three é", None)

@@ -89,7 +89,7 @@ PAGES = [
      " thank you for it!</p></div><footer>&copy; 2026</footer></body></html>", "A & B\n\nFirst line goes on.\n\nSecond bold."),
     ("<header>Site</header><main><h2>Title</h2><p>Text of one.</p><form>Name <input></form><p>End", "Title\n\nText of one.\n\nEnd"),
     ("", ""), (None, ""), ("<nav><a>x</a></nav>", ""),
-]
+]
 
 
 def test_main_text_of_unseen_pages(spark):
