@@ -43,7 +43,7 @@ EXPECTED_COUNTS = {
     "dwd_host_metric_dtl": 3, "dwd_alert_dtl": 3, "dwd_nginx_log_dtl": 2,
     "dws_host_metric_daily": 2, "dws_alert_daily": 3, "dws_nginx_daily": 1,
     "ads_host_availability": 2, "ads_top_cpu_host_monthly": 2, "ads_alert_monthly_summary": 2, "ads_api_availability": 1,
-}
+}
 
 
 def test_a_build_gives_fourteen_tables_with_the_expected_rows(spark, feeds):
