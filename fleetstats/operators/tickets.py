@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetstats.functions import LOCAL_OFFSET_HOURS, exact_mean_of_double, hour_bucket, local_time, round_half_up
+from fleetstats.functions import (
+    LOCAL_OFFSET_HOURS,
+    count_if,
+    exact_mean_of_double,
+    hour_bucket,
+    local_time,
+    month_of,
+    round_half_up,
+    seconds_between,
+)
+from fleetstats.sinks.warehouse import ensure_checkpoint_dir
 
 TICKET_COLUMNS = [
     "ticket_id",
@@ -181,6 +191,84 @@ def incidents(versions: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
+def type_pairs(versions: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Alert types that occur in the same incidents, and how much more often than chance (``lift``).
+
+    Incidents are those of ``incidents``. They are first counted by their set of types, so
+    pairs are formed once per distinct set and not once per incident.
+    """
+    tickets = (
+        versions.where(F.col("ticket_id").isNotNull() & F.col("host_id").isNotNull())
+        .groupBy("ticket_id", "host_id", "created_at_utc")
+        .agg(F.collect_set("alert_type").alias("types"))
+    )
+    sessions = gap_sessions(tickets, "host_id", "created_at_utc", "ticket_id", gap_minutes)
+    by_incident = (
+        sessions.select("host_id", "session_no", F.explode_outer("types").alias("type"))
+        .groupBy("host_id", "session_no")
+        .agg(F.sort_array(F.collect_set("type")).alias("types"))
+    )
+    ensure_checkpoint_dir(versions.sparkSession)
+    sets = by_incident.groupBy("types").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    single = sets.select(F.explode("types").alias("type"), "n").groupBy("type").agg(F.sum("n").alias("cnt"))
+    pairs = (
+        sets.select("types", "n", F.explode("types").alias("type_a"))
+        .select("type_a", F.explode("types").alias("type_b"), "n")
+        .where(F.col("type_a") < F.col("type_b"))
+        .groupBy("type_a", "type_b")
+        .agg(F.sum("n").alias("together_cnt"))
+    )
+    total = sets.agg(F.sum("n").cast("double")).scalar()
+    return (
+        pairs.join(single.select(F.col("type").alias("type_a"), F.col("cnt").alias("a_cnt")), "type_a")
+        .join(single.select(F.col("type").alias("type_b"), F.col("cnt").alias("b_cnt")), "type_b")
+        .select(
+            "type_a",
+            "type_b",
+            "together_cnt",
+            "a_cnt",
+            "b_cnt",
+            (F.col("together_cnt") * total / (F.col("a_cnt").cast("double") * F.col("b_cnt"))).alias("lift"),
+        )
+    )
+
+
+def downtime_monthly(current: DataFrame, alert_type: str = "service_down") -> DataFrame:
+    """Per local month and host: outages, their minutes within the month, and the availability they leave.
+
+    Every resolved ticket of ``alert_type`` is an outage of ``duration_min`` minutes. Outages that
+    overlap or touch are one. They are cut at the ends of months first and merged month by
+    month; of those that start together only the longest goes into the merge.
+    """
+    start = local_time(F.col("created_at_utc"))
+    outages = current.where(
+        (F.col("alert_type") == alert_type)
+        & (F.col("status") == "resolved")
+        & F.col("host_id").isNotNull()
+        & (F.col("duration_min") > 0)
+    ).select("host_id", start.alias("start"), F.timestamp_add("MINUTE", F.col("duration_min"), start).alias("end"))
+    months = F.sequence(month_of("start"), month_of("end"), F.expr("INTERVAL 1 MONTH"))
+    parts = outages.select("host_id", "start", "end", F.explode(months).alias("stat_month")).select(
+        "stat_month",
+        "host_id",
+        F.greatest("start", F.col("stat_month").cast("timestamp_ntz")).alias("start"),
+        F.least("end", F.add_months("stat_month", 1).cast("timestamp_ntz")).alias("end"),
+    )
+    longest = parts.where(F.col("start") < F.col("end")).groupBy("stat_month", "host_id", "start").agg(F.max("end").alias("end"))
+    earlier = Window.partitionBy("stat_month", "host_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    reached = longest.withColumn("_until", F.max("end").over(earlier))
+    uncovered = F.greatest(seconds_between(F.greatest("start", "_until"), F.col("end")), F.lit(0.0))
+    month_minutes = F.dayofmonth(F.last_day("stat_month")) * 1440
+    return (
+        reached.groupBy("stat_month", "host_id")
+        .agg(
+            count_if(F.col("_until").isNull() | (F.col("start") > F.col("_until"))).alias("outage_cnt"),
+            (F.sum(uncovered) / 60).alias("down_min"),
+        )
+        .withColumn("availability_pct", round_half_up(100 - F.col("down_min") * 100 / month_minutes, 2))
+    )
+
+
 def metric_context(versions: DataFrame, samples: DataFrame, metric: str = "cpu_pct", window_minutes: int = 60) -> DataFrame:
     """For each ticket, the host's ``metric`` samples in the ``window_minutes`` before it was raised (end excluded).
 

@@ -350,6 +350,16 @@ def alert_flapping_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     return tickets.flapping_alerts(_feed(spark, source_dir, "alert_ticket"))
 
 
+def alert_type_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alert types that share incidents more or less often than chance, as a lead to common causes."""
+    return tickets.type_pairs(_feed(spark, source_dir, "alert_ticket"))
+
+
+def host_downtime_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Downtime and time-based availability per host and local month, from resolved service-down tickets."""
+    return tickets.downtime_monthly(tickets.current_state(_feed(spark, source_dir, "alert_ticket")))
+
+
 def ticket_metric_context(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each ticket, the host's CPU samples in the hour before it was raised."""
     return tickets.metric_context(_feed(spark, source_dir, "alert_ticket"), _feed(spark, source_dir, "metric_export"))

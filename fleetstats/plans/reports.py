@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from fleetstats.operators.detail import metric_detail
 from fleetstats.operators.marts import combined_availability, sample_availability, top_hosts_monthly
-from fleetstats.operators.reports import alert_overview, busiest_apis, head_with_total, host_trend, top_hosts
+from fleetstats.operators.reports import (
+    alert_overview,
+    busiest_apis,
+    head_with_total,
+    host_trend,
+    top_hosts,
+    weekly_operations,
+)
 from fleetstats.operators.summary import metric_daily
 from fleetstats.plans.warehouse import derive_from_feeds
 from fleetstats.sinks.warehouse import Warehouse
@@ -49,6 +56,12 @@ def report_head_with_total(
     return head_with_total(report, [F.col("stat_date").asc()], n)
 
 
+def weekly_ops_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per week: host and API availability, the busiest host and alert counts."""
+    tables = ("ads_host_availability", "dws_host_metric_daily", "dwd_alert_dtl", "ads_api_availability")
+    return weekly_operations(*[derive_from_feeds(spark, source_dir, t) for t in tables])
+
+
 def top_cpu_hosts_from_raw(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """Raw samples straight to the ``n`` highest-CPU hosts of each month.
 

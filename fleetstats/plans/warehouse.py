@@ -26,7 +26,7 @@ from fleetstats.operators.marts import (
 )
 from fleetstats.operators.summary import alert_daily, metric_daily, request_daily
 from fleetstats.sinks.warehouse import Warehouse
-from fleetstats.sources.feeds import read_feed
+from fleetstats.sources.feeds import read_csv_feed, read_feed, require_csv_columns
 
 LAYERS = ["ods", "dwd", "dws", "ads"]
 
@@ -270,6 +270,22 @@ def build_governed_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("dws_host_metric_daily")
 
 
+def build_from_csv(wh: Warehouse, paths: dict[str, str]) -> DataFrame:
+    """Full build from headered CSV deliveries, one file or folder per feed; returns (layer, table_name, row_cnt).
+
+    A delivery that lacks a declared column or holds a value that does not fit its type stops the build.
+    """
+    feeds = {feed: read_csv_feed(wh.spark, paths[feed], feed) for feed in RAW_TABLES}
+    try:
+        return build(wh, feeds, "ods")
+    except Exception:
+        # Each file's header is checked as it is read; after a failure, name the columns if that was the cause.
+        for feed, rows in feeds.items():
+            for file in rows.inputFiles():
+                require_csv_columns(wh.spark, file, feed)
+        raise
+
+
 def resume_warehouse(spark: SparkSession, source_dir: str, from_layer: str = "dwd") -> DataFrame:
     """Resume a build at ``from_layer`` from the stored earlier layers.
 

@@ -38,6 +38,13 @@ def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(path)
 
 
+def require_csv_columns(spark: SparkSession, path: str, name: str, *, delimiter: str = ",") -> None:
+    """Refuse a headered CSV file that lacks a declared column of its feed."""
+    missing = set(FEED_SCHEMAS[name].names) - set(spark.read.csv(path, header=True, sep=delimiter).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+
+
 def read_csv_feed(
     spark: SparkSession,
     path: str,
@@ -46,11 +53,20 @@ def read_csv_feed(
     delimiter: str = ",",
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 ) -> DataFrame:
-    """Read a headered CSV delivery of a feed with its declared schema, failing on any row that does not fit."""
+    """Read a headered CSV delivery of a feed with its declared schema, failing on any row or header that does not fit.
+
+    An empty field is NULL and a pair of quotes is empty text. Quotes within quoted fields are
+    doubled. Since fields may hold line breaks, a file is read by one task: deliver large feeds in many files.
+    """
     return (
         spark.read.schema(FEED_SCHEMAS[name])
         .option("header", True)
+        .option("enforceSchema", False)
         .option("sep", delimiter)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("nullValue", "\x00")  # no field holds it, which leaves "" to mean empty text
         .option("mode", "FAILFAST")
         .option("timestampNTZFormat", timestamp_format)
         .option("encoding", "UTF-8")
