@@ -100,16 +100,15 @@ def export_parquet_files(spark: SparkSession, source_dir: str, max_rows: int = E
 
 
 def land_zabbix_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monitoring history landed in the raw metric layout as ``ods_zabbix_history``, with rejects counted beside it."""
+    """Monitoring history added to ``ods_zabbix_history`` in the raw metric layout, with rejects counted beside it.
+
+    The source keeps only its last days, so rows landed by earlier runs stay; landing a row again adds nothing.
+    """
     hist, items, rules = (_feed(spark, source_dir, n) for n in ("zbx_history", "zbx_items", "metric_rules"))
     store = _store(spark, source_dir)
-    # Both outputs come from one mapping; keep it (memory, then disk) for the second write.
-    mapped = history.map_history(hist, items, rules).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.replace(history.rejects_of(mapped), "ods_zabbix_history_rejects")
-        return store.replace(history.landed_of(mapped), "ods_zabbix_history")
-    finally:
-        mapped.unpersist()
+    # Counting the rejects scans the item ids alone, which costs less than keeping the mapped feed.
+    store.replace(history.history_rejects(hist, items, rules), "ods_zabbix_history_rejects")
+    return store.add_new(history.history_as_metrics(hist, items, rules), "ods_zabbix_history")
 
 
 def history_hourly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:

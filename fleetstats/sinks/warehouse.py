@@ -107,6 +107,16 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(table))
         return self.read(table)
 
+    def add_new(self, df: DataFrame, table: str) -> DataFrame:
+        """Append the rows of ``df`` that the table does not hold yet; rows that ``df`` repeats stay repeated.
+
+        Columns must hold no NULL. Return the stored rows.
+        """
+        if not self.committed(table):
+            return self.replace(df, table)
+        df.join(self.read(table), df.columns, "left_anti").write.mode("append").parquet(self.path(table))
+        return self.read(table)
+
     def land_once_counted(self, df: DataFrame, table: str) -> int:
         """``land_once`` returning the stored row count (Parquet footers only, no data pages)."""
         return self.land_once(df, table).count()
@@ -131,7 +141,9 @@ class Warehouse:
             .partitionBy(*by)
             .parquet(self.path(table))
         )
-        return self.read(table)
+        # An empty table has no files to take the schema from.
+        schema = df.select(*[c for c in df.columns if c not in by], *by).schema
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
     def export_files(self, df: DataFrame, table: str, max_rows: int) -> DataFrame:
         """Write ``df`` as a Parquet folder in which no file holds more than ``max_rows`` rows."""

@@ -16,7 +16,7 @@ from fleetstats.functions import clf_time_to_utc, utc_iso_text
 # Combined log format: addr - - [dd/Mon/yyyy:HH:mm:ss +zzzz] "METHOD URL PROTOCOL" status bytes ...
 COMBINED_LOG_PATTERN = (
     r'^(\S+) - - \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] '
-    r'"(\S+) (\S+) (\S+)" (\d{3}) (\d+|-)'
+    r'"(\S+) (\S+) (\S+)" (\d{3}) (\d+|-)(?= |\z)'
 )
 
 # The pattern's seven groups, one per line: address, time, method, url, protocol, status, bytes.
