@@ -274,10 +274,14 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = MIN_PERC
     )
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the document of smallest doc_id from each group of near duplicates."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with only the document of smallest doc_id from each group of near duplicates.
+
+    Documents without an id stay, and so do all rows of an id that any of its rows keeps.
+    """
+    own = F.col("doc_id") == F.col("component_id")
+    gone = near_duplicates(docs, width, percent).groupBy("doc_id").agg(F.bool_or(own).alias("stays")).where("NOT stays")
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

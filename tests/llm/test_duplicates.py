@@ -24,23 +24,36 @@ def random_texts(seed: int) -> list[str | None]:
     return texts
 
 
-def test_components_match_all_pairs(corpus, monkeypatch):
-    monkeypatch.setattr(similarity, "BLOCK", 3)  # so that families are compared in blocks
-    texts = random_texts(1)
+def all_pairs(texts: list[str | None], width: int, percent: int) -> tuple[list[set], list[int]]:
+    """The word n-grams of every text, and the first text that links lead to from it."""
     sets = []
     for text in texts:
         words = (text or "").lower().split()
-        sets.append({tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+        sets.append({tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set())
     root = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
-    found = similarity.near_duplicates(corpus(*((i, t, "s") for i, t in enumerate(texts)))).collect()
+    return sets, root
+
+
+def test_components_match_all_pairs(corpus, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK", 3)  # so that families are compared in blocks
+    texts = random_texts(1)
+    sets, root = all_pairs(texts, 4, 85)
+    docs = corpus(*((i, t, "s") for i, t in enumerate(texts)))
+    found = similarity.near_duplicates(docs).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
-    kept = similarity.keep_one_of_each(corpus(*((i, t, "s") for i, t in enumerate(texts)))).collect()
-    assert sorted(r.doc_id for r in kept) == sorted(set(root))
+    kept = similarity.keep_one_of_each(docs).collect()
+    assert sorted(r.doc_id for r in kept) == sorted(set(all_pairs(texts, 5, 80)[1]))
+
+
+def test_documents_without_an_id_are_kept(corpus):
+    text = " ".join(f"w{k}" for k in range(60))
+    docs = corpus((1, text, "s"), (2, text, "s"), (None, text, "s"), (None, None, "s"))
+    assert sorted(str(r.doc_id) for r in similarity.keep_one_of_each(docs).collect()) == ["1", "None", "None"]
 
 
 def test_empty_tables_have_no_duplicates(corpus):
