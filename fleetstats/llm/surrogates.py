@@ -66,18 +66,20 @@ def _letters(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), one), "")
 
 
-def _name(value: Column, key: str, attempt: Column) -> Column:
+def _name(value: Column, key: str, attempt: int) -> Column:
     """Title and name with each word of the name invented anew, in its script and, for a given name, its gender."""
     words = F.split(value, " ")
     female = value.rlike(f"^(?:{FEMALE_TITLES})\\b")
 
     def one(word: Column, k: Column) -> Column:
         given = (k == 1) & (F.size(words) > 2)
-        digest = F.sha2(F.concat_ws("\x00", F.lit(key), attempt.cast("string"), word), 256)
+        digest = F.sha2(F.concat_ws("\x00", F.lit(key), F.lit(str(attempt)), word), 256)
 
         def spell(script: str) -> Column:
             table = F.array(*map(F.lit, SYLLABLES[script]))
-            parts = [F.get(table, _byte(digest, F.lit(2 * i)) % len(SYLLABLES[script])) for i in range(4)]
+            # A corpus can hold more names than there are of four syllables, so later attempts take longer ones.
+            length = min(31, 4 + attempt // 3)
+            parts = [F.get(table, _byte(digest, F.lit(2 * i)) % len(SYLLABLES[script])) for i in range(length)]
             end = F.when(~given, "").when(female, FEMALE_ENDS[script]).otherwise(MALE_ENDS[script])
             return F.initcap(F.concat(*parts, end))
 
@@ -87,9 +89,9 @@ def _name(value: Column, key: str, attempt: Column) -> Column:
     return F.array_join(F.transform(words, one), " ")
 
 
-def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
+def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     """The surrogate that ``key`` gives an entity in a numbered attempt."""
-    digest = F.sha2(F.concat_ws("\x00", F.lit(key), attempt.cast("string"), value), 256)
+    digest = F.sha2(F.concat_ws("\x00", F.lit(key), F.lit(str(attempt)), value), 256)
 
     def draw(d: Column) -> Column:
         domain = F.concat(F.lit("@"), F.substring_index(value, "@", -1))
@@ -98,7 +100,7 @@ def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
         hexadecimal = F.substr(d, F.lit(1), F.char_length(value))
         # Short mailbox names leave few others of their format, so after some attempts they grow.
         mailbox = F.concat(
-            _letters(F.substring_index(value, "@", 1), d), F.substr(d, F.lit(1), F.when(attempt > 2, attempt).otherwise(0))
+            _letters(F.substring_index(value, "@", 1), d), F.substr(d, F.lit(1), F.lit(attempt if attempt > 2 else 0))
         )
         return (
             F.when(kind == "email", F.concat(mailbox, domain))
@@ -121,7 +123,7 @@ def assign(entities: DataFrame, key: str) -> DataFrame:
     known = stored(entities.select("entity", kind_of(F.col("entity")).alias("kind")), "entities")
     waiting, done, attempt = known, None, 0
     while True:
-        drawn = waiting.select("entity", "kind", surrogate(F.col("kind"), F.col("entity"), key, F.lit(attempt)).alias("surrogate"))
+        drawn = waiting.select("entity", "kind", surrogate(F.col("kind"), F.col("entity"), key, attempt).alias("surrogate"))
         taken = known.select(F.col("entity").alias("surrogate"))
         if done is not None:
             taken = taken.union(done.select("surrogate"))

@@ -85,3 +85,9 @@ def test_surrogates_stay_distinct_in_a_crowded_format(spark):
     names = spark.range(100).select(F.format_string("%02d@x.example.com", "id").alias("entity"))
     found = surrogates.assign(names, "key").collect()
     assert len({r.surrogate for r in found}) == 100 and not {r.surrogate for r in found} & {r.entity for r in found}
+
+
+def test_surrogate_names_grow_when_short_ones_run_out(spark, monkeypatch):
+    monkeypatch.setitem(surrogates.SYLLABLES, "Latin", ["ba", "be"])  # sixteen names of four syllables
+    names = spark.range(40).select(F.concat(F.lit("Mr. Q"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("entity"))
+    assert len({r.surrogate for r in surrogates.assign(names, "key").collect()}) == 40
