@@ -89,6 +89,8 @@ def outlier_samples(detail: DataFrame, sigmas: int = 3) -> DataFrame:
     one window partition. The test ``|x - mean| > k * std`` is decided exactly
     in decimal arithmetic as ``(n*x - sum)^2 > k^2 * (n*sumsq - sum^2)``, so a
     sample lying exactly ``k`` deviations out is never misjudged by rounding.
+    Only samples that a cheaper test in doubles finds near or beyond the limit
+    come to that.
     """
     keyed = detail.withColumn("_date", F.col("ts_hour").cast("date"))
     v = F.col("metric_value")
@@ -112,7 +114,10 @@ def outlier_samples(detail: DataFrame, sigmas: int = 3) -> DataFrame:
     scaled_dev = F.col("_n") * v - F.col("_sum")
     outlier = scaled_dev * scaled_dev > F.lit(sigmas * sigmas).cast("decimal(10,0)") * F.col("_spread")
     value = v.cast("double")
-    return joined.where(outlier).select(
+    # Doubles err by less than a 10^-15th of the numbers they are computed from.
+    slack = (F.abs(value) + F.abs("day_mean")) * F.lit(1e-15)
+    near = F.abs(value - F.col("day_mean")) + slack >= F.col("day_std") * F.lit(sigmas * (1 - 1e-9))
+    return joined.where(near & outlier).select(
         "host_id",
         "metric_name",
         "ts_beijing",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstats.functions import count_if
+from fleetstats.sinks.warehouse import ensure_checkpoint_dir
 
 STANDARD_METRICS = ["cpu_pct", "mem_pct", "disk_pct", "net_in_kbps"]
 PERCENT_METRICS = ["cpu_pct", "mem_pct", "disk_pct"]
@@ -158,8 +159,9 @@ def orphan_hosts(hosts: DataFrame, metrics: DataFrame, tickets: DataFrame) -> Da
 
 def stale_hosts(hosts: DataFrame, metrics: DataFrame, quiet_days: int = 3) -> DataFrame:
     """Inventory hosts with no samples, or whose last sample is more than ``quiet_days`` before the feed's end."""
-    last_seen = metrics.groupBy(F.col("hostid").alias("_host")).agg(F.max("clock_utc").alias("last_seen"))
-    # The feed's end is the latest of the per-host maxima: no second scan of the samples.
+    ensure_checkpoint_dir(metrics.sparkSession)
+    # One row per host, stored: the feed's end is read from it too, so the samples are scanned once.
+    last_seen = metrics.groupBy(F.col("hostid").alias("_host")).agg(F.max("clock_utc").alias("last_seen")).checkpoint()
     feed_end = last_seen.agg(F.max("last_seen")).scalar()
     inventory = hosts.where(F.col("host_id").isNotNull()).select("host_id").distinct()
     joined = inventory.join(last_seen, F.col("host_id") == F.col("_host"), "left")

@@ -44,17 +44,18 @@ def hourly_profile(detail: DataFrame) -> DataFrame:
     """Traffic by local hour of day: requests, mean per day over all days of the log, and server-error share.
 
     Requests are first counted per (hour of day, day), a table of at most 24
-    rows per day; the number of days and the hourly totals both come from it,
-    so the log is scanned once.
+    rows per day. Each hour keeps its days, and the 24 hours together give the
+    days of the whole log, so the log is scanned once.
     """
     per_hour_day = detail.groupBy(F.hour("ts_beijing").alias("hour_of_day"), F.col("log_date")).agg(
         F.count(F.lit(1)).alias("_req"), count_if(F.col("status") >= 500).alias("_err")
     )
-    days = per_hour_day.agg(F.count_distinct("log_date")).scalar()
     per_hour = per_hour_day.groupBy("hour_of_day").agg(
-        F.sum("_req").cast("bigint").alias("req_cnt"), F.sum("_err").alias("_err")
+        F.sum("_req").cast("bigint").alias("req_cnt"), F.sum("_err").alias("_err"), F.collect_set("log_date").alias("_days")
     )
-    return per_hour.select(
+    all_hours = Window.partitionBy(F.lit(0))
+    days = F.size(F.array_distinct(F.flatten(F.col("_all_days"))))
+    return per_hour.withColumn("_all_days", F.collect_list("_days").over(all_hours)).select(
         F.col("hour_of_day").cast("int").alias("hour_of_day"),
         "req_cnt",
         safe_ratio(F.col("req_cnt"), days).alias("avg_req_per_day"),

@@ -66,13 +66,17 @@ def history_gaps(history: DataFrame, items: DataFrame, factor: float = 2.0) -> D
     """Gaps in each monitoring item's history longer than ``factor`` times the item's usual sampling interval.
 
     Repeated (item, clock) rows count once. The usual interval is the exact
-    median of the item's gaps. The window runs per item over the retained
-    history only, so its size is bounded by retention and sampling rate.
+    median of the item's gaps. Gaps within a day are found per item and day,
+    and those between days from each day's first and last sample, so no task
+    holds an item's whole history.
     """
-    points = history.select("itemid", "clock").distinct()
-    w = Window.partitionBy("itemid").orderBy("clock")
+    points = history.select("itemid", "clock", F.floor(F.col("clock") / 86400).alias("_day")).distinct()
+    within = Window.partitionBy("itemid", "_day").orderBy("clock")
+    across = Window.partitionBy("itemid").orderBy("_day")
+    days = points.groupBy("itemid", "_day").agg(F.min("clock").alias("clock"), F.max("clock").alias("_last"))
     gaps = (
-        points.select("itemid", F.lag("clock").over(w).alias("_prev"), "clock")
+        points.select("itemid", F.lag("clock").over(within).alias("_prev"), "clock")
+        .unionByName(days.select("itemid", F.lag("_last").over(across).alias("_prev"), "clock"))
         .where(F.col("_prev").isNotNull())
         .withColumn("gap_s", F.col("clock") - F.col("_prev"))
     )
