@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,17 +131,12 @@ def history_item_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def land_shipped_access_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Shipped log lines landed once each as ``ods_shipped_requests``; unparsed lines go to ``ods_shipped_quarantine``."""
-    # Both outputs come from one parse; keep it (memory, then disk) for the second write.
-    parsed = shipped.parse_lines(shipped.first_deliveries(_feed(spark, source_dir, "shipped_logs")))
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good, bad = shipped.split_parsed(parsed)
-        store = _store(spark, source_dir)
-        store.replace(bad, "ods_shipped_quarantine")
-        return store.replace(good, "ods_shipped_requests")
-    finally:
-        parsed.unpersist()
+    """Shipped log lines landed once each in ``ods_shipped_lines``; returns the requests among them.
+
+    The table is split by ``parsed``; lines that do not parse are kept there with their text (``shipped.quarantine_of``).
+    """
+    lines = shipped.to_store(shipped.parse_lines(shipped.first_deliveries(_feed(spark, source_dir, "shipped_logs"))))
+    return shipped.requests_of(_store(spark, source_dir).write_partitioned(lines, "ods_shipped_lines", ["parsed"], gather=False))
 
 
 def land_feeds_inferred(spark: SparkSession, csv_paths: Mapping[str, str], store_source: str) -> DataFrame:

@@ -125,17 +125,21 @@ class Warehouse:
         """``replace`` returning the stored row count (Parquet footers only, no data pages)."""
         return self.replace(df, table).count()
 
-    def write_partitioned(self, df: DataFrame, table: str, by: Sequence[str], only_present: bool = False) -> DataFrame:
+    def write_partitioned(
+        self, df: DataFrame, table: str, by: Sequence[str], only_present: bool = False, gather: bool = True
+    ) -> DataFrame:
         """Store ``df`` split into one folder per value of ``by``.
 
         By default the whole table is replaced. With ``only_present`` only the
         partitions that occur in ``df`` are replaced and every other partition
         keeps its files, so one date can be rewritten alone.
+
+        ``gather`` brings the rows of a value together in few tasks, which keeps
+        files few; adaptive execution splits a value too large for one task and
+        joins small ones. It saves nothing where ``by`` has only a few values.
         """
-        # Rows of a value meet in few tasks, which keeps files few; adaptive
-        # execution splits a value too large for one task and joins small ones.
         (
-            df.hint("rebalance", *by)
+            (df.hint("rebalance", *by) if gather else df)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic" if only_present else "static")
             .partitionBy(*by)

@@ -71,13 +71,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("_parsed", F.col("_ok") & F.col("timestamp_utc").isNotNull()).drop("_ok")
 
 
-def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(request rows, quarantine rows with name and text) from the output of ``parse_lines``."""
-    good = parsed.where(F.col("_parsed")).select(*PARSED_COLUMNS)
-    bad = parsed.where(~F.col("_parsed")).select(*IDENTITY, "shipped_at", "message")
-    return good, bad
+def to_store(parsed: DataFrame) -> DataFrame:
+    """Output of ``parse_lines`` as it is stored, split by ``parsed``: the text is kept only for lines that do not parse."""
+    raw = [F.when(~F.col("_parsed"), F.col(c)).alias(c) for c in ("shipped_at", "message")]
+    return parsed.select(*PARSED_COLUMNS, *raw, F.col("_parsed").alias("parsed"))
+
+
+def requests_of(stored: DataFrame) -> DataFrame:
+    """The request rows of stored lines."""
+    return stored.where(F.col("parsed")).select(*PARSED_COLUMNS)
+
+
+def quarantine_of(stored: DataFrame) -> DataFrame:
+    """Name, delivery time and text of the stored lines that did not parse."""
+    return stored.where(~F.col("parsed")).select(*IDENTITY, "shipped_at", "message")
 
 
 def land_lines(shipped: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(parsed requests, quarantine) from shipped lines, each named line counted once."""
-    return split_parsed(parse_lines(first_deliveries(shipped)))
+    lines = to_store(parse_lines(first_deliveries(shipped)))
+    return requests_of(lines), quarantine_of(lines)

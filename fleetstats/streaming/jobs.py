@@ -391,44 +391,35 @@ def stream_cpu_hot_hours(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- shipped lines landed exactly once ------------------------------------------------------
 
 
-def land_lines_job(
-    spark: SparkSession, source: DataFrame, where: StreamLocations, compact_every: int = COMPACT_EVERY
-) -> StreamJob:
-    """Land each named line once, whenever it is redelivered; unparsed lines go to a quarantine log.
+def land_lines_job(spark: SparkSession, source: DataFrame, where: StreamLocations) -> StreamJob:
+    """Land each named line once, whenever it is redelivered; lines that do not parse are kept aside with their text.
 
     Redeliveries are dropped by Structured Streaming's state store keyed by
     the line's name, which is checkpointed with the query, so a redelivery
-    after a restart is recognised too.
+    after a restart is recognised too. The file sink only ever adds files, in
+    folders for parsed and other lines, and names those of finished batches.
     """
-    landed = BatchLog(spark, where.table("requests"), merge=lambda rows: rows)
-    quarantine = BatchLog(spark, where.table("quarantine"), merge=lambda rows: rows)
-    lines = shipped.with_identity(source).dropDuplicates(shipped.IDENTITY)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = shipped.parse_lines(batch)
-        good = parsed.where(F.col("_parsed")).select(*shipped.PARSED_COLUMNS)
-        bad = parsed.where(~F.col("_parsed")).select(*shipped.IDENTITY, "shipped_at", "message")
-        landed.write_and_maybe_compact(good, batch_id, compact_every)
-        quarantine.write_and_maybe_compact(bad, batch_id, compact_every)
-
-    writer = lines.writeStream.outputMode("append").foreachBatch(batch_writer(handle))
+    lines = shipped.to_store(shipped.parse_lines(shipped.with_identity(source).dropDuplicates(shipped.IDENTITY)))
+    path = where.table("lines")
+    writer = lines.writeStream.outputMode("append").format("parquet").partitionBy("parsed").option("path", path)
 
     def result() -> DataFrame:
-        rows = landed.read()
-        if rows is None:
-            return shipped.parse_lines(shipped.with_identity(spark.createDataFrame([], source.schema))).select(
-                *shipped.PARSED_COLUMNS
-            )
-        return rows.select(*shipped.PARSED_COLUMNS)
+        return shipped.requests_of(landed_lines(spark, lines.schema, path))
 
     return StreamJob(writer, where.checkpoint, result)
 
 
-def land_lines_stream(
-    spark: SparkSession, source: DataFrame, where: StreamLocations, compact_every: int = COMPACT_EVERY
-) -> DataFrame:
+def landed_lines(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """The lines that a landing stream has stored so far."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:  # nothing has arrived yet
+        return spark.createDataFrame([], schema)
+
+
+def land_lines_stream(spark: SparkSession, source: DataFrame, where: StreamLocations) -> DataFrame:
     """Run ``land_lines_job`` over everything available, stop, and return its result."""
-    return land_lines_job(spark, source, where, compact_every=compact_every).run_until_caught_up()
+    return land_lines_job(spark, source, where).run_until_caught_up()
 
 
 def stream_land_shipped_lines(spark: SparkSession, source_dir: str) -> DataFrame:

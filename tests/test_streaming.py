@@ -133,13 +133,19 @@ def test_shipped_lines_redelivered_after_restart_land_once(spark, scratch, sf_od
         return table.slice(0, max(1, table.num_rows // 3))
 
     def run(spark, source, where):
-        return jobs.land_lines_stream(spark, source, where, compact_every=2)
+        return jobs.land_lines_stream(spark, source, where)
 
     def expected(df):
         good, _ = shipped.land_lines(df)
         return good
 
     _restart_case(spark, scratch, sf_odd, "shipped_logs", run, expected, redeliver)
+    name = "test_shipped_lines_redelivered_after_restart_land_once"
+    where = StreamLocations(spark, os.path.join(scratch, f"pieces-{name}"), name)
+    # Every file in the folder, whether the sink's log names it or not: no stored row is ever copied.
+    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    stored = sum(files.parquet(f"{where.table('lines')}/parsed={p}").count() for p in ("true", "false"))
+    assert stored == read_feed(spark, sf_odd, "shipped_logs").select("agent.hostname", "log.path", "log.offset").distinct().count()
 
 
 def test_cpu_hot_hours_survive_restart_with_compaction(spark, scratch, sf_odd):
