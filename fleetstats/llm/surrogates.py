@@ -143,7 +143,7 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     stay as they are. Rows are told apart by ``id_col``; rows that repeat an id must repeat the text.
     """
     pattern = F.lit(ANY_ENTITY)
-    found = docs.where(F.col(text_col).rlike("[0-9]|" + PATTERNS["name"])).select(
+    found = docs.select(
         F.col(id_col).alias("id"), F.posexplode(F.regexp_extract_all(text_col, pattern, F.lit(0))).alias("at", "entity")
     )
     found = stored(found.distinct(), "found-entities")

@@ -81,6 +81,16 @@ def test_surrogates_keep_kind_and_identity(corpus):
     assert new[3] == (None, 0) and new[4] == ("nothing here", 0)
 
 
+def test_entities_without_digits_are_replaced(corpus):
+    # The address and the secret are made up.
+    secret = "abcdefab" * 4
+    docs = corpus((1, "Write to jane.doe@example.com", "s"), (2, f"token {secret}", "s"))
+    found = surrogates.replace_entities(docs, "key").select("row.*", "n_entities").collect()
+    new = {r.doc_id: (r.text, r.n_entities) for r in found}
+    assert new[1][1] == new[2][1] == 1 and "jane.doe" not in new[1][0] and secret not in new[2][0]
+    assert re.fullmatch(r"Write to [a-z]{4}\.[a-z]{3}@example\.com", new[1][0])
+
+
 def test_surrogates_stay_distinct_in_a_crowded_format(spark):
     names = spark.range(100).select(F.format_string("%02d@x.example.com", "id").alias("entity"))
     found = surrogates.assign(names, "key").collect()
