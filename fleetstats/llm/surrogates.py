@@ -3,12 +3,16 @@
 Detected entities are listed once for the whole corpus. Each receives a
 surrogate drawn from a keyed hash of itself, so the same entity reads the same
 everywhere. Surrogates that would be shared by two entities, or that are
-themselves an entity of the corpus, are drawn anew. Everything runs as SQL
+themselves an entity of the corpus, are drawn anew. A name is found by its
+title, and each of its words is an entity of its own: it is replaced wherever
+the document repeats it, with or without a title. Everything runs as SQL
 functions, aggregations and joins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,14 @@ from fleetstats.llm.common import bind, stored
 
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа|Κυρία"
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|г-н|Κύριος"
-# Entities by kind. No pattern may hold a capturing group.
+OTHER_TITLES = "Dr|Prof|Professor|Doctor"
+_TITLE = rf"(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})(?!\p{{L}})\.?"
+# A word of a name, after initials or a prefix as in O'Brien.
+_PART = r"(?:\p{Lu}\. ?)*+(?:\p{Lu}['’])?\p{Lu}\p{L}+"
+TITLED_NAME = rf"(?<!\p{{L}}){_TITLE}(?: {_TITLE})*+ {_PART}(?:[ -]{_PART}){{0,3}}"
+# A capitalised word that does not begin an e-mail address.
+NAME_WORD = r"(?<!\p{L})\p{Lu}\p{L}++(?![A-Za-z0-9._%+-]*+@)"
+# Entities by kind, except names. No pattern may hold a capturing group.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "address": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])",
@@ -25,9 +36,9 @@ PATTERNS = {
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
     "account": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![0-9A-Za-z])",
     "number": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])",
-    "name": rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 ANY_ENTITY = "|".join(PATTERNS.values())
+ENTITY_OR_WORD = f"{ANY_ENTITY}|{NAME_WORD}"
 # Syllables of invented names, by script.
 SYLLABLES = {
     "Latin": "ba be da do fa fi ga ka ke la le li ma mi na no pa ra re ro sa se ta ti".split(),
@@ -39,8 +50,8 @@ MALE_ENDS = {"Latin": "n", "Cyrillic": "н", "Greek": "ς"}
 
 
 def kind_of(entity: Column) -> Column:
-    """The kind of a detected entity."""
-    kind = F.lit("number")
+    """The kind of a detected entity; what no pattern fits is a word of a name."""
+    kind = F.lit("name")
     for name in reversed(PATTERNS):
         kind = F.when(entity.rlike(f"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
     return kind
@@ -66,27 +77,19 @@ def _letters(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), one), "")
 
 
-def _name(value: Column, key: str, attempt: int) -> Column:
-    """Title and name with each word of the name invented anew, in its script and, for a given name, its gender."""
-    words = F.split(value, " ")
-    female = value.rlike(f"^(?:{FEMALE_TITLES})\\b")
-
-    def one(word: Column, k: Column) -> Column:
-        given = (k == 1) & (F.size(words) > 2)
-        digest = F.sha2(F.concat_ws("\x00", F.lit(key), F.lit(str(attempt)), word), 256)
-
-        def spell(script: str) -> Column:
-            table = F.array(*map(F.lit, SYLLABLES[script]))
-            # A corpus can hold more names than there are of four syllables, so later attempts take longer ones.
-            length = min(31, 4 + attempt // 3)
-            parts = [F.get(table, _byte(digest, F.lit(2 * i)) % len(SYLLABLES[script])) for i in range(length)]
-            end = F.when(~given, "").when(female, FEMALE_ENDS[script]).otherwise(MALE_ENDS[script])
-            return F.initcap(F.concat(*parts, end))
+def _name(word: Column, kind: Column, digest: Column, attempt: int) -> Column:
+    """An invented name in the script of ``word`` and, for a given name, of its gender."""
 
-        new = F.when(word.rlike(r"\p{IsCyrillic}"), spell("Cyrillic")).when(word.rlike(r"\p{IsGreek}"), spell("Greek"))
-        return F.when(k == 0, word).otherwise(new.otherwise(spell("Latin")))
+    def spell(script: str) -> Column:
+        table = F.array(*map(F.lit, SYLLABLES[script]))
+        # A corpus can hold more names than there are of four syllables, so later attempts take longer ones.
+        length = min(31, 4 + attempt // 3)
+        parts = [F.get(table, _byte(digest, F.lit(2 * i)) % len(SYLLABLES[script])) for i in range(length)]
+        end = F.when(kind == "female name", FEMALE_ENDS[script]).when(kind == "male name", MALE_ENDS[script]).otherwise("")
+        return F.initcap(F.concat(*parts, end))
 
-    return F.array_join(F.transform(words, one), " ")
+    new = F.when(word.rlike(r"\p{IsCyrillic}"), spell("Cyrillic")).when(word.rlike(r"\p{IsGreek}"), spell("Greek"))
+    return new.otherwise(spell("Latin"))
 
 
 def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
@@ -108,19 +111,35 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
             .when(kind == "phone", F.concat(country, _letters(F.substr(value, F.char_length(country) + 1), d)))
             .when(kind == "secret", F.when(value.rlike("[A-F]"), F.upper(hexadecimal)).otherwise(hexadecimal))
             .when(kind == "account", F.concat(F.substr(value, F.lit(1), F.lit(2)), _letters(F.substr(value, F.lit(3)), d)))
-            .when(kind == "name", _name(value, key, attempt))
+            .when(kind.endswith("name"), _name(value, kind, d, attempt))
             .otherwise(_letters(value, d))
         )
 
     return bind(digest, draw)
 
 
-def assign(entities: DataFrame, key: str) -> DataFrame:
+def name_words(docs: DataFrame, text: Column) -> DataFrame:
+    """The words of all titled names by document: ``id``, ``word`` and its ``kind``, which a given name's title tells."""
+    titled = docs.select("id", F.explode(F.regexp_extract_all(text, F.lit(TITLED_NAME), F.lit(0))).alias("name"))
+    bare = F.regexp_replace("name", rf"^{_TITLE}(?: {_TITLE})*+ ", "")
+    words = titled.select("id", "name", F.posexplode(F.regexp_extract_all(bare, F.lit(r"\p{Lu}\p{L}+"), F.lit(0))).alias("k", "word"), bare.alias("bare"))
+    given = (F.col("k") == 0) & F.col("bare").contains(" ")
+    return words.select(
+        "id",
+        "word",
+        F.when(given & F.col("name").rlike(rf"(?<!\p{{L}})(?:{FEMALE_TITLES})(?!\p{{L}})"), "female name")
+        .when(given & F.col("name").rlike(rf"(?<!\p{{L}})(?:{MALE_TITLES})(?!\p{{L}})"), "male name")
+        .alias("kind"),
+    )
+
+
+def assign(entities: DataFrame, key: str, kind: Column | None = None) -> DataFrame:
     """A surrogate for every distinct ``entity``: different ones for different entities, none an entity itself.
 
     Entities that lose a collision draw again, until none is left.
     """
-    known = stored(entities.select("entity", kind_of(F.col("entity")).alias("kind")), "entities")
+    kind = kind_of(F.col("entity")) if kind is None else kind
+    known = stored(entities.select("entity", kind.alias("kind")), "entities")
     waiting, done, attempt = known, None, 0
     while True:
         drawn = waiting.select("entity", "kind", surrogate(F.col("kind"), F.col("entity"), key, attempt).alias("surrogate"))
@@ -140,20 +159,36 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     """Each row of ``docs`` as struct ``row`` with surrogates in its text, beside ``n_entities``.
 
     ``key`` is secret: without it surrogates cannot be traced back by trial. NULL and empty texts
-    stay as they are. Rows are told apart by ``id_col``; rows that repeat an id must repeat the text.
+    stay as they are. Each word of a name counts as an entity. Rows are told apart by ``id_col``;
+    rows that repeat an id must repeat the text.
     """
-    pattern = F.lit(ANY_ENTITY)
-    found = docs.select(
-        F.col(id_col).alias("id"), F.posexplode(F.regexp_extract_all(text_col, pattern, F.lit(0))).alias("at", "entity")
+
+    def by_names(text: Column, body: Callable[[str], Column]) -> Column:
+        """``body`` for the pattern that cuts a text: capitalised words matter only beside a titled name."""
+        return F.when(text.rlike(TITLED_NAME), body(ENTITY_OR_WORD)).otherwise(body(ANY_ENTITY))
+
+    text = F.col(text_col)
+    keyed = docs.select(F.col(id_col).alias("id"), text)
+    pieces = by_names(text, lambda pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    found = stored(keyed.select("id", F.posexplode(pieces).alias("at", "entity")).distinct(), "found-entities")
+    names = stored(name_words(keyed, text).distinct(), "name-words")
+
+    # A word that is a given name of both genders, or of neither, gets a name without a gender.
+    kinds = names.groupBy("word").agg(
+        F.when(F.count_distinct("kind") == 1, F.max("kind")).otherwise("name").alias("kind")
     )
-    found = stored(found.distinct(), "found-entities")
-    table = assign(found.select("entity").distinct(), key)
+    is_word = kind_of(F.col("entity")) == "name"
+    others = found.where(~is_word).select("entity").distinct().select("entity", kind_of(F.col("entity")).alias("kind"))
+    table = assign(others.union(kinds), key, F.col("kind"))
+    own = names.select(F.col("id").alias("name_id"), "word").distinct()
     # A very frequent entity is spread by the planner's handling of skewed joins.
     new = (
-        found.join(table, "entity")
-        .groupBy("id")
-        .agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("new"))
-        .withColumnRenamed("id", "new_id")
+        found.join(own, (F.col("id") == F.col("name_id")) & (F.col("entity") == F.col("word")), "left")
+        .withColumn("replaced", ~is_word | F.col("word").isNotNull())
+        .join(table, "entity", "left")
+        .withColumn("surrogate", F.when(F.col("replaced"), F.col("surrogate")).otherwise(F.col("entity")))
+        .groupBy(F.col("id").alias("new_id"))
+        .agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("new"), F.count_if("replaced").alias("n_entities"))
     )
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
     joined = rows.join(new, F.col("id") == F.col("new_id"), "left")
@@ -162,10 +197,9 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     def follow(gap: Column, k: Column) -> Column:
         return F.concat(gap, F.coalesce(F.get(F.col("new"), k)["surrogate"], F.lit("")))
 
-    clean = F.when(F.col("new").isNull(), text).otherwise(F.array_join(F.transform(F.split(text, ANY_ENTITY), follow), ""))
-    return joined.select(
-        F.col("row").withField(text_col, clean).alias("row"), F.coalesce(F.size("new"), F.lit(0)).cast("long").alias("n_entities")
-    )
+    gaps = by_names(text, lambda pattern: F.split(text, pattern))
+    clean = F.when(F.col("new").isNull(), text).otherwise(F.array_join(F.transform(gaps, follow), ""))
+    return joined.select(F.col("row").withField(text_col, clean).alias("row"), F.coalesce("n_entities", F.lit(0)).alias("n_entities"))
 
 
 def documents_with_surrogates(spark: SparkSession, source_dir: str, key: str = "fleetstats") -> DataFrame:

@@ -91,6 +91,25 @@ def test_entities_without_digits_are_replaced(corpus):
     assert re.fullmatch(r"Write to [a-z]{4}\.[a-z]{3}@example\.com", new[1][0])
 
 
+def test_names_read_the_same_with_and_without_title(corpus, monkeypatch):
+    monkeypatch.setitem(surrogates.SYLLABLES, "Latin", ["ba", "be"])  # few names, so that many collide
+    # All names are made up.
+    others = [f"Mr. Q{a}{b}" for a in "abcde" for b in "abcde"]
+    texts = [
+        "Mrs. Anna Schmidt came. Schmidt said: Anna's bread. The End",
+        "Prof. Dr. Schmidt and Dr. J. Weber-Schmidt wrote to Ümit.k@x.example.com",
+        "Schmidt without a title",
+        ", ".join(others),
+    ]
+    found = surrogates.replace_entities(corpus(*((i, t, "s") for i, t in enumerate(texts))), "key")
+    new = {r.doc_id: (r.text, r.n_entities) for r in found.select("row.*", "n_entities").collect()}
+    first = re.fullmatch(r"Mrs\. (\w+na) (\w+) came\. \2 said: \1's bread\. The End", new[0][0])
+    assert first and new[0][1] == 4 and first[2] != "Schmidt"
+    assert re.fullmatch(rf"Prof\. Dr\. {first[2]} and Dr\. J\. \w+-{first[2]} wrote to Ü\S+@x\.example\.com", new[1][0])
+    assert "mit.k@" not in new[1][0] and new[2] == (texts[2], 0)
+    assert len(set(new[3][0].split(", "))) == len(others)
+
+
 def test_surrogates_stay_distinct_in_a_crowded_format(spark):
     names = spark.range(100).select(F.format_string("%02d@x.example.com", "id").alias("entity"))
     found = surrogates.assign(names, "key").collect()
