@@ -22,6 +22,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart by id and text, so that rows without an id have a key too; only equal rows share one."""
+    return F.concat_ws("\x00", F.col(id_col).cast("string"), F.sha2(F.col(text_col), 256))
+
+
 def spaced_words(text: Column) -> Column:
     """The words of a text between runs of white space; none for an empty text."""
     return F.array_remove(F.split(text, _SPACE_RUN), "")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstats.llm.common import plain_words
+from fleetstats.llm.common import plain_words, row_key
 
 WINDOW = 13
 # Largest total of benchmark text that is sent to every task; windows of larger sets are joined by a shuffle.
@@ -50,17 +50,17 @@ def find_hits(
     item_text_col: str = "text",
     width: int = WINDOW,
 ) -> DataFrame:
-    """Per document with a hit: ``id``, ``spans`` of hit words (start, end; from 0, end excluded) and ``items``.
+    """Per document with a hit: ``key``, ``spans`` of hit words (start, end; from 0, end excluded) and ``items``.
 
-    Documents are told apart by ``id_col``; rows that repeat a document agree in their spans.
+    ``key`` is the document's ``row_key``, so ids may be NULL or repeat.
     Items without an id still mark words, but appear in no list of items.
     """
     windows = item_windows(items, item_col, item_text_col, width)
     size = items.agg(F.sum(F.octet_length(item_text_col))).first()[0] or 0
     lengths = [r[0] for r in windows.select("length").distinct().collect()]  # at most ``width`` values
     words = docs.select(
-        F.col(id_col).alias("id"), plain_words(F.coalesce(F.col(text_col), F.lit(""))).alias("words")
-    ).where(F.col("id").isNotNull())
+        row_key(id_col, text_col).alias("key"), plain_words(F.coalesce(F.col(text_col), F.lit(""))).alias("words")
+    )
     found = None
     for length in sorted(lengths):
         wanted = windows.where(F.col("length") == length).select(
@@ -70,18 +70,18 @@ def find_hits(
             wanted = F.broadcast(wanted)
         last = F.size("words") - length
         starts = words.select(
-            "id", "words", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at")
+            "key", "words", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at")
         ).where(F.col("at").isNotNull())
         hits = (
             starts.withColumn("hash", _window_hash(F.col("words"), F.col("at"), length))
             .join(wanted, "hash")
             .where(F.slice("words", F.col("at") + 1, length) == F.col("window"))
-            .select("id", F.struct("at", (F.col("at") + length).alias("end")).alias("span"), "items")
+            .select("key", F.struct("at", (F.col("at") + length).alias("end")).alias("span"), "items")
         )
         found = hits if found is None else found.unionByName(hits)
     if found is None:
-        found = words.where(F.lit(False)).selectExpr("id", "struct(0 AS at, 0 AS end) AS span", "array('') AS items")
-    return found.groupBy("id").agg(
+        found = words.where(F.lit(False)).selectExpr("key", "struct(0 AS at, 0 AS end) AS span", "array('') AS items")
+    return found.groupBy("key").agg(
         F.sort_array(F.collect_set("span")).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
@@ -98,16 +98,14 @@ def covered_words(spans: Column) -> Column:
     return F.coalesce(F.aggregate(spans, start, step, lambda done: done["n"]), F.lit(0))
 
 
-def contamination(docs: DataFrame, items: DataFrame, min_percent: int = 5) -> DataFrame:
-    """One row per document: words, hit words, items found, and whether hits reach ``min_percent`` of the words.
-
-    A document without text has no words and is clean.
-    """
+def _judged(docs: DataFrame, items: DataFrame, min_percent: int) -> DataFrame:
+    """The rows of ``contamination`` with the ``key`` of each document."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    counted = docs.select("doc_id", F.size(plain_words(text)).cast("long").alias("n_words"))
-    joined = counted.join(find_hits(docs, items).withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    counted = docs.select("doc_id", row_key("doc_id", "text").alias("key"), F.size(plain_words(text)).cast("long").alias("n_words"))
+    joined = counted.join(find_hits(docs, items), "key", "left")
     n_hit, found = covered_words(F.col("spans")), F.coalesce("items", F.array().cast("array<string>"))
     return joined.select(
+        "key",
         "doc_id",
         "n_words",
         n_hit.cast("long").alias("n_hit"),
@@ -117,17 +115,25 @@ def contamination(docs: DataFrame, items: DataFrame, min_percent: int = 5) -> Da
     )
 
 
+def contamination(docs: DataFrame, items: DataFrame, min_percent: int = 5) -> DataFrame:
+    """One row per document: words, hit words, items found, and whether hits reach ``min_percent`` of the words.
+
+    A document without text has no words and is clean.
+    """
+    return _judged(docs, items, min_percent).drop("key")
+
+
 def drop_contaminated(docs: DataFrame, items: DataFrame, min_percent: int = 5) -> DataFrame:
     """``docs`` without the documents that hits make up ``min_percent`` of."""
-    bad = contamination(docs, items, min_percent).where("contaminated").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    bad = _judged(docs, items, min_percent).where("contaminated").select("key")
+    return docs.join(bad, row_key("doc_id", "text") == bad["key"], "left_anti").select(*docs.columns)
 
 
 def remove_spans(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` with only the hit words cut out of the texts; the gap after a cut word goes with it."""
-    hits = find_hits(docs, items).select(F.col("id").alias("hit_id"), "spans")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    joined = rows.join(hits, F.col("id") == F.col("hit_id"), "left")
+    hits = find_hits(docs, items).select("key", "spans")
+    rows = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("key"))
+    joined = rows.join(hits, "key", "left")
     word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"
     lead = F.regexp_extract(F.col("row.text"), r"^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*", 0)
 

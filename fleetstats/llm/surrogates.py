@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstats.llm.common import bind, stored
+from fleetstats.llm.common import bind, row_key, stored
 
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа|Κυρία"
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|г-н|Κύριος"
@@ -159,8 +159,7 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     """Each row of ``docs`` as struct ``row`` with surrogates in its text, beside ``n_entities``.
 
     ``key`` is secret: without it surrogates cannot be traced back by trial. NULL and empty texts
-    stay as they are. Each word of a name counts as an entity. Rows are told apart by ``id_col``;
-    rows that repeat an id must repeat the text.
+    stay as they are. Each word of a name counts as an entity. Ids may be NULL or repeat.
     """
 
     def by_names(text: Column, body: Callable[[str], Column]) -> Column:
@@ -168,7 +167,7 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
         return F.when(text.rlike(TITLED_NAME), body(ENTITY_OR_WORD)).otherwise(body(ANY_ENTITY))
 
     text = F.col(text_col)
-    keyed = docs.select(F.col(id_col).alias("id"), text)
+    keyed = docs.select(row_key(id_col, text_col).alias("id"), text)
     pieces = by_names(text, lambda pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
     found = stored(keyed.select("id", F.posexplode(pieces).alias("at", "entity")).distinct(), "found-entities")
     names = stored(name_words(keyed, text).distinct(), "name-words")
@@ -190,7 +189,7 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
         .groupBy(F.col("id").alias("new_id"))
         .agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("new"), F.count_if("replaced").alias("n_entities"))
     )
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    rows = docs.select(F.struct("*").alias("row"), row_key(id_col, text_col).alias("id"))
     joined = rows.join(new, F.col("id") == F.col("new_id"), "left")
     text = F.col("row")[text_col]
 

@@ -54,6 +54,20 @@ def test_benchmark_windows_mark_words(spark, corpus):
     assert decontamination.contamination(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_documents_without_an_id_are_searched_too(spark, corpus):
+    # The address is made up.
+    item = " ".join(f"t{k}" for k in range(15))
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    docs = corpus((None, item, "s"), (None, "clean", "s"), (None, "to a.1@x.example.com", "s"), (7, item, "s"), (7, "other", "s"))
+    found = decontamination.contamination(docs, items).collect()
+    assert sorted((r.n_words, r.n_hit, r.contaminated) for r in found) == [(1, 0, False)] * 2 + [(6, 0, False)] + [(15, 15, True)] * 2
+    assert sorted(r.text for r in decontamination.drop_contaminated(docs, items).collect()) == ["clean", "other", "to a.1@x.example.com"]
+    assert sorted(r.text for r in decontamination.remove_spans(docs, items).collect())[:2] == ["", ""]
+    new = {r.text: r.n_entities for r in surrogates.replace_entities(docs, "key").select("row.text", "n_entities").collect()}
+    assert new.pop("clean") == new.pop("other") == new.pop(item) == 0
+    assert list(new.values()) == [1] and "a.1@" not in next(iter(new))
+
+
 def test_lines_of_many_sites_stay_in_one_document(corpus):
     rows = [(i, f"own line {i}\nshared by ten\n", f"site{i % 10}") for i in range(30)]
     rows += [(100 + i, "shared by nine\nmore", f"site{i}") for i in range(9)] + [(200, "shared by ten", "site1"), (201, None, None)]
