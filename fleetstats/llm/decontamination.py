@@ -2,8 +2,9 @@
 
 Every benchmark item is cut into windows of ``WINDOW`` words. The hashes of
 these windows are sent to all tasks, each training text is scanned window by
-window, and a hash hit counts only when the words themselves agree. Texts are
-never shuffled: only hits are grouped, by document.
+window, and a hash hit counts only when the words themselves agree. Where there
+are too many hashes to send, those of the training texts are shuffled instead,
+and words are fetched only for the documents with a hit.
 """
 
 from __future__ import annotations
@@ -11,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstats.llm.common import plain_words, row_key
+from fleetstats.llm.common import plain_words, row_key, stored
 
 WINDOW = 13
-# Largest total of benchmark text that is sent to every task; windows of larger sets are joined by a shuffle.
-BROADCAST_BYTES = 32 << 20
+# Most windows whose hashes are sent to every task; with more, the hashes of the training text are shuffled to them.
+BROADCAST_WINDOWS = 2_000_000
 
 
 def _window_hash(words: Column, start: Column, length: int) -> Column:
@@ -55,32 +56,37 @@ def find_hits(
     ``key`` is the document's ``row_key``, so ids may be NULL or repeat.
     Items without an id still mark words, but appear in no list of items.
     """
-    windows = item_windows(items, item_col, item_text_col, width)
-    size = items.agg(F.sum(F.octet_length(item_text_col))).first()[0] or 0
-    lengths = [r[0] for r in windows.select("length").distinct().collect()]  # at most ``width`` values
+    windows = stored(item_windows(items, item_col, item_text_col, width).withColumn("hash", F.xxhash64("window")), "item-windows")
+    counts = dict(windows.groupBy("length").count().collect())  # at most ``width`` rows
+    few = sum(counts.values()) <= BROADCAST_WINDOWS
     words = docs.select(
         row_key(id_col, text_col).alias("key"), plain_words(F.coalesce(F.col(text_col), F.lit(""))).alias("words")
     )
-    found = None
-    for length in sorted(lengths):
-        wanted = windows.where(F.col("length") == length).select(
-            _window_hash(F.col("window"), F.lit(0), length).alias("hash"), "window", "items"
-        )
-        if size <= BROADCAST_BYTES:
-            wanted = F.broadcast(wanted)
+    met = words.where(F.lit(False)).selectExpr("key", "0 AS at", "0 AS length", "0L AS hash", "words AS window")
+    places = met.selectExpr("0L AS place", "at", "length", "hash")
+    for length in sorted(counts):
+        hashes = windows.where(F.col("length") == length).select("hash").distinct()
         last = F.size("words") - length
         starts = words.select(
             "key", "words", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at")
         ).where(F.col("at").isNotNull())
-        hits = (
-            starts.withColumn("hash", _window_hash(F.col("words"), F.col("at"), length))
-            .join(wanted, "hash")
-            .where(F.slice("words", F.col("at") + 1, length) == F.col("window"))
-            .select("key", F.struct("at", (F.col("at") + length).alias("end")).alias("span"), "items")
+        starts = starts.select("*", F.lit(length).alias("length"), _window_hash(F.col("words"), F.col("at"), length).alias("hash"))
+        if few:
+            near = starts.join(F.broadcast(hashes), "hash", "left_semi")
+            met = met.unionByName(near.select("key", "at", "length", "hash", F.slice("words", F.col("at") + 1, length).alias("window")))
+        else:
+            small = starts.select(F.xxhash64("key").alias("place"), "at", "length", "hash")
+            places = places.unionByName(small.join(hashes, "hash", "left_semi"))
+    if not few:
+        # Documents that share a place get each other's hits, which the comparison of words then drops.
+        by_place = places.groupBy("place").agg(F.collect_set(F.struct("at", "length", "hash")).alias("hits"))
+        rows = words.withColumn("place", F.xxhash64("key")).join(by_place, "place")
+        met = rows.select("key", "words", F.explode("hits").alias("hit")).select(
+            "key", "hit.*", F.slice("words", F.col("hit.at") + 1, F.col("hit.length")).alias("window")
         )
-        found = hits if found is None else found.unionByName(hits)
-    if found is None:
-        found = words.where(F.lit(False)).selectExpr("key", "struct(0 AS at, 0 AS end) AS span", "array('') AS items")
+    found = met.join(windows, ["hash", "length", "window"]).select(
+        "key", F.struct("at", (F.col("at") + F.col("length")).alias("end")).alias("span"), "items"
+    )
     return found.groupBy("key").agg(
         F.sort_array(F.collect_set("span")).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),

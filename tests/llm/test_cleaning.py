@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 from pyspark.sql import functions as F
@@ -54,6 +56,27 @@ def test_benchmark_windows_mark_words(spark, corpus):
     assert decontamination.contamination(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_many_benchmark_windows_are_joined_without_shuffling_texts(spark, corpus, monkeypatch):
+    item = " ".join(f"t{k}" for k in range(15))
+    items = spark.createDataFrame([(1, item), (2, "only three words"), (3, f"b {item}")], "item_id int, text string")
+    docs = corpus((1, f"x {item}", "s"), (2, "only three words", "s"), (None, f"{item} y {item}", "s"), (4, "clean " * 20, "s"), (5, None, "s"))
+    want = sorted(decontamination.find_hits(docs, items).collect())
+    assert [len(r.spans) for r in want] and len(want) == 3
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = decontamination.find_hits(docs, items)
+        assert sorted(found.collect()) == want
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            found.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan.getvalue())
+    starts = [columns for columns in shuffled if "at#" in columns and "hash#" in columns]
+    assert starts and not any("words#" in columns for columns in starts)
+
+
 def test_documents_without_an_id_are_searched_too(spark, corpus):
     # The address is made up.
     item = " ".join(f"t{k}" for k in range(15))
