@@ -8,6 +8,9 @@ once, and each gathering is indexed by its Burrows-Wheeler transform. Match
 lengths are measured only at the ends of its runs; in between they fall by one
 from byte to byte, so streaming over the text gives the longest match at every
 byte, and matches of ``length`` or more are marked.
+
+An anchor with too many stretches for one index, such as that of a passage many
+documents quote, is never gathered: hashes of the strings around it are counted.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ ANCHOR = 32
 # Text per group of anchors, and the text that one index holds; an anchor's stretches are never divided.
 GROUP_BYTES = 16 << 20
 INDEX_BYTES = 1 << 20
+# Most different stretches of an anchor that are indexed together; an index takes some 80 times their text of up to 3 MB.
+ANCHOR_STRETCHES = 4096
 
 
 def anchored_stretches(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -189,6 +194,50 @@ def _repeats(length: int):
     return mark
 
 
+def _strings(length: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every string of ``length`` bytes in each stretch: the stretch's digest, the place and a 128-bit hash."""
+        for batch in batches:
+            for part in text_slices(batch, "stretch", 1 << 20):
+                owners, places, hashes = [], [], []
+                for row, stretch in enumerate(part.column("stretch")):
+                    buffer = memoryview(stretch.as_py())
+                    count = len(buffer) - length + 1
+                    owners += [row] * count
+                    places += range(count)
+                    hashes += [xxhash.xxh3_128_digest(buffer[k : k + length]) for k in range(count)]
+                digests = part.column("digest").take(pa.array(owners, pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [digests, pa.array(places, pa.int64()), pa.array(hashes, pa.binary())], ["digest", "place", "string"]
+                )
+
+    return cut
+
+
+def _counted_repeats(distinct: DataFrame, length: int) -> DataFrame:
+    """The rows that ``_repeats`` gives for distinct stretches, found by counting strings instead of an index."""
+    distinct = stored(distinct, "crowded-stretches")
+    strings = distinct.where("copies = 1").select("digest", "stretch").mapInArrow(_strings(length), "digest binary, place bigint, string binary")
+    every = distinct.select("digest", "stretch").mapInArrow(_strings(length), "digest binary, place bigint, string binary")
+    twice = every.groupBy("string").agg(F.count("*").alias("c")).where("c > 1").select("string")
+    places = strings.join(twice, "string").groupBy("digest").agg(F.sort_array(F.collect_list("place")).alias("places"))
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                (digest, start, end)
+                for digest, marked in zip(batch.column("digest").to_pylist(), batch.column("places"), strict=True)
+                for start, end in _ranges(marked.values.to_numpy(), length)
+            ]
+            if found:
+                digests, starts, ends = zip(*found, strict=True)
+                values = [pa.array(digests, pa.binary()), pa.array(starts, pa.int64()), pa.array(ends, pa.int64())]
+                yield pa.RecordBatch.from_arrays(values, ["digest", "from", "to"])
+
+    copied = distinct.where("copies > 1").select("digest", F.lit(0).cast("long").alias("from"), F.length("stretch").cast("long").alias("to"))
+    return places.mapInArrow(join_up, "digest binary, from bigint, to bigint").unionByName(copied)
+
+
 def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per document with repeated text: ``doc_id`` and ``ranges``, array of (start, end) in bytes, which may overlap.
 
@@ -235,13 +284,22 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         ),
         "stretches",
     )
-    distinct = met.groupBy("digest").agg(
-        F.count("*").alias("copies"), F.first("anchor").alias("anchor"), F.first("stretch").alias("stretch")
-    )
+    sizes = met.select("anchor", "digest").distinct().groupBy("anchor").agg(F.count("*").alias("c"))
+    crowded = stored(sizes.where(F.col("c") > ANCHOR_STRETCHES).select("anchor"), "crowded-anchors")
+    any_crowded = bool(crowded.take(1))
+
+    def distinct(stretches: DataFrame) -> DataFrame:
+        return stretches.groupBy("digest").agg(
+            F.count("*").alias("copies"), F.first("anchor").alias("anchor"), F.first("stretch").alias("stretch")
+        )
+
     marked = (
-        distinct.groupBy(F.pmod("anchor", F.lit(16 + size // GROUP_BYTES)).alias("group"))
+        distinct(met.join(crowded, "anchor", "left_anti") if any_crowded else met)
+        .groupBy(F.pmod("anchor", F.lit(16 + size // GROUP_BYTES)).alias("group"))
         .applyInArrow(_repeats(length), "digest binary, from bigint, to bigint")
     )
+    if any_crowded:
+        marked = marked.unionByName(_counted_repeats(distinct(met.join(crowded, "anchor", "left_semi")), length))
     return (
         met.select("doc_id", "start", "digest")
         .join(marked, "digest")

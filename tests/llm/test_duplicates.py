@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 from fleetstats.llm import repeated_text, similarity
 
@@ -62,6 +63,27 @@ def test_empty_tables_have_no_duplicates(corpus):
     assert repeated_text.without_repeats(nothing).count() == 0
 
 
+def test_a_passage_of_many_documents_is_not_gathered(corpus, monkeypatch):
+    draw, gathered = random.Random(4), corpus((1, "x", "s")).sparkSession.sparkContext.accumulator(0)
+    indexed = repeated_text._repeats
+
+    def counting(length: int):
+        mark = indexed(length)
+
+        def count(table: pa.Table) -> pa.Table:
+            gathered.add(table.num_rows)
+            return mark(table)
+
+        return count
+
+    monkeypatch.setattr(repeated_text, "_repeats", counting)
+    monkeypatch.setattr(repeated_text, "ANCHOR_STRETCHES", 10)
+    passage = "".join(draw.choices("abcdefgh ", k=450))
+    texts = ["".join(draw.choices("abcdefgh ", k=400)) + passage + "".join(draw.choices("abcdefgh ", k=400)) for _ in range(30)]
+    found = repeated_text.without_repeats(corpus(*((i, t, "s") for i, t in enumerate(texts)))).collect()
+    assert all(r.n_removed >= 450 for r in found) and gathered.value < 30
+
+
 def test_overlaps_are_summed_over_fragments(monkeypatch):
     monkeypatch.setattr(similarity, "COLUMNS", 2)
     sets = similarity.ngram_sets(pa.array(["a b c d e f g", "b c d e f g h", "x"]), 2)
@@ -80,7 +102,9 @@ def test_longest_matches_match_all_pairs():
         assert repeated_text.longest_matches(texts).tolist() == want
 
 
-def test_removed_bytes_match_all_windows(corpus):
+@pytest.mark.parametrize("most", [repeated_text.ANCHOR_STRETCHES, 2, 0])
+def test_removed_bytes_match_all_windows(corpus, monkeypatch, most):
+    monkeypatch.setattr(repeated_text, "ANCHOR_STRETCHES", most)
     draw = random.Random(3)
     passage = "".join(draw.choices("abcdé ", k=700))
 
