@@ -69,7 +69,7 @@ def needed(size: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 
 def _segments(docs: DataFrame, width: int, fragments: int) -> DataFrame:
-    """For each run of rows (``slice``) and fragment: n-grams with the row that holds each; fragment 0 also has the rows' heads."""
+    """For each run of rows (``slice``) and fragment: n-grams with the row that holds each; one fragment, another from slice to slice, also has the rows' heads."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), 0
@@ -87,13 +87,15 @@ def _segments(docs: DataFrame, width: int, fragments: int) -> DataFrame:
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, head.schema) as writer:
                     writer.write_batch(head)
+                heads = [None] * fragments
+                heads[(part + number) % fragments] = sink.getvalue().to_pybytes()
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([(part << 32) + number] * fragments, pa.int64()),
                         pa.array(np.arange(fragments, dtype="i4")),
                         binary_rows(grams[order], counts),
                         binary_rows(owners[order], counts),
-                        pa.array([sink.getvalue().to_pybytes()] + [None] * (fragments - 1), pa.binary()),
+                        pa.array(heads, pa.binary()),
                     ],
                     ["slice", "fragment", "grams", "owners", "head"],
                 )

@@ -84,6 +84,12 @@ def test_a_passage_of_many_documents_is_not_gathered(corpus, monkeypatch):
     assert all(r.n_removed >= 450 for r in found) and gathered.value < 30
 
 
+def test_no_fragment_receives_the_heads_of_all_texts(corpus):
+    docs = corpus(*((i, f"a b c {i}", "s") for i in range(40))).repartition(4)
+    heads = similarity._segments(docs, 2, 4).where("head IS NOT NULL").select("fragment").collect()
+    assert len({r.fragment for r in heads}) == len(heads) > 1
+
+
 def test_overlaps_are_summed_over_fragments(monkeypatch):
     monkeypatch.setattr(similarity, "COLUMNS", 2)
     sets = similarity.ngram_sets(pa.array(["a b c d e f g", "b c d e f g h", "x"]), 2)
