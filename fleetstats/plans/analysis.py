@@ -9,13 +9,26 @@ stand-alone table store of that source folder and return the stored rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstats.functions import clf_time_to_utc, hour_bucket, local_time, seconds_between
-from fleetstats.operators import governance, metric_analysis, models, quality, scorecards, tickets, traffic
+from fleetstats.operators import (
+    governance,
+    inventory,
+    level_shifts,
+    metric_analysis,
+    models,
+    percentiles,
+    quality,
+    scorecards,
+    tickets,
+    traffic,
+    url_templates,
+)
 from fleetstats.operators.detail import alert_detail, metric_detail, request_detail
 from fleetstats.operators.summary import metric_daily, request_daily
 from fleetstats.sinks.versioned import VersionedTable
@@ -25,6 +38,12 @@ from fleetstats.sources.feeds import inferred_schema_report, land_inferred, read
 
 # Largest number of rows written to one exported Parquet file.
 EXPORT_MAX_ROWS = 1_000_000
+# A week, six weeks across two month ends, and the whole first quarter.
+PERCENTILE_RANGES = [
+    (dt.date(2026, 1, 5), dt.date(2026, 1, 11)),
+    (dt.date(2026, 1, 20), dt.date(2026, 3, 5)),
+    (dt.date(2026, 1, 1), dt.date(2026, 4, 1)),
+]
 
 
 def _feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -408,3 +427,28 @@ def api_latency_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 def inventory_changes_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hosts that moved datacenter or business line between inventory exports."""
     return quality.inventory_changes(spark.read.parquet(f"{source_dir}/inventory_exports.parquet"))
+
+
+def metric_percentiles_any_range(
+    spark: SparkSession, source_dir: str, ranges: Sequence[tuple[dt.date, dt.date]] = PERCENTILE_RANGES
+) -> DataFrame:
+    """Percentiles per host and metric over ranges of days, from daily sketches that are stored first and then read alone."""
+    sketches = percentiles.daily_sketches(_metric_detail(spark, source_dir))
+    stored = _store(spark, source_dir).write_partitioned(sketches, "dws_host_metric_sketch", ["stat_date"])
+    return percentiles.percentiles_between(stored, ranges)
+
+
+def alert_detail_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alert detail with the datacenter and business line that each host had on the day of the alert."""
+    exports = spark.read.parquet(f"{source_dir}/inventory_exports.parquet")
+    return inventory.alert_detail_as_of(_feed(spark, source_dir, "alert_ticket"), exports)
+
+
+def metric_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a host's metric moved to a new lasting level."""
+    return level_shifts.level_shifts(_metric_daily(spark, source_dir))
+
+
+def request_templates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests per endpoint, with the varying parts of paths replaced by a wildcard."""
+    return url_templates.url_templates(_feed(spark, source_dir, "access_log"))

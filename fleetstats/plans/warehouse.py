@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from fleetstats.sinks.warehouse import Warehouse
 from fleetstats.sources.feeds import read_csv_feed, read_feed, require_csv_columns
 
 LAYERS = ["ods", "dwd", "dws", "ads"]
+Result = TypeVar("Result")
 
 # Raw table name for each feed.
 RAW_TABLES = {
@@ -73,7 +75,7 @@ DERIVATIONS: dict[str, Callable[[Callable[[str], DataFrame]], DataFrame]] = {
 
 def land_raw(wh: Warehouse, feeds: dict[str, DataFrame]) -> dict[str, int]:
     """Land each feed as its raw table, only where the table does not exist yet; returns stored row counts."""
-    return _run_layer(
+    return run_layer(
         {table: (lambda f=feed, t=table: wh.land_once_counted(feeds[f], t)) for feed, table in RAW_TABLES.items()}
     )
 
@@ -84,14 +86,14 @@ def refresh_raw(wh: Warehouse, feeds: dict[str, DataFrame]) -> DataFrame:
     The feeds are read, never the tables being replaced. Later layers are
     stale afterwards and must be rebuilt.
     """
-    counts = _run_layer(
+    counts = run_layer(
         {table: (lambda f=feed, t=table: wh.replace_counted(feeds[f], t)) for feed, table in RAW_TABLES.items()}
     )
     rows = [(table, counts[table]) for table in RAW_TABLES.values()]
     return wh.spark.createDataFrame(rows, "table_name string, row_cnt bigint")
 
 
-def _run_layer(steps: dict[str, Callable[[], int]]) -> dict[str, int]:
+def run_layer(steps: dict[str, Callable[[], Result]]) -> dict[str, Result]:
     """Run the independent table writes of one layer as concurrent Spark jobs; the first failure is raised."""
     with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
         futures = {name: pool.submit(step) for name, step in steps.items()}
@@ -132,7 +134,7 @@ def build(wh: Warehouse, feeds: dict[str, DataFrame] | None = None, from_layer:
             for table_layer, table in TABLES
             if table_layer == layer
         }
-        counts.update(_run_layer(steps))
+        counts.update(run_layer(steps))
     missing = [(layer, table) for layer, table in TABLES if table not in counts]
     if missing:
         stored = {r["table_name"]: r["row_cnt"] for r in wh.row_counts(missing).collect()}

@@ -36,6 +36,7 @@ from fleetstats.streaming.common import (
     read_feed_stream,
     run_until_caught_up,
 )
+from fleetstats.streaming.silence import silent_hosts_job
 
 
 # Micro-batches between compactions of a batch log into a base snapshot.
@@ -459,3 +460,11 @@ def stream_ticket_current_state(spark: SparkSession, source_dir: str) -> DataFra
     where = StreamLocations(spark, source_dir, "ticket_current_state")
     return ticket_state_stream(spark, _stream(spark, source_dir, "alert_ticket"), where)
 
+
+# ---- silent hosts: periods of life per host ------------------------------------------------
+
+
+def stream_silent_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hosts that sent no sample for more than a day, from arriving samples, while the silence lasts and after it."""
+    where = StreamLocations(spark, source_dir, "silent_hosts")
+    return silent_hosts_job(spark, _stream(spark, source_dir, "metric_export"), where).run_until_caught_up()
