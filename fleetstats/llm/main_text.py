@@ -1,14 +1,17 @@
 """Main text of web pages by classifying flat blocks of text.
 
 A page is read as a flat run of text blocks. Each block is described by its
-words and link density, those of its neighbours, and what kind of element
-holds it. A decision tree, trained on the small labelled pages below, tells
-the blocks of the article from the rest.
+words, its link density and whether it is a heading, by the same of its
+neighbours, and by what kind of element holds it. A decision tree, trained on
+the small labelled pages below, tells the blocks of the article from the rest.
+Many pages name neither their article nor the parts around it, so half of the
+training is on pages without such names.
 """
 
 from __future__ import annotations
 
 import html
+import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -128,14 +131,18 @@ def blocks_of(page: str) -> list[Block]:
 
 
 def features(blocks: list[Block]) -> np.ndarray:
-    """One row per block: words and link density of it, of the one before and of the one after; then its element's kind."""
-    own = np.array([(b.words, b.linked / b.words) for b in blocks], float).reshape(-1, 2)
-    edge = np.zeros((1, 2))
-    kind = np.array([(b.furniture, b.article, b.heading) for b in blocks], float).reshape(-1, 3)
+    """One row per block: words, link density and heading of it, of the one before and of the one after; then its element's kind.
+
+    Beyond the ends of a page there are blocks without words.
+    """
+    own = np.array([(b.words, b.linked / b.words, b.heading) for b in blocks], float).reshape(-1, 3)
+    edge = np.zeros((1, 3))
+    kind = np.array([(b.furniture, b.article) for b in blocks], float).reshape(-1, 2)
     return np.hstack([own, np.vstack([edge, own[:-1]]), np.vstack([own[1:], edge]), kind])
 
 
-# Pages made up for training. Elements marked data-keep hold the main text, except for those marked data-drop; W stands for a run of words of the given length.
+# Pages made up for training. Elements marked data-keep hold the main text, except for those marked data-drop. W stands
+# for a run of words of the given length, or of several lengths between the two given.
 LABELLED_PAGES = [
     "<nav><ul><li><a>W2</a></li><li><a>W1</a></li><li><a>W1</a></li></ul></nav><div class='ad'>W9</div>"
     "<article data-keep><h1>W7</h1><p>W40</p><p>W2</p><p>W90 <a>W3</a> W20</p><p>W1</p></article><footer>W12</footer>",
@@ -155,17 +162,34 @@ LABELLED_PAGES = [
     "<article data-keep><header data-drop>W4</header><p>W9</p><p>W35</p><div class='share' data-drop>W2</div><p>W11</p></article><p>W2</p>",
 ]
 
+# The same without names: menus, notices, titles, texts, links to other pages, and closing lines.
+PLAIN_PAGES = [
+    "<p><a>W1-2</a><p><a>W1-3</a><p><a>W1</a><div>W3-25</div><div data-keep><h1>W1-25</h1><p>W30-200</p><p>W1-90</p><p>W1-9</p><p>W1-60</p></div><div>W3-30</div>",
+    "<p><a>W1-2</a><p><a>W1-3</a><div>W3-25</div><div data-keep><h1>W1-25</h1><p>W1-90</p><p>W1-4</p><p>W1-90</p><p>W1-20</p></div><div>W3-30</div>",
+    "<p><a>W1-3</a><p><a>W1-3</a><div data-keep><h1>W2-15</h1><p>W1-150</p><h2>W1-9</h2><p>W1-80</p><p>W5-40 <a>W1-4</a></p></div><div>W3-30</div>",
+    "<div><a>W1-2</a> <a>W1-2</a> <a>W1-2</a></div><div>W3-25</div><div data-keep><h1>W2-15</h1><p>W1-90</p></div><div>W3-30</div>",
+    "<div><a>W1-2</a> <a>W1-2</a></div><div data-keep><h1>W2-15</h1><p>W9-120</p><p>W1-70</p></div><p><a>W4-9</a><p><a>W4-9</a><p>W3-20</p>",
+    "<div data-keep><h1>W2-15</h1><p>W20-150</p><p>W1-50</p><p>W35-90</p></div>",
+    "<p><a>W1-3</a><div data-keep><h1>W2-15</h1><p>W20-90</p><p>W35-90</p></div>",
+]
+VARIANTS = 12
+
 
-def labelled_blocks(labelled: list[str] = LABELLED_PAGES) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of all blocks of labelled pages."""
-    pages = [blocks_of(re.sub(r"W(\d+)", lambda m: " ".join(["word"] * int(m[1])), p)) for p in labelled]
+def labelled_blocks(labelled: list[str] = LABELLED_PAGES + PLAIN_PAGES) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of all blocks of labelled pages, each with several draws of its word counts."""
+    draw = random.Random(0)
+
+    def words(run: re.Match) -> str:
+        return " ".join(["word"] * draw.randint(int(run[1]), int(run[2] or run[1])))
+
+    pages = [blocks_of(re.sub(r"W(\d+)(?:-(\d+))?", words, p)) for p in labelled for _ in range(VARIANTS)]
     return np.vstack([features(p) for p in pages]), np.array([b.keep for p in pages for b in p])
 
 
 Tree = tuple | bool
 
 
-def train_tree(x: np.ndarray, y: np.ndarray, depth: int = 6) -> Tree:
+def train_tree(x: np.ndarray, y: np.ndarray, depth: int = 12) -> Tree:
     """A decision tree by Gini impurity: (feature, threshold, tree for values up to it, tree for larger ones), or a label."""
     if depth == 0 or y.all() or not y.any():
         return bool(y.mean() >= 0.5)
@@ -197,8 +221,12 @@ def main_text(page: str | None, tree: Tree) -> str:
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
-    """``pages`` with the main text in ``text_col`` in place of ``html_col``. Repeated rows give repeated rows."""
+    """``pages`` with the main text in ``text_col`` in place of ``html_col``, and of any column that had its name.
+
+    NULL and empty pages have an empty text. Repeated rows give repeated rows. A page is read as a whole, however long.
+    """
     tree = train_tree(*labelled_blocks())
+    pages = pages.drop(*{text_col} - {html_col})
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

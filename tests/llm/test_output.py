@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -93,14 +95,17 @@ PAGES = [
 
 
 def test_main_text_of_unseen_pages(spark):
-    pages = spark.createDataFrame([(i, h) for i, (h, _) in enumerate(PAGES)], "page_id int, html string")
+    pages = spark.createDataFrame([(i, h, "old") for i, (h, _) in enumerate(PAGES)], "page_id int, html string, text string")
     found = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
     assert found == {i: text for i, (_, text) in enumerate(PAGES)}
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+    long = spark.createDataFrame([("<article>" + "<p>Words of a long page.</p>" * 50_000 + "</article>",)], "html string")
+    assert main_text.extract_main_text(long).first().text.count("\n\n") == 49_999
 
 
 def test_held_out_blocks_are_classified():
     """Each labelled page in turn is left out of the training and then classified."""
-    pages = main_text.LABELLED_PAGES
+    pages = main_text.LABELLED_PAGES + main_text.PLAIN_PAGES
     right = total = 0
     for k in range(len(pages)):
         x, y = main_text.labelled_blocks(pages[:k] + pages[k + 1 :])
@@ -109,3 +114,17 @@ def test_held_out_blocks_are_classified():
         right += sum(main_text.classify(tree, row) == label for row, label in zip(x, y, strict=True))
         total += len(y)
     assert right / total >= 0.85
+
+
+def test_pages_keep_their_text_without_telling_names(sf_mid):
+    """Word counts and link density must do where no element or class name marks the article or what is around it."""
+    tree = main_text.train_tree(*main_text.labelled_blocks())
+    pages = [p for p in pq.read_table(f"{sf_mid}/pages.parquet").column("html").to_pylist() if p]
+    same = 0
+    for page in pages:
+        article = re.search(r"<article>(.*)</article>", page, re.S)[1]
+        wanted = "\n\n".join(b.text for b in main_text.blocks_of(article))
+        assert main_text.main_text(page, tree) == wanted
+        plain = re.sub(r"<(/?)(?:article|nav|footer)\b[^>]*>", r"<\1div>", page)
+        same += main_text.main_text(re.sub(r"<div class=[^>]*>", "<div>", plain), tree) == wanted
+    assert same >= 0.9 * len(pages)
