@@ -61,12 +61,14 @@ def remove_shared_lines(
 ) -> DataFrame:
     """Each row of ``docs`` as struct ``row`` with cleaned text, beside ``n_lines`` and ``n_removed``.
 
-    Lines without a word are ignored. NULL and empty texts stay as they are. Rows that
-    repeat an id are taken as the same document and lose the same lines.
+    Lines without a word are ignored. NULL and empty texts stay as they are. A row only loses lines of
+    its own, also where rows share an id or have none; equal rows count as one document and keep the same lines.
+    A row without an id comes after all others when it is decided which keeps a line.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
     lines = (
-        docs.select(F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
+        docs.select(key.alias("id"), F.col(site_col).alias("site"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
         .where(has_word(F.col("line")))
         .select("id", "site", "at", _line_hash(F.col("line")).alias("hash"))
     )
@@ -77,7 +79,7 @@ def remove_shared_lines(
         .agg(F.sort_array(F.collect_set("at")).alias("gone"))
         .withColumnRenamed("id", "gone_id")
     )
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("id"))
     joined = rows.join(gone, F.col("id") == F.col("gone_id"), "left").select(
         "row", "gone", F.split(F.coalesce(F.col("row")[text_col], F.lit("")), "\n").alias("lines")
     )
