@@ -238,14 +238,27 @@ def _counted_repeats(distinct: DataFrame, length: int) -> DataFrame:
     return places.mapInArrow(join_up, "digest binary, from bigint, to bigint").unionByName(copied)
 
 
+# Two hashes of a row's id and text tell rows apart, with or without an id of their own; only equal rows share them.
+KEY = ["key", "tag"]
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.xxhash64("doc_id", "text").alias("key"), F.xxhash64("text", "doc_id").alias("tag"), "doc_id", "text")
+
+
+def _key_of(rows: pa.RecordBatch, owners: list[int] | tuple[int, ...]) -> list[pa.Array]:
+    """The keys of the given rows, which may repeat."""
+    at = pa.array(owners, pa.int64())
+    return [rows.column(k).take(at) for k in KEY]
+
+
 def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Per document with repeated text: ``doc_id`` and ``ranges``, array of (start, end) in bytes, which may overlap.
+    """Per row with repeated text: its ``key`` and ``tag``, and ``ranges``, array of (start, end) in bytes, which may overlap.
 
-    A byte is repeated when a string of ``length`` bytes that covers it also starts elsewhere, in the same
-    document or another. Documents are told apart by doc_id, which must be unique.
+    ``docs`` holds ``key``, ``tag`` and ``text``. A byte is repeated when a string of ``length`` bytes that
+    covers it also starts elsewhere, in the same text or another.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", "text").where(F.octet_length("text") >= length)
+    rows = docs.select(*KEY, "text").where(F.octet_length("text") >= length)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,15 +268,14 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 for row, _, _, _, _, _, found in _anchors(part, length):
                     owners += [row] * len(found)
                     keys += found
-                ids = part.column("doc_id").take(pa.array(owners, pa.int64()))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(keys, pa.int64())], ["doc_id", "side"])
+                yield pa.RecordBatch.from_arrays([*_key_of(part, owners), pa.array(keys, pa.int64())], [*KEY, "side"])
 
-    every = stored(rows.mapInArrow(sides, f"doc_id {kind}, side bigint"), "anchor-sides")
+    every = stored(rows.mapInArrow(sides, "key bigint, tag bigint, side bigint"), "anchor-sides")
     twice = every.groupBy("side").agg(F.count("*").alias("c")).where("c > 1").select("side")
-    candidates = every.join(twice, "side").groupBy("doc_id").agg(F.collect_set("side").alias("sides"))
+    candidates = every.join(twice, "side").groupBy(*KEY).agg(F.collect_set("side").alias("sides"))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "start", "anchor", "digest", "stretch"]
+        names = [*KEY, "start", "anchor", "digest", "stretch"]
         for batch in batches:
             for part in text_slices(batch, "text", 2 << 20):
                 shared = [set(x.as_py()) for x in part.column("sides")]
@@ -274,13 +286,12 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                         found.append((row, first - begin, anchor, hashlib.blake2b(text, digest_size=16).digest(), text))
                 if found:
                     owners, start, anchor, digest, text = zip(*found, strict=True)
-                    ids = part.column("doc_id").take(pa.array(owners, pa.int64()))
                     values = [pa.array(start, pa.int64()), pa.array(anchor, pa.int64()), pa.array(digest, pa.binary())]
-                    yield pa.RecordBatch.from_arrays([ids, *values, pa.array(text, pa.binary())], names)
+                    yield pa.RecordBatch.from_arrays([*_key_of(part, owners), *values, pa.array(text, pa.binary())], names)
 
     met = stored(
-        rows.join(candidates, "doc_id").mapInArrow(
-            stretches, f"doc_id {kind}, start bigint, anchor bigint, digest binary, stretch binary"
+        rows.join(candidates, KEY).mapInArrow(
+            stretches, "key bigint, tag bigint, start bigint, anchor bigint, digest binary, stretch binary"
         ),
         "stretches",
     )
@@ -301,9 +312,9 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     if any_crowded:
         marked = marked.unionByName(_counted_repeats(distinct(met.join(crowded, "anchor", "left_semi")), length))
     return (
-        met.select("doc_id", "start", "digest")
+        met.select(*KEY, "start", "digest")
         .join(marked, "digest")
-        .groupBy("doc_id")
+        .groupBy(*KEY)
         .agg(F.collect_set(F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))).alias("ranges"))
     )
 
@@ -323,9 +334,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): n_bytes, n_removed, n_spans and ``kept``, the bytes that are left.
 
     All copies of a repeated string go. What is left may cut a character in two, so it is binary; NULL is empty.
+    Ids may repeat or be NULL. A text is held whole by the task that reads it, however long.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = repeated_ranges(docs, length)
+    keyed = _keyed(docs)
+    found = repeated_ranges(keyed, length)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -340,8 +353,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *values], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return (
-        docs.select("doc_id", "text")
-        .join(found, "doc_id", "left")
+        keyed.join(found, KEY, "left")
         .mapInArrow(remove, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     )
 

@@ -126,3 +126,11 @@ def test_removed_bytes_match_all_windows(corpus, monkeypatch, most):
         left = bytes(b for i, b in enumerate(x) if i not in gone)
         assert (r.n_bytes, r.n_removed, hashlib.sha256(r.kept).digest()) == (len(x), len(gone), hashlib.sha256(left).digest())
         assert r.n_spans == sum(i - 1 not in gone for i in gone)
+
+
+def test_rows_with_a_common_id_or_none_lose_their_own_repeats(corpus):
+    draw = random.Random(6)
+    passage, own, other = ("".join(draw.choices("abcdefgh ", k=500)) for _ in range(3))
+    docs = corpus((1, passage + own, "s"), (1, other, "s"), (None, passage, "s"), (2, "short", "s"))
+    found = sorted((str(r.doc_id), r.n_bytes, r.n_removed) for r in repeated_text.without_repeats(docs).collect())
+    assert found == [("1", 500, 0), ("1", 1000, 500), ("2", 5, 0), ("None", 500, 500)]
