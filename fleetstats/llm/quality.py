@@ -18,16 +18,30 @@ SYMBOLS = "#*$%&|<>"
 # Marks that are rare in prose and frequent in tables, code, shouting and broken markup.
 NOISE_MARKS = SYMBOLS + r"!~^=_{}\[\]\\"
 
-# A short line that only leads elsewhere.
-NAVIGATION = (
-    r"(?i)^\W*(home|menu|search|share|print|next|previous|read more|back to top|skip to (main )?content"
-    r"|log ?in|sign ?(in|up)|contact( us)?|about( us)?|site ?map)(\s*[|>»›•·/].*|\W*)$"
-)
-# A short line of legal or technical notices.
-BOILERPLATE = (
-    r"(?i)all rights reserved|terms of (use|service)|privacy policy|we use cookies|accept (all )?cookies"
-    r"|enable javascript|subscribe to our newsletter|(released|licensed) under (the|cc|a)\b"
-)
+# What a short line says that only leads elsewhere, in English, German, French and Spanish.
+NAVIGATION_WORDS = [
+    r"home|menu|search|share|print|next|previous|read more|back to top|skip to (main )?content"
+    r"|log ?in|sign ?(in|up)|contact( us)?|about( us)?|site ?map",
+    r"startseite|menü|suchen?|teilen|drucken|weiter|zurück|mehr lesen|weiterlesen|nach oben|zum inhalt( springen)?"
+    r"|anmelden|einloggen|registrieren|kontakt|über uns|impressum",
+    r"accueil|rechercher?|partager|imprimer|suivant|précédent|lire la suite|en savoir plus|haut de page|aller au contenu"
+    r"|connexion|se connecter|s['’]inscrire|contactez-nous|à propos|plan du site",
+    r"inicio|menú|buscar|compartir|imprimir|siguiente|anterior|leer más|volver arriba|(ir|saltar) al contenido"
+    r"|iniciar sesión|registrarse|contacto|acerca de|sobre nosotros|mapa del sitio",
+]
+NAVIGATION = rf"(?iu)^\W*({'|'.join(NAVIGATION_WORDS)})(\s*[|>»›•·/].*|\W*)$"
+# What a short line of legal or technical notices holds, in the same languages.
+BOILERPLATE_WORDS = [
+    r"all rights reserved|terms of (use|service)|privacy policy|we use cookies|accept (all )?cookies"
+    r"|enable javascript|subscribe to our newsletter|(released|licensed) under (the|cc|a)\b",
+    r"alle rechte vorbehalten|nutzungsbedingungen|datenschutzerklärung|wir verwenden cookies|cookies akzeptieren"
+    r"|javascript aktivieren|newsletter abonnieren|(veröffentlicht|lizenziert) unter (der|einer|cc)\b",
+    r"tous droits réservés|conditions d['’]utilisation|politique de confidentialité|nous utilisons des cookies"
+    r"|accepter (tous )?les cookies|activer javascript|abonnez-vous à notre newsletter|(publié|distribué)e? sous (la |une )?licence",
+    r"todos los derechos reservados|(condiciones|términos) de uso|política de privacidad|(usamos|utilizamos) cookies"
+    r"|aceptar (todas las )?cookies|(active|habilite) javascript|suscríbase a nuestro boletín|(publicad|distribuid)[oa] bajo (la |una )?licencia",
+]
+BOILERPLATE = rf"(?iu){'|'.join(BOILERPLATE_WORDS)}"
 SHORT_LINE = 200
 # Words in the windows whose repetition is measured.
 REPEAT_WINDOW = 3
