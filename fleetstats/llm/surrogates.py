@@ -5,7 +5,8 @@ surrogate drawn from a keyed hash of itself, so the same entity reads the same
 everywhere. Surrogates that would be shared by two entities, or that are
 themselves an entity of the corpus, are drawn anew. A name is found by its
 title, and each of its words is an entity of its own: it is replaced wherever
-the document repeats it, with or without a title. Everything runs as SQL
+the document repeats it, with or without a title and also in capitals. Mail
+domains are replaced too, each by one of its own. Everything runs as SQL
 functions, aggregations and joins.
 """
 
@@ -31,8 +32,13 @@ NAME_WORD = r"(?<!\p{L})\p{Lu}\p{L}++(?![A-Za-z0-9._%+-]*+@)"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "address": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])",
+    # Eight groups, or fewer with two colons for the zeros left out; a digit tells them from names in source code.
+    "long address": r"(?<![0-9A-Za-z:.])(?=[A-Fa-f:]*+[0-9])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![0-9A-Za-z:])",
     "phone": r"\+[0-9]{1,3} ?\([0-9]{2,4}\) ?[0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9])|\+[0-9]{1,3}(?:[ -]?[0-9]{2,4}){3}(?![0-9])"
-    r"|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])",
+    r"|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])"
+    # Local numbers: an area code that starts with 0, or seven digits in two groups.
+    r"|(?<![0-9A-Za-z+.,-])(?:0[0-9]{1,4}[ /-][0-9]{5,8}|[0-9]{3}-[0-9]{4})(?![0-9A-Za-z-])",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
     "account": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![0-9A-Za-z])",
     "number": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])",
@@ -97,27 +103,38 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     digest = F.sha2(F.concat_ws("\x00", F.lit(key), F.lit(str(attempt)), value), 256)
 
     def draw(d: Column) -> Column:
-        domain = F.concat(F.lit("@"), F.substring_index(value, "@", -1))
+        old_domain = F.substring_index(value, "@", -1)
+        # Mailboxes of one domain stay together, and its last part stays.
+        drawn = bind(F.sha2(F.concat_ws("\x00", F.lit(key), F.lit("domain"), F.lower(old_domain)), 256), lambda x: _letters(old_domain, x))
+        last = F.char_length(F.substring_index(old_domain, ".", -1)) + 1
+        domain = F.concat(F.lit("@"), F.substr(drawn, F.lit(1), F.char_length(drawn) - last), F.right(old_domain, last))
         country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ (-])|", 0)
         octets = [(_byte(d, F.lit(4 * k)) % 254 + 1).cast("string") for k in range(4)]
         hexadecimal = F.substr(d, F.lit(1), F.char_length(value))
-        # Short mailbox names leave few others of their format, so after some attempts they grow.
+        # A short format has few surrogates, so after some attempts they grow.
         mailbox = F.concat(
             _letters(F.substring_index(value, "@", 1), d), F.substr(d, F.lit(1), F.lit(attempt if attempt > 2 else 0))
         )
+        more = [(_byte(d, F.lit(3 * k)) % 10).cast("string") for k in range(attempt - 5)]
         return (
             F.when(kind == "email", F.concat(mailbox, domain))
             .when(kind == "address", F.concat_ws(".", *octets))
-            .when(kind == "phone", F.concat(country, _letters(F.substr(value, F.char_length(country) + 1), d)))
+            .when(kind == "long address", _letters(F.translate(value, "abcdefABCDEF", "0" * 12), d))
+            .when(kind == "phone", F.concat(country, _letters(F.substr(value, F.char_length(country) + 1), d), *more))
             .when(kind == "secret", F.when(value.rlike("[A-F]"), F.upper(hexadecimal)).otherwise(hexadecimal))
             .when(kind == "account", F.concat(F.substr(value, F.lit(1), F.lit(2)), _letters(F.substr(value, F.lit(3)), d)))
             .when(kind.endswith("name"), _name(value, kind, d, attempt))
-            .otherwise(_letters(value, d))
+            .otherwise(F.concat(_letters(value, d), *more))
         )
 
     return bind(digest, draw)
 
 
+def plain_case(word: Column) -> Column:
+    """A word of a name in the spelling that stands for all of its cases."""
+    return F.initcap(F.lower(word))
+
+
 def name_words(docs: DataFrame, text: Column) -> DataFrame:
     """The words of all titled names by document: ``id``, ``word`` and its ``kind``, which a given name's title tells."""
     titled = docs.select("id", F.explode(F.regexp_extract_all(text, F.lit(TITLED_NAME), F.lit(0))).alias("name"))
@@ -126,7 +143,7 @@ def name_words(docs: DataFrame, text: Column) -> DataFrame:
     given = (F.col("k") == 0) & F.col("bare").contains(" ")
     return words.select(
         "id",
-        "word",
+        plain_case(F.col("word")).alias("word"),
         F.when(given & F.col("name").rlike(rf"(?<!\p{{L}})(?:{FEMALE_TITLES})(?!\p{{L}})"), "female name")
         .when(given & F.col("name").rlike(rf"(?<!\p{{L}})(?:{MALE_TITLES})(?!\p{{L}})"), "male name")
         .alias("kind"),
@@ -180,11 +197,17 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     others = found.where(~is_word).select("entity").distinct().select("entity", kind_of(F.col("entity")).alias("kind"))
     table = assign(others.union(kinds), key, F.col("kind"))
     own = names.select(F.col("id").alias("name_id"), "word").distinct()
+    capitals = is_word & (F.col("entity") == F.upper("entity"))
+    written = found.select(
+        "id", "at", "entity", is_word.alias("is_word"), capitals.alias("capitals"),
+        F.when(is_word, plain_case(F.col("entity"))).otherwise(F.col("entity")).alias("spelling"),
+    )
     # A very frequent entity is spread by the planner's handling of skewed joins.
     new = (
-        found.join(own, (F.col("id") == F.col("name_id")) & (F.col("entity") == F.col("word")), "left")
-        .withColumn("replaced", ~is_word | F.col("word").isNotNull())
-        .join(table, "entity", "left")
+        written.join(own, (F.col("id") == F.col("name_id")) & F.col("is_word") & (F.col("spelling") == F.col("word")), "left")
+        .withColumn("replaced", ~F.col("is_word") | F.col("word").isNotNull())
+        .join(table.withColumnRenamed("entity", "spelling"), "spelling", "left")
+        .withColumn("surrogate", F.when(F.col("capitals"), F.upper("surrogate")).otherwise(F.col("surrogate")))
         .withColumn("surrogate", F.when(F.col("replaced"), F.col("surrogate")).otherwise(F.col("entity")))
         .groupBy(F.col("id").alias("new_id"))
         .agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("new"), F.count_if("replaced").alias("n_entities"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -111,8 +112,8 @@ def test_surrogates_keep_kind_and_identity(corpus):
     ]
     found = surrogates.replace_entities(corpus(*((i, t, "s") for i, t in enumerate(texts))), "key")
     new = {r.doc_id: (r.text, r.n_entities) for r in found.select("row.*", "n_entities").collect()}
-    mail = re.search(r"\S+@mail1\.example\.com", new[0][0])[0]
-    assert mail in new[1][0] and mail != "a.1@mail1.example.com"
+    mail = re.search(r"[a-z]\.\d@[a-z]{4}\d\.[a-z]{7}\.com", new[0][0])[0]
+    assert mail in new[1][0] and "example" not in mail
     assert re.fullmatch(r"Mail \S+ or call \+1 \(\d{3}\) \d{3}-\d{4}, from \d+\.\d+\.\d+\.\d+\.", new[0][0])
     assert re.fullmatch(r"Mrs\. \w+na (\w+) met Mr\. \1\.", new[2][0]) and "Schmidt" not in new[2][0]
     assert new[3] == (None, 0) and new[4] == ("nothing here", 0)
@@ -125,7 +126,7 @@ def test_entities_without_digits_are_replaced(corpus):
     found = surrogates.replace_entities(docs, "key").select("row.*", "n_entities").collect()
     new = {r.doc_id: (r.text, r.n_entities) for r in found}
     assert new[1][1] == new[2][1] == 1 and "jane.doe" not in new[1][0] and secret not in new[2][0]
-    assert re.fullmatch(r"Write to [a-z]{4}\.[a-z]{3}@example\.com", new[1][0])
+    assert re.fullmatch(r"Write to [a-z]{4}\.[a-z]{3}@[a-z]{7}\.com", new[1][0])
 
 
 def test_names_read_the_same_with_and_without_title(corpus, monkeypatch):
@@ -142,7 +143,7 @@ def test_names_read_the_same_with_and_without_title(corpus, monkeypatch):
     new = {r.doc_id: (r.text, r.n_entities) for r in found.select("row.*", "n_entities").collect()}
     first = re.fullmatch(r"Mrs\. (\w+na) (\w+) came\. \2 said: \1's bread\. The End", new[0][0])
     assert first and new[0][1] == 4 and first[2] != "Schmidt"
-    assert re.fullmatch(rf"Prof\. Dr\. {first[2]} and Dr\. J\. \w+-{first[2]} wrote to Ü\S+@x\.example\.com", new[1][0])
+    assert re.fullmatch(rf"Prof\. Dr\. {first[2]} and Dr\. J\. \w+-{first[2]} wrote to Ü\S+@[a-z]\.[a-z]{{7}}\.com", new[1][0])
     assert "mit.k@" not in new[1][0] and new[2] == (texts[2], 0)
     assert len(set(new[3][0].split(", "))) == len(others)
 
@@ -157,3 +158,51 @@ def test_surrogate_names_grow_when_short_ones_run_out(spark, monkeypatch):
     monkeypatch.setitem(surrogates.SYLLABLES, "Latin", ["ba", "be"])  # sixteen names of four syllables
     names = spark.range(40).select(F.concat(F.lit("Mr. Q"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("entity"))
     assert len({r.surrogate for r in surrogates.assign(names, "key").collect()}) == 40
+
+
+def test_rows_only_lose_their_own_shared_lines(corpus):
+    """Two rows share an id, and two have none; each is cleaned by what it holds itself."""
+    rows = [(i, f"shared by ten\nown line {i}", f"site{i}") for i in range(10)]
+    rows += [(5, "precious text\nshared by ten", "site1"), (None, "shared by ten\nno id", "site2"), (None, "nor this", "site3")]
+    rows += [(20, "long text\n" * 100_000 + "shared by ten", "site4"), (21, None, "site5"), (22, "", "site5")]
+    cleaned = line_dedup.remove_shared_lines(corpus(*rows)).collect()
+    found = Counter((r.row.doc_id, r.row.text) for r in cleaned if r.row.doc_id not in (20, 21, 22))
+    wanted = Counter((i, text if i == 0 else "\n".join(x for x in text.split("\n") if x != "shared by ten")) for i, text, _ in rows[:-3])
+    assert found == wanted
+    kept = {r.row.doc_id: (r.row.text, r.n_removed) for r in cleaned}
+    assert kept[20] == ("long text\n" * 99_999 + "long text", 1) and kept[21] == (None, 0) and kept[22] == ("", 0)
+    assert line_dedup.dedup_lines(corpus(*rows).limit(0)).count() == 0
+
+
+def test_less_common_forms_of_personal_data_are_replaced(corpus):
+    # All addresses, numbers and names here are made up.
+    private = ["anna@schmidt-family.de", "schmidt-family", "030 1234567", "555-0100", "2001:db8::8a2e:370:7334", "fe80:0:0:0:1:2:3:4", "Schmidt", "SCHMIDT"]
+    docs = corpus(
+        (1, "Write to anna@schmidt-family.de or tom@schmidt-family.de, call 030 1234567 or 555-0100.", "s"),
+        (2, "From 2001:db8::8a2e:370:7334 and fe80:0:0:0:1:2:3:4 at 10:30:45, by std::vector and a::b.", "s"),
+        (3, "Mr. Schmidt signed. SCHMIDT, in capitals. Schmidt again. The years 2020-2021, pages 12-345.", "s"),
+    )
+    new = {r.doc_id: r.text for r in surrogates.replace_entities(docs, "key").select("row.*").collect()}
+    assert not any(p in text for p in private for text in new.values())
+    domains = re.findall(r"@(\S+\.de)", new[1])
+    assert len(domains) == 2 and domains[0] == domains[1] and re.search(r"call \d{3} \d{7} or \d{3}-\d{4}\.$", new[1])
+    assert new[2].endswith("at 10:30:45, by std::vector and a::b.")
+    name, capitals, again = re.fullmatch(r"Mr\. (\w+) signed\. (\w+), in capitals\. (\w+) again\. The years 2020-2021, pages 12-345\.", new[3]).groups()
+    assert name == again and capitals == name.upper()
+
+
+def test_surrogates_do_not_run_out(spark):
+    """All numbers of two digits are taken, so none is left of that format."""
+    numbers = spark.range(100).select(F.format_string("%02d", "id").alias("entity"))
+    found = [r.surrogate for r in surrogates.assign(numbers, "key", F.lit("number")).collect()]
+    assert len(set(found)) == 100 and all(len(x) > 2 for x in found)
+
+
+def test_furniture_lines_of_all_languages_fail(spark):
+    bad = [
+        "Home | News", "Startseite", "» Über uns", "ZURÜCK", "Accueil > Sport", "À PROPOS", "Lire la suite »", "Inicio", "Leer más...",
+        "© 2026 Alle Rechte vorbehalten.", "Nous utilisons des cookies pour vous servir.", "Consulte la Política de Privacidad", "Licensed under CC BY",
+    ]
+    good = ["Home is where we met.", "Weiter ging es nach Ulm.", "Accueilli par tous, il parla.", "El inicio fue lento.", "We use words."]
+    lines = spark.createDataFrame([(x,) for x in bad + good], "line string")
+    assert [r[0] for r in lines.where(quality.line_fails(F.col("line"))).collect()] == bad
