@@ -5,11 +5,13 @@ the matching segment of every text, so it alone can count in how many texts its
 n-grams occur. The partial counts return to the texts, and their sums settle
 which texts can have a partner at all: a text needs a partner that shares at
 least one of its rarest n-grams, so many that the others cannot reach the
-threshold. Texts that meet this way form families, and within a family the
-overlap of each pair is counted fragment by fragment and summed.
+threshold. Texts that meet this way form families. Within a family, each fragment
+of the order counts the overlaps of the pairs on its own, and a second
+aggregation sums the partial counts of every pair.
 
 No text is compared outside its family, equal sets are compared once, and
-a family too large for one task is compared in blocks.
+a family too large for one task is compared in blocks. Counts travel as one table
+per pair of blocks and fragment, never as a row per pair.
 """
 
 from __future__ import annotations
@@ -22,8 +24,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fleetstats.llm.common import stored
 from fleetstats.llm.components import components
@@ -34,6 +37,8 @@ WIDTH, MIN_PERCENT = 4, 85
 FRAGMENT_BYTES = 24 << 20
 # Texts of a family that one task compares with as many others.
 BLOCK = 1000
+# Fragments in which the overlaps of a family's pairs are counted.
+PAIR_FRAGMENTS = 8
 # N-grams whose overlaps are counted at once within a block.
 COLUMNS = 4096
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -69,7 +74,10 @@ def needed(size: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 
 def _segments(docs: DataFrame, width: int, fragments: int) -> DataFrame:
-    """For each run of rows (``slice``) and fragment: n-grams with the row that holds each; one fragment, another from slice to slice, also has the rows' heads."""
+    """For each run of rows (``slice``) and fragment that holds any of its n-grams: these with the row that has each.
+
+    One fragment, another from slice to slice, also has the rows' heads.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), 0
@@ -89,7 +97,7 @@ def _segments(docs: DataFrame, width: int, fragments: int) -> DataFrame:
                     writer.write_batch(head)
                 heads = [None] * fragments
                 heads[(part + number) % fragments] = sink.getvalue().to_pybytes()
-                yield pa.RecordBatch.from_arrays(
+                segments = pa.RecordBatch.from_arrays(
                     [
                         pa.array([(part << 32) + number] * fragments, pa.int64()),
                         pa.array(np.arange(fragments, dtype="i4")),
@@ -99,6 +107,7 @@ def _segments(docs: DataFrame, width: int, fragments: int) -> DataFrame:
                     ],
                     ["slice", "fragment", "grams", "owners", "head"],
                 )
+                yield segments.filter(pa.array((counts > 0) | np.array([h is not None for h in heads])))
                 number += 1
 
     return docs.select("doc_id", "text").mapInArrow(cut, "slice bigint, fragment int, grams binary, owners binary, head binary")
@@ -148,7 +157,7 @@ def _rarest(percent: int):
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Size of the intersection of each left with each right set, counted per fragment of their common n-grams and summed."""
+    """Size of the intersection of each left with each right set."""
     sides = []
     for sets in (left, right):
         flat = np.concatenate(sets)
@@ -186,19 +195,59 @@ def _roots(linked: np.ndarray) -> np.ndarray:
     return root
 
 
-def _links(percent: int, kind: str):
-    def compare(table: pa.Table) -> pa.Table:
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a family's texts once per fragment that holds any of their n-grams, with these alone."""
+    edges = (np.arange(1, PAIR_FRAGMENTS, dtype="u8") << np.uint64(32)) // np.uint64(PAIR_FRAGMENTS) << np.uint64(32)
+    for batch in batches:
+        for rows in text_slices(batch, "grams"):
+            owners, fragments, segments = [], [], []
+            for row, grams in enumerate(rows.column("grams")):
+                for fragment, segment in enumerate(np.split(held := np.frombuffer(grams.as_py(), "u8"), np.searchsorted(held, edges))):
+                    if len(segment):
+                        owners.append(row)
+                        fragments.append(fragment)
+                        segments.append(segment.tobytes())
+            found = rows.take(pa.array(owners, pa.int64()))
+            found = found.set_column(found.schema.get_field_index("grams"), "grams", pa.array(segments, pa.binary()))
+            yield found.append_column("fragment", pa.array(fragments, pa.int32()))
+
+
+_PAIR = ["group", "family", "left", "right"]
+
+
+def _partial_overlaps(table: pa.Table) -> pa.Table:
+    """For each pair of blocks, a table of how many n-grams of one fragment their texts have in common, by the texts' places."""
+    frame = table.to_pandas()
+    found = []
+    for pair, rows in frame.groupby(_PAIR, sort=False):
+        sets, places, blocks = [np.frombuffer(g, "u8") for g in rows["grams"]], rows["place"].to_numpy(), rows["block"].to_numpy()
+        a, b = np.flatnonzero(blocks == pair[2]), np.flatnonzero(blocks == pair[3])
+        if len(a) and len(b):
+            counts = np.zeros((places[a].max() + 1, places[b].max() + 1), "i8")
+            counts[np.ix_(places[a], places[b])] = overlaps([sets[i] for i in a], [sets[i] for i in b])
+            counts = counts.astype(np.min_scalar_type(counts.max()))
+            found.append((*pair, counts.shape[1], counts.itemsize, counts.tobytes()))
+    columns = zip(*found, strict=True) if found else [[]] * 7
+    types = [table.schema.field(c).type for c in _PAIR] + [pa.int32(), pa.int32(), pa.binary()]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [*_PAIR, "width", "bytes", "counts"])
+
+
+def _links(percent: int):
+    def compare(heads: pa.Table, partial: pa.Table) -> pa.Table:
         """Each text's number of links within the group, and the smallest text it is connected with there."""
-        frame = table.to_pandas().sort_values(["family", "left", "right", "rep"])
+        counts: dict[tuple, list[np.ndarray]] = {}
+        for *pair, width, size, data in zip(*(partial[c].to_pylist() for c in [*_PAIR[1:], "width", "bytes", "counts"]), strict=True):
+            counts.setdefault(tuple(pair), []).append(np.frombuffer(data, f"u{size}").reshape(-1, width))
         out = []
-        for (_, left, right), rows in frame.groupby(["family", "left", "right"], sort=False):
-            sets, n, reps = [np.frombuffer(g, "u8") for g in rows["grams"]], rows["n"].to_numpy(), rows["rep"].to_numpy()
-            a = np.flatnonzero(rows["block"].to_numpy() == left)
-            b = np.flatnonzero(rows["block"].to_numpy() == right)
-            common = overlaps([sets[i] for i in a], [sets[i] for i in b])
-            near = common * 100 >= percent * (n[a][:, None] + n[b][None, :] - common)
-            linked = np.zeros((len(sets), len(sets)), bool)
-            linked[np.ix_(a, b)] = near
+        for pair, rows in heads.to_pandas().sort_values("rep").groupby(_PAIR[1:], sort=False):
+            n, reps, places = (rows[c].to_numpy() for c in ("n", "rep", "place"))
+            a, b = (np.flatnonzero(rows["block"].to_numpy() == block) for block in pair[1:])
+            common = np.zeros((places[a].max(initial=0) + 1, places[b].max(initial=0) + 1), "i8")
+            for part in counts.get(pair, []):
+                common[: part.shape[0], : part.shape[1]] += part
+            common = common[np.ix_(places[a], places[b])]
+            linked = np.zeros((len(n), len(n)), bool)
+            linked[np.ix_(a, b)] = common * 100 >= percent * (n[a][:, None] + n[b][None, :] - common)
             linked |= linked.T
             np.fill_diagonal(linked, False)
             out.append(pd.DataFrame({"rep": reps, "links": linked.sum(axis=0), "root": reps[_roots(linked)]}))
@@ -242,6 +291,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = MIN_PERC
         families.join(counts, "component")
         .join(sets.select(F.col("rep").alias("node"), "n", "grams"), "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("component", "block").orderBy("node")) - 1)
     )
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = members.select("*", other.alias("other")).select(
@@ -249,6 +299,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = MIN_PERC
         F.least("block", "other").alias("left"),
         F.greatest("block", "other").alias("right"),
         "block",
+        "place",
         F.col("node").alias("rep"),
         "n",
         "grams",
@@ -257,8 +308,17 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = MIN_PERC
         .otherwise(F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")))
         .alias("group"),
     )
+    pairs = stored(pairs, "family-texts")
+    segments = pairs.drop("rep", "n")
+    segments = segments.mapInArrow(_cut, StructType([*segments.schema.fields, StructField("fragment", IntegerType())]))
+    partial = segments.groupBy("group", "fragment").applyInArrow(
+        _partial_overlaps, f"group bigint, family {kind}, left int, right int, width int, bytes int, counts binary"
+    )
     compared = stored(
-        pairs.groupBy("group").applyInArrow(_links(percent, kind), f"rep {kind}, links bigint, root {kind}"), "links"
+        pairs.drop("grams").groupBy("group").cogroup(partial.groupBy("group")).applyInArrow(
+            _links(percent), f"rep {kind}, links bigint, root {kind}"
+        ),
+        "links",
     )
     links = compared.groupBy("rep").agg(F.sum("links").alias("links"))
     joined = components(compared.where("rep != root").select(F.col("rep").alias("a"), F.col("root").alias("b")))
