@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from fleetstats.functions import clf_time_to_utc, hour_bucket, local_time, seconds_between
 from fleetstats.operators import (
+    alert_sequences,
+    comovement,
     governance,
     inventory,
     level_shifts,
@@ -31,6 +33,7 @@ from fleetstats.operators import (
 )
 from fleetstats.operators.detail import alert_detail, metric_detail, request_detail
 from fleetstats.operators.summary import metric_daily, request_daily
+from fleetstats.sinks.curve_layout import files_per_lookup, write_along_curve
 from fleetstats.sinks.versioned import VersionedTable
 from fleetstats.sinks.warehouse import Warehouse
 from fleetstats.sources import history, shipped
@@ -452,3 +455,20 @@ def metric_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
 def request_templates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Requests per endpoint, with the varying parts of paths replaced by a wildcard."""
     return url_templates.url_templates(_feed(spark, source_dir, "access_log"))
+
+
+def alert_sequences_before_outage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sequences of alerts that precede service outages on several hosts."""
+    return alert_sequences.sequences_before_outages(tickets.current_state(_feed(spark, source_dir, "alert_ticket")))
+
+
+def metric_detail_by_host_and_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Metric detail stored for lookups by host and by day, and how many files each lookup has to read."""
+    detail = _metric_detail(spark, source_dir).withColumn("stat_date", F.col("ts_hour").cast("date"))
+    stored = write_along_curve(_store(spark, source_dir), detail, "dwd_host_metric_dtl_by_host_and_day", "host_id", "stat_date")
+    return files_per_lookup(stored, ["host_id", "stat_date"])
+
+
+def hosts_moving_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of hosts whose daily CPU rises and falls together."""
+    return comovement.moving_together(comovement.daily_series(_metric_daily(spark, source_dir)))
