@@ -6,9 +6,13 @@ import datetime as dt
 import decimal
 import math
 import os
+from functools import cache
 
 import duckdb
 import pandas as pd
+from plain_results import RESULTS, Feeds
+
+from fleetstats.reference_sql import reference_sql
 
 FEEDS = [
     "host_meta",
@@ -87,7 +91,18 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
     assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"
 
 
-def assert_matches_sql(df, con, sql: str, ordered: bool = False, tol: float = 1e-9):
-    names, expected = rows_of_duck(con, sql)
+_feeds = cache(Feeds)
+
+
+def expected(source_dir: str, name: str) -> tuple[list[str], list[tuple]]:
+    """Columns and rows that a job must return for a source folder, in plain Python or by its reference SQL."""
+    if name in RESULTS:
+        columns, rows = RESULTS[name]
+        return columns.split(), [tuple(map(_norm, r)) for r in rows(_feeds(source_dir))]
+    return rows_of_duck(duck_for(source_dir), reference_sql()[name])
+
+
+def assert_as_expected(df, source_dir: str, name: str, ordered: bool = False, tol: float = 1e-9):
+    names, rows = expected(source_dir, name)
     assert df.columns == names, f"columns {df.columns} != {names}"
-    assert_same_rows(rows_of_spark(df), expected, ordered=ordered, tol=tol)
+    assert_same_rows(rows_of_spark(df), rows, ordered=ordered, tol=tol)

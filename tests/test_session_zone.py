@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import pytest
-from helpers import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
+from helpers import assert_same_rows, expected, rows_of_spark
 
 from fleetstats.plans import analysis, reports, warehouse
-from fleetstats.reference_sql import reference_sql
 
 TIME_SENSITIVE = {
     "dwd_nginx_log_dtl": warehouse.request_detail_table,
@@ -38,7 +37,7 @@ def test_job_ignores_session_zone(spark, sf_odd, name, zone):
         got = rows_of_spark(TIME_SENSITIVE[name](spark, sf_odd))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    _, want = rows_of_duck(duck_for(sf_odd), reference_sql()[name])
+    _, want = expected(sf_odd, name)
     assert_same_rows(got, want, ordered=name.startswith("report_"))
 
 
@@ -60,5 +59,5 @@ def test_job_gives_the_same_rows_without_ansi_mode(spark, sf_odd, name):
         got = rows_of_spark(CAST_HEAVY[name](spark, sf_odd))
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
-    _, want = rows_of_duck(duck_for(sf_odd), reference_sql()[name])
+    _, want = expected(sf_odd, name)
     assert_same_rows(got, want)

@@ -7,7 +7,8 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
-from helpers import assert_matches_sql, assert_same_rows, duck_for, rows_of_spark
+from helpers import assert_as_expected, assert_same_rows, rows_of_spark
+from plain_results import RESULTS
 
 from fleetstats.operators.detail import alert_detail, metric_detail, request_detail
 from fleetstats.operators.metric_analysis import hourly_rollup
@@ -31,13 +32,13 @@ STREAM_JOBS = {
 
 
 def test_every_stream_reference_statement_has_a_job():
-    assert {name for name in reference_sql() if name.startswith("stream_")} == set(STREAM_JOBS)
+    assert {name for name in {*reference_sql(), *RESULTS} if name.startswith("stream_")} == set(STREAM_JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(STREAM_JOBS))
 def test_stream_matches_reference(spark, sf_odd, name):
     df = STREAM_JOBS[name](spark, sf_odd)
-    assert_matches_sql(df, duck_for(sf_odd), reference_sql()[name])
+    assert_as_expected(df, sf_odd, name)
 
 
 def _pieces(source_file: str, folder: str, parts: int, extra_rows=None) -> list[str]:
