@@ -36,9 +36,8 @@ def hourly_rollup(detail: DataFrame) -> DataFrame:
 def missing_hours(detail: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """Local days with fewer than 24 sampled hours, per host and standard metric, between each series' first and last day.
 
-    Days with no sample at all are included (24 missing hours): the calendar of
-    each series is generated from its first and last day, which is bounded by
-    the length of the period.
+    Days with no sample at all are included (24 missing hours): each sampled day
+    also brings the empty days up to the next one.
     """
     wanted = metrics or STANDARD_METRICS
     present = (
@@ -46,21 +45,17 @@ def missing_hours(detail: DataFrame, metrics: list[str] | None = None) -> DataFr
         .groupBy(F.col("ts_hour").cast("date").alias("stat_date"), F.col("host_id"), F.col("metric_name"))
         .agg(F.count_distinct("ts_hour").alias("present_hours"))
     )
-    series = present.groupBy("host_id", "metric_name").agg(
-        F.min("stat_date").alias("_first"), F.max("stat_date").alias("_last")
+    following = F.lead("stat_date").over(Window.partitionBy("host_id", "metric_name").orderBy("stat_date"))
+    own = F.struct("stat_date", F.col("present_hours").cast("bigint").alias("present_hours"))
+    # The day itself when no other follows, or when the next is its neighbour.
+    last_empty = F.greatest("stat_date", F.coalesce(F.date_sub("next_date", 1), F.col("stat_date")))
+    empty = F.transform(
+        F.filter(F.sequence("stat_date", last_empty), lambda day: day > F.col("stat_date")),
+        lambda day: F.struct(day.alias("stat_date"), F.lit(0).cast("bigint").alias("present_hours")),
     )
-    calendar = series.select(
-        "host_id", "metric_name", F.explode(F.sequence("_first", "_last")).alias("stat_date")
-    )
-    joined = calendar.join(present, ["stat_date", "host_id", "metric_name"], "left")
-    present_hours = F.coalesce(F.col("present_hours"), F.lit(0)).cast("bigint")
-    return joined.select(
-        "stat_date",
-        "host_id",
-        "metric_name",
-        present_hours.alias("present_hours"),
-        (F.lit(24) - present_hours).cast("bigint").alias("missing_hours"),
-    ).where(F.col("missing_hours") > 0)
+    days = present.withColumn("next_date", following).select("host_id", "metric_name", F.inline(F.concat(F.array(own), empty)))
+    missing = (F.lit(24) - F.col("present_hours")).cast("bigint").alias("missing_hours")
+    return days.select("stat_date", "host_id", "metric_name", "present_hours", missing).where(F.col("missing_hours") > 0)
 
 
 def monthly_percentile(detail: DataFrame, quantile: float = 0.95) -> DataFrame:
@@ -130,14 +125,10 @@ def outlier_samples(detail: DataFrame, sigmas: int = 3) -> DataFrame:
 
 def day_over_day(daily: DataFrame) -> DataFrame:
     """Each daily mean beside the same host and metric's mean on the previous calendar day, with the change in percent."""
-    previous = daily.select(
-        F.date_add("stat_date", 1).alias("stat_date"),
-        "host_id",
-        "metric_name",
-        F.col("avg_value").alias("prev_avg_value"),
-    )
-    joined = daily.select("stat_date", "host_id", "metric_name", "avg_value").join(
-        previous, ["stat_date", "host_id", "metric_name"], "left"
+    before = F.lag(F.struct("stat_date", "avg_value")).over(Window.partitionBy("host_id", "metric_name").orderBy("stat_date"))
+    joined = daily.select("stat_date", "host_id", "metric_name", "avg_value", before.alias("_before")).withColumn(
+        "prev_avg_value",
+        F.when(F.col("_before.stat_date") == F.date_sub("stat_date", 1), F.col("_before.avg_value")),
     )
     change = F.when(
         F.col("prev_avg_value") != 0,

@@ -219,11 +219,12 @@ def cpu_profile_forecast(hourly: DataFrame, metric: str = "cpu_pct") -> DataFram
 
     The model is additive: the host's mean level, plus its mean deviation at
     that hour of day, plus its mean deviation on that weekday. All three are
-    aggregates over the host's whole history.
+    aggregates over the host's whole history, which is stored first as each of them reads it.
     """
+    ensure_checkpoint_dir(hourly.sparkSession)
     rows = hourly.where(F.col("metric_name") == metric).select(
         "host_id", "ts_hour", F.col("avg_value").alias("x"), F.col("ts_hour").cast("date").alias("_day")
-    )
+    ).checkpoint()
     level = rows.groupBy("host_id").agg(F.avg("x").alias("level"), F.max("_day").alias("_last"))
     with_level = rows.join(level.select("host_id", "level"), "host_id")
     hour_effect = with_level.groupBy("host_id", F.hour("ts_hour").alias("hour_of_day")).agg(

@@ -140,13 +140,12 @@ def heavy_urls(detail: DataFrame, share: float = 0.01, error: float = 0.0025, tr
     requests and none below ``(share - 2 * error) * N``.
     """
     most = int(1 / (share - 2 * error)) + 1  # no more URLs can carry such a share
-    tops = detail.where(F.col("url").isNotNull()).groupBy("log_date").agg(
-        F.expr(f"approx_top_k(url, {most}, {tracked})").alias("_top")
+    days = detail.groupBy("log_date").agg(
+        F.expr(f"approx_top_k(url, {most}, {tracked}) FILTER (WHERE url IS NOT NULL)").alias("_top"),
+        F.count(F.lit(1)).alias("day_req_cnt"),
     )
-    found = tops.select("log_date", F.inline("_top").alias("url", "cnt"))
-    totals = detail.groupBy("log_date").agg(F.count(F.lit(1)).alias("day_req_cnt"))
     return (
-        found.join(totals, "log_date")
+        days.select("log_date", "day_req_cnt", F.inline("_top").alias("url", "cnt"))
         .where(F.col("cnt") >= F.lit(share - error) * F.col("day_req_cnt"))
         .select("log_date", "url", F.col("cnt").alias("approx_req_cnt"), "day_req_cnt")
     )

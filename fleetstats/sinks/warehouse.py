@@ -107,15 +107,22 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(table))
         return self.read(table)
 
-    def add_new(self, df: DataFrame, table: str) -> DataFrame:
+    def add_new(self, df: DataFrame, table: str, time: str = "clock_utc") -> DataFrame:
         """Append the rows of ``df`` that the table does not hold yet; rows that ``df`` repeats stay repeated.
 
-        Columns must hold no NULL. Return the stored rows.
+        The table is split by the date of the column ``time``, and only the dates that ``df``
+        holds are compared with it. Columns must hold no NULL. Return the stored rows.
         """
-        if not self.committed(table):
-            return self.replace(df, table)
-        df.join(self.read(table), df.columns, "left_anti").write.mode("append").parquet(self.path(table))
-        return self.read(table)
+        dated = df.withColumn("stored_day", F.col(time).cast("date"))
+        if self.committed(table):
+            # One row per day of the delivery.
+            days = [r["stored_day"] for r in dated.select("stored_day").distinct().collect()]
+            stored = self.spark.read.schema(dated.schema).parquet(self.path(table)).where(F.col("stored_day").isin(days))
+            new = dated.join(stored, dated.columns, "left_anti")
+            new.hint("rebalance", "stored_day").write.mode("append").partitionBy("stored_day").parquet(self.path(table))
+        else:
+            self.write_partitioned(dated, table, ["stored_day"])
+        return self.spark.read.schema(dated.schema).parquet(self.path(table)).drop("stored_day")
 
     def land_once_counted(self, df: DataFrame, table: str) -> int:
         """``land_once`` returning the stored row count (Parquet footers only, no data pages)."""

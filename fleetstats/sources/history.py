@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstats.functions import epoch_to_utc
+from fleetstats.sinks.warehouse import ensure_checkpoint_dir
 
 
 def map_history(history: DataFrame, items: DataFrame, rules: DataFrame) -> DataFrame:
@@ -65,12 +66,13 @@ def history_rejects(history: DataFrame, items: DataFrame, rules: DataFrame) -> D
 def history_gaps(history: DataFrame, items: DataFrame, factor: float = 2.0) -> DataFrame:
     """Gaps in each monitoring item's history longer than ``factor`` times the item's usual sampling interval.
 
-    Repeated (item, clock) rows count once. The usual interval is the exact
+    Repeated (item, clock) rows count once, and are stored first, as several steps read them. The usual interval is the exact
     median of the item's gaps. Gaps within a day are found per item and day,
     and those between days from each day's first and last sample, so no task
     holds an item's whole history.
     """
-    points = history.select("itemid", "clock", F.floor(F.col("clock") / 86400).alias("_day")).distinct()
+    ensure_checkpoint_dir(history.sparkSession)
+    points = history.select("itemid", "clock", F.floor(F.col("clock") / 86400).alias("_day")).distinct().checkpoint()
     within = Window.partitionBy("itemid", "_day").orderBy("clock")
     across = Window.partitionBy("itemid").orderBy("_day")
     days = points.groupBy("itemid", "_day").agg(F.min("clock").alias("clock"), F.max("clock").alias("_last"))

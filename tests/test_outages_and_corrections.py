@@ -150,6 +150,7 @@ def test_history_that_the_source_has_dropped_stays_landed(spark, scratch):
     for rows, stored in (([old, old, both], 3), ([both, new, new], 5), ([both, new, new], 5)):
         frame = spark.createDataFrame(rows, schemas.FEED_SCHEMAS["metric_export"])
         assert wh.add_new(frame, "rows").count() == stored
+    assert sorted(os.listdir(wh.path("rows").removeprefix("file:")))[-3:] == [f"stored_day=2026-01-0{d}" for d in (1, 2, 3)]
 
 
 def test_byte_counts_of_shipped_lines_end_with_the_field(spark):
