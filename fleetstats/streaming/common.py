@@ -13,7 +13,6 @@ adds a partial to its group, however late it arrives.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable
 
@@ -24,6 +23,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetstats.schemas import FEED_SCHEMAS
+from fleetstats.sinks.versioned import VersionedTable
 from fleetstats.sinks.warehouse import Warehouse, checkpoint_base, source_slug
 
 
@@ -93,28 +93,17 @@ class StreamLocations:
         return self.store.path(f"{self.job}__{name}")
 
 
-def _partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
-    """Committed values of an integer partition column, from the file listing only (no data is read)."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return []
-    pattern = re.compile(rf"/{column}=(\d+)/")
-    return sorted({int(m.group(1)) for f in files for m in [pattern.search(f)] if m})
-
-
 class BatchLog:
-    """A Parquet folder partitioned by micro-batch id; batch ``b`` is rewritten as a whole on replay.
-
-    With a ``merge`` function (partials in, partials of the same schema out)
-    the log can be compacted: ``compact(b)`` writes the merge of everything up
-    to batch ``b`` as a base snapshot ``upto=b`` beside the log, and reads
-    then take the newest base plus only the batches after it, so reading
-    stays proportional to recent batches however long the stream has run.
-    A base becomes visible only when its write commits, and rewriting it on
-    replay gives the same rows.
+    """A Parquet folder that holds what each micro-batch added; batch ``b`` is rewritten as a whole on replay.
+
+    With a ``merge`` function (partials in, partials of the same schema out) the log stays short however long
+    the stream runs: every so many batches, all that came before is merged into a base, of which the last two
+    versions are kept, and later batches take the places of those that the base holds.
     """
 
+    # Batches that have a place of their own in a log with a merge function.
+    PLACES = 64
+
     def __init__(
         self,
         spark: SparkSession,
@@ -124,67 +113,63 @@ class BatchLog:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.base_path = self.path + "__base"
         self.schema = schema
         self.merge = merge
+        self.base = VersionedTable(spark, self.path + "__base")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        numbered = df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        if self.merge is not None:
+            numbered = numbered.withColumn("place", F.lit(batch_id % self.PLACES))
         (
-            df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-            .write.mode("overwrite")
+            numbered.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("batch_id" if self.merge is None else "place")
             .parquet(self.path)
         )
 
-    def _base(self, before: int | None) -> tuple[int | None, DataFrame | None]:
-        bases = [b for b in _partition_values(self.spark, self.base_path, "upto") if before is None or b < before]
-        if not bases:
-            return None, None
-        upto = bases[-1]
-        rows = self.spark.read.parquet(self.base_path).where(F.col("upto") == F.lit(upto)).drop("upto")
-        return upto, rows
+    def _merged_upto(self, before: int | None) -> int:
+        """The last batch that the newest base (below ``before`` if given) holds, or -1."""
+        versions = self.base.slots() if self.merge is not None else ()
+        return max((v for v in versions if before is None or v < before), default=-1)
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """Logged rows (of batches before ``before`` if given), without the batch id; None if nothing is logged."""
-        upto, base = self._base(before)
+    def _logged(self, after: int, before: int | None) -> DataFrame | None:
         try:
             df = self.spark.read.parquet(self.path)
         except AnalysisException:
-            df = None
-        if df is not None:
-            if upto is not None:
-                df = df.where(F.col("batch_id") > F.lit(int(upto)))
-            if before is not None:
-                df = df.where(F.col("batch_id") < F.lit(int(before)))
-            df = df.drop("batch_id")
-        if base is not None:
+            return None
+        df = df.where(F.col("batch_id") > F.lit(int(after)))
+        return (df if before is None else df.where(F.col("batch_id") < F.lit(int(before)))).drop("batch_id", "place")
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """Logged rows (of batches before ``before`` if given), without the batch id; None if nothing is logged."""
+        upto = self._merged_upto(before)
+        df = self._logged(upto, before)
+        if upto >= 0:
+            base = self.base.read(before=upto + 1)
             df = base if df is None else base.unionByName(df)
         if df is None and self.schema is not None:
             return self.spark.createDataFrame([], self.schema)
         return df
 
     def compact(self, upto: int) -> None:
-        """Write the merge of all batches up to ``upto`` as the base snapshot ``upto``."""
+        """Merge all batches up to ``upto`` into a new version of the base."""
         if self.merge is None:
             raise ValueError("this log has no merge function")
-        rows = self.read(before=upto + 1)
-        if rows is None:
-            return
-        (
-            self.merge(rows)
-            .withColumn("upto", F.lit(int(upto)).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("upto")
-            .parquet(self.base_path)
-        )
-
-    def write_and_maybe_compact(self, df: DataFrame, batch_id: int, every: int) -> None:
-        """Log a batch; every ``every`` batches, fold the log into a new base snapshot."""
+        rows = self._logged(self._merged_upto(upto), upto + 1)
+        if rows is not None:
+            self.base.upsert(rows, self.merge, version=upto)
+
+    def compact_and_write(self, df: DataFrame, batch_id: int, every: int) -> None:
+        """Log a batch; once the base is ``every`` batches behind, merge those before this one first.
+
+        Batches without rows are not logged, so numbers can leap; merging first frees the place that the batch takes.
+        """
+        if not 0 < every <= self.PLACES // 2:
+            raise ValueError(f"merge every 1 to {self.PLACES // 2} batches")
+        if batch_id - self._merged_upto(batch_id) > every:
+            self.compact(batch_id - 1)
         self.write(df, batch_id)
-        if self.merge is not None and every > 0 and (batch_id + 1) % every == 0:
-            self.compact(batch_id)
 
 
 def batch_writer(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:

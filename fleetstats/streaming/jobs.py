@@ -133,7 +133,7 @@ def metric_hourly_job(
     log = BatchLog(spark, where.table("partials"), HOURLY_PARTIAL, merge_hourly_partials)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write_and_maybe_compact(_hourly_partials(metric_detail(batch)), batch_id, compact_every)
+        log.compact_and_write(_hourly_partials(metric_detail(batch)), batch_id, compact_every)
 
     writer = source.writeStream.foreachBatch(batch_writer(handle))
 
@@ -182,7 +182,7 @@ def api_daily_job(
     log = BatchLog(spark, where.table("partials"), merge=merge_request_daily)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write_and_maybe_compact(_request_partials(request_detail(batch)), batch_id, compact_every)
+        log.compact_and_write(_request_partials(request_detail(batch)), batch_id, compact_every)
 
     writer = source.writeStream.foreachBatch(batch_writer(handle))
 
@@ -261,7 +261,7 @@ def alert_daily_job(
     log = BatchLog(spark, where.table("partials"), merge=merge_alert_partials)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write_and_maybe_compact(_alert_partials(alert_detail(batch, hosts)), batch_id, compact_every)
+        log.compact_and_write(_alert_partials(alert_detail(batch, hosts)), batch_id, compact_every)
 
     writer = source.writeStream.foreachBatch(batch_writer(handle))
 
@@ -340,15 +340,27 @@ def cpu_hot_hours_job(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         partial = _cpu_partials(batch, metric)
-        log.write_and_maybe_compact(partial, batch_id, compact_every)
-        touched = partial.select("host_id", "ts_hour").distinct()
+        log.compact_and_write(partial, batch_id, compact_every)
         keys = ["host_id", "ts_hour"]
-        now = merge_cpu_hours(log.read(before=batch_id + 1).join(touched, keys, "left_semi"), threshold)
+        rows = partial.withColumn("is_new", F.lit(True))
         before = log.read(before=batch_id)
         if before is not None:
-            # Alert only on hours that qualify now and did not before this batch.
-            was = merge_cpu_hours(before.join(touched, keys, "left_semi"), threshold).select(*keys)
-            now = now.join(was, keys, "left_anti")
+            touched = before.join(partial.select(*keys), keys, "left_semi")
+            rows = rows.unionByName(touched.withColumn("is_new", F.lit(False)))
+        # Alert only on hours that qualify now and did not before this batch.
+        old = ~F.col("is_new")
+        now = (
+            rows.groupBy(*keys)
+            .agg(
+                F.sum("sample_cnt").cast("bigint").alias("sample_cnt"),
+                F.sum("value_sum").alias("_sum"),
+                F.sum(F.when(old, F.col("sample_cnt"))).alias("_old_cnt"),
+                F.sum(F.when(old, F.col("value_sum"))).alias("_old_sum"),
+            )
+            .where(F.col("_sum") >= F.lit(threshold) * F.col("sample_cnt"))
+            .where(F.col("_old_cnt").isNull() | (F.col("_old_sum") < F.lit(threshold) * F.col("_old_cnt")))
+            .select(*keys, "sample_cnt", F.try_divide(F.col("_sum"), F.col("sample_cnt").cast("decimal(20,0)")).cast("double").alias("avg_cpu"))
+        )
         alerts.write(now, batch_id)
 
     writer = source.writeStream.foreachBatch(batch_writer(handle))

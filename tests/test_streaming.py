@@ -219,3 +219,19 @@ def test_removed_outputs_start_a_fresh_checkpoint(spark, scratch, sf_odd):
     got = jobs.api_daily_stream(spark, read_feed_stream(spark, folder, "access_log"), second)
     want = request_daily(request_detail(spark.read.parquet(*paths)))
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_a_long_log_keeps_two_bases_and_few_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(BatchLog, "PLACES", 4)
+    log = BatchLog(spark, os.path.join(scratch, "long-log", "partials"), merge=jobs.merge_request_daily)
+    schema = "log_date string, url string, req_cnt bigint, total_bytes bigint, err5xx_cnt bigint, err404_cnt bigint"
+    total = 0
+    # Numbers leap where batches were empty, and the last batch of each pair is replayed.
+    for batch_id in (0, 1, 2, 3, 4, 9, 9, 13, 14, 14, 21):
+        if total < (1 << batch_id):
+            total += 1 << batch_id
+        log.compact_and_write(spark.createDataFrame([("2026-01-01", "/a", 1 << batch_id, 0, 0, 0)], schema), batch_id, every=2)
+        assert log.read().agg({"req_cnt": "sum"}).first()[0] == total
+        assert (log.read(before=batch_id).agg({"req_cnt": "sum"}).first()[0] or 0) == total - (1 << batch_id)
+    assert len([f for f in os.listdir(log.path) if f.startswith("place=")]) <= 4
+    assert len([f for f in os.listdir(log.path + "__base") if f.startswith("slot=")]) == 2
