@@ -23,12 +23,19 @@ def _known_hosts(hosts: DataFrame) -> DataFrame:
     return hosts.where(F.col("host_id").isNotNull()).select(F.col("host_id").alias("_known_id")).distinct()
 
 
+def _is_repeat(df: DataFrame) -> Column:
+    """True for all but one of the rows that are equal in every column, NULLs equal to each other.
+
+    Sorting brings equal rows side by side, which needs no table of all distinct
+    rows in memory. The hash comes first in the order, as it tells rows apart fastest.
+    """
+    return F.row_number().over(Window.partitionBy(F.xxhash64(*df.columns), *df.columns).orderBy(F.lit(1))) > 1
+
+
 def repeated_rows(df: DataFrame) -> DataFrame:
     """Single row (total_rows, repeated_row): rows minus distinct rows, NULLs equal to each other."""
-    per_row = df.groupBy(*[F.col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("repeated_row"),
+    return df.select(_is_repeat(df).alias("_repeat")).agg(
+        F.count(F.lit(1)).alias("total_rows"), count_if(F.col("_repeat")).alias("repeated_row")
     )
 
 
@@ -47,19 +54,17 @@ def _feed_report(
 ) -> DataFrame:
     """Row checks, the unknown-host check (a NULL host counts as unknown) and repeated rows of one feed.
 
-    One scan and one shuffle: rows are grouped by all their columns (which
-    also finds repeats); each check is a function of the row, so it is
-    evaluated once per distinct row and weighted by the row's count. The
-    per-host rollup of that result is small and is the only part joined to
-    the inventory.
+    One scan and one shuffle, which finds the repeats. The per-host rollup of
+    the checked rows is small and is the only part joined to the inventory.
     """
-    per_row = df.groupBy(*[F.col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    weighted = [F.when(expr, F.col("_n")).otherwise(F.lit(0)).alias(name) for name, expr in row_checks.items()]
     host = F.col(host_col) if host_col is not None else F.lit(None).cast("string")
-    per_host = per_row.select(host.alias("_host"), F.col("_n"), *weighted).groupBy("_host").agg(
-        F.sum("_n").alias("_rows"),
-        F.sum(F.col("_n") - 1).alias("repeated_row"),
-        *[F.sum(name).alias(name) for name in row_checks],
+    checked = df.select(
+        host.alias("_host"),
+        _is_repeat(df).alias("repeated_row"),
+        *[expr.alias(name) for name, expr in row_checks.items()],
+    )
+    per_host = checked.groupBy("_host").agg(
+        F.count(F.lit(1)).alias("_rows"), *[count_if(F.col(name)).alias(name) for name in ["repeated_row", *row_checks]]
     )
     checks = list(row_checks) + ["repeated_row"]
     if host_col is not None:
