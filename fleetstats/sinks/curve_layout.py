@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetstats.sinks.warehouse import Warehouse
+from fleetstats.sinks.warehouse import Warehouse, ensure_checkpoint_dir
 
 # Each column's values are dealt into two to this power ranges of about equally many rows.
 CURVE_BITS = 8
@@ -54,18 +54,19 @@ def files_per_lookup(stored: DataFrame, columns: list[str]) -> DataFrame:
     A file may hold a value that lies between its smallest and largest one.
     """
     file = F.col("_metadata.file_path").alias("file")
-    spans = stored.select(file, *columns).groupBy("file").agg(
-        *(f(c).alias(f"{c}_{name}") for c in columns for name, f in (("low", F.min), ("high", F.max)))
-    )
-    total = spans.agg(F.count(F.lit(1)).alias("total_file_cnt"))
+    ensure_checkpoint_dir(stored.sparkSession)
     marks = None
     for c in columns:
-        values = stored.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("row_cnt"))
+        # One row per file and value that it holds, stored: Spark sorts rows to find the smallest text, and would sort the whole table.
+        held = stored.groupBy(file, F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+        spans = held.groupBy("file").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+        total = spans.agg(F.count(F.lit(1)).alias("total_file_cnt"))
+        values = held.where(F.col("value").isNotNull()).groupBy("value").agg(F.sum("n").alias("row_cnt"))
         # Files open at their smallest value and close after their largest.
         parts = [
             values.select("value", F.lit(1).alias("turn"), F.lit(0).alias("open"), "row_cnt"),
             *(
-                spans.select(F.col(f"{c}_{end}").alias("value"), F.lit(turn).alias("turn"), F.lit(step).alias("open"), F.lit(None).cast("bigint").alias("row_cnt"))
+                spans.select(F.col(end).alias("value"), F.lit(turn).alias("turn"), F.lit(step).alias("open"), F.lit(None).cast("bigint").alias("row_cnt"))
                 for end, turn, step in (("low", 0, 1), ("high", 2, -1))
             ),
         ]

@@ -92,6 +92,14 @@ def test_files_of_a_lookup_are_those_whose_range_holds_it(spark, scratch):
     assert len(files) > 8
 
 
+def test_ranges_of_files_are_found_without_sorting_the_table(spark, scratch):
+    """Spark sorts rows to find the smallest text, so only values per file may get there, not the stored rows."""
+    store = Warehouse(spark, f"{scratch}/ranges")
+    stored = store.replace(spark.range(100).selectExpr("concat('h', id % 4) AS h"), "t")
+    plan = files_per_lookup(stored, ["h"])._jdf.queryExecution().toString()
+    assert "SortAggregate" in plan and "parquet" not in plan.lower()
+
+
 def test_pairs_with_a_high_correlation_are_found(spark):
     draw = np.random.default_rng(2)
     common = draw.standard_normal((12, 60))
