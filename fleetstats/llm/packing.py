@@ -9,6 +9,7 @@ nearly the same number of sequences of every size.
 
 Texts are tokenized once and stored. Every task reports its tokens per size,
 and these few sums place every document, so documents are never shuffled.
+Every piece carries its ids: those of a sequence's pieces, by offset, are the sequence.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def pack(
     end_id: int = END_ID,
     step_tokens: int = STEP_TOKENS,
 ) -> DataFrame:
-    """One row per piece of a document: where it starts there, its length and checksum, and its place in a sequence.
+    """One row per piece of a document: where it starts there, its length, checksum and ids, and its place in a sequence.
 
     Every document ends with ``end_id``; a NULL or empty text is that id alone. Rows that
     repeat a document are packed like any others. ``context_size`` is the length
@@ -88,13 +89,15 @@ def pack(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = opens[::-1]
-        for batch in batches:
+        for docs in (part for batch in batches for part in text_slices(batch, "ids")):
             rows: list[tuple] = []
             owners: list[int] = []
-            columns = [batch.column(c) for c in ("tier", "first", "n", "ids")]
+            texts: list[np.ndarray] = []
+            columns = [docs.column(c) for c in ("tier", "first", "n", "ids")]
             for i, (tier, first, n, data) in enumerate(zip(*columns, strict=True)):
                 at, left = int(begins[tier.as_py()]) + first.as_py(), n.as_py()
                 values, start = np.frombuffer(data.as_py(), width).astype("<u4"), 0
+                texts.append(values)
                 while left:
                     k = len(starts) - int(np.searchsorted(starts, at, side="right"))
                     index, offset = divmod(at - int(opens[k]), sizes[k])
@@ -103,9 +106,11 @@ def pack(
                     owners.append(i)
                     rows.append((start, length, check, n.as_py(), int(numbers[k]) + index, offset, sizes[k], index % steps))
                     at, start, left = at + length, start + length, left - length
-            if rows:
-                found = [pa.array(x, pa.int64()) for x in zip(*rows, strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owners)), *found], names)
+            found = [pa.array(x, pa.int64()) for x in zip(*rows, strict=True)]
+            # Pieces follow each other without gaps, so their lengths cut the ids of all texts.
+            ends = np.cumsum([0, *(r[1] for r in rows)]).astype("i4")
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(texts).astype("i4")))
+            yield pa.RecordBatch.from_arrays([docs.column("doc_id").take(pa.array(owners)), *found, ids], [*names, "ids"])
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "context_size", "step"]
     before = Window.partitionBy("tier").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -115,9 +120,9 @@ def pack(
         "doc_id", "tier", (F.col("shift") + F.col("place")).alias("first"), "n", "ids"
     )
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return placed.mapInArrow(cut, f"doc_id {kind}, " + ", ".join(f"{c} bigint" for c in names[1:]))
+    return placed.mapInArrow(cut, f"doc_id {kind}, " + ", ".join(f"{c} bigint" for c in names[1:]) + ", ids array<int>")
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole corpus in sequences of at most 4096 tokens."""
-    return pack(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    """Where each piece of the corpus lies in sequences of at most 4096 tokens, with checksums in place of the ids."""
+    return pack(spark.read.parquet(f"{source_dir}/documents.parquet")).drop("ids")

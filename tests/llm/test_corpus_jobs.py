@@ -99,8 +99,10 @@ def test_the_pipeline_keeps_clean_documents_and_drops_the_rest(spark, scratch, c
     folder = os.path.join(scratch, "made-up-corpus")
     corpus(*rows).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([("q1", passage)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
-    tokens = {r.doc_id: r.doc_tokens for r in corpus_pipeline.run(spark, folder).collect()}
+    packed = corpus_pipeline.run(spark, folder).orderBy("doc_id", "start").collect()
+    tokens = {r.doc_id: r.doc_tokens for r in packed}
     assert set(tokens) == {*range(12), 23}
     # Only the first document has kept the shared line.
     ids = Tokenizer.from_file(default_tokenizer()).encode(prose(5), add_special_tokens=False).ids
     assert tokens[5] == len(ids) + 1
+    assert [x for r in packed if r.doc_id == 5 for x in r.ids] == [*ids, 2]

@@ -84,6 +84,15 @@ def test_packing_places_every_id_once(corpus, token_ids):
     assert packing.pack(docs.limit(0)).count() == 0
 
 
+def test_packed_pieces_carry_their_ids(corpus, token_ids):
+    docs = corpus(*((i, t, "s") for i, t in enumerate(TEXTS)))
+    found = defaultdict(list)
+    for r in packing.pack(docs, sizes=(8, 64)).orderBy("doc_id", "start").collect():
+        assert len(r.ids) == r.length
+        found[r.doc_id] += r.ids
+    assert found == {i: [*ids, 2] for i, ids in enumerate(token_ids)}
+
+
 # Made-up pages that the classifier has not seen, with the main text expected of them.
 PAGES = [
     ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a href=/>Start</a></nav><div class='cookie-banner'>We like"
